@@ -17,6 +17,9 @@ from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
+from receiptlens.plans import report as R
+from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
+from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import tables as T
 
 
@@ -208,3 +211,35 @@ def approx_distinct_recipients_per_brand(spark: SparkSession, data_dir: str) ->
 def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     r, o = current_tables(spark, data_dir)
     return A.approx_top_domains(r, o, k=20)
+
+
+# Loads into catalog tables ---------------------------------------------------
+
+NAMESPACE = "engagement"
+
+
+def ingest_receipt_events(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Load the receipts family (current and history tables) and return the current table."""
+    load_families(spark, T.raw_receipts(spark, data_dir), None, namespace)
+    return TableStore(spark, namespace).read(RECEIPTS_TABLE)
+
+
+def ingest_open_events(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    load_families(spark, None, T.raw_opens(spark, data_dir), namespace)
+    return TableStore(spark, namespace).read(OPENS_TABLE)
+
+
+def load_engagement_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    return load_families(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+
+
+def engagement_report(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    return R.engagement_report(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+
+
+def enriched_opens(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    return R.write_enriched_opens(spark, *current_tables(spark, data_dir), namespace)
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, namespace: str = "engagement_checked") -> DataFrame:
+    return R.load_with_quarantine(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
