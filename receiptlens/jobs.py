@@ -8,6 +8,8 @@ modules; the functions here only wire sources to operators.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
+from receiptlens.plans import archive_loads as AL
 from receiptlens.plans import report as R
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
 from receiptlens.sinks.catalog import TableStore
+from receiptlens.session import shared_dir
+from receiptlens.sources import archives as ZA
 from receiptlens.sources import tables as T
 
 
@@ -243,3 +248,49 @@ def enriched_opens(spark: SparkSession, data_dir: str, namespace: str = NAMESPAC
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, namespace: str = "engagement_checked") -> DataFrame:
     return R.load_with_quarantine(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+
+
+# ZIP exports -----------------------------------------------------------------
+
+SCAN_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "channel", "receipt_id", "headers")
+
+
+def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    arch = T.archives(spark, data_dir)
+    columns = ZA.discover_columns(ZA.list_headers(arch))
+    rows = ZA.scan_rows(arch, columns)
+    return rows.select("path", "member", "family", "src_row",
+                       *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in SCAN_COLUMNS])
+
+
+def scan_file_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ZA.list_members(T.archives(spark, data_dir)).select("path", "member", "family", "bytes")
+
+
+def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AL.inferred_types(T.archives(spark, data_dir))
+
+
+def load_archive(spark: SparkSession, data_dir: str, namespace: str = "engagement_archive") -> DataFrame:
+    return AL.load_archives(spark, T.archives(spark, data_dir), namespace)
+
+
+def archive_brand_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AL.archive_brand_interactions(T.archives(spark, data_dir))
+
+
+def archive_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AL.archive_engagement_report(T.archives(spark, data_dir))
+
+
+def merge_archive_receipts(spark: SparkSession, data_dir: str, namespace: str = "engagement_merged") -> DataFrame:
+    return AL.merge_archive_receipts(spark, T.archives(spark, data_dir), namespace)
+
+
+def resume_archive_loads(spark: SparkSession, data_dir: str, namespace: str = "engagement_resumed",
+                         state_dir: str | None = None) -> DataFrame:
+    """Resumable archive loads; the run log lives in the shared checkpoint folder unless given."""
+    if state_dir is None:
+        tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+        state_dir = shared_dir(spark, "receiptlens", "archive-loads", tag)
+    return AL.resume_archive_loads(spark, T.archives(spark, data_dir), namespace, state_dir)

@@ -39,38 +39,43 @@ def version_order(date_col: str = "date", tiebreak: Sequence[str] = DEFAULT_TIEB
     return [F.col(date_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
 
 
-def current_versions(df: DataFrame, key: str = "id", date_col: str = "date",
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def current_versions(df: DataFrame, key: str | Sequence[str] = "id", date_col: str = "date",
                      tiebreak: Sequence[str] = DEFAULT_TIEBREAK) -> DataFrame:
     """The newest row of every key, one row per distinct key (NULL included)."""
-    w = Window.partitionBy(key).orderBy(*version_order(date_col, tiebreak))
+    w = Window.partitionBy(*_keys(key)).orderBy(*version_order(date_col, tiebreak))
     return (df.withColumn("_version_pos", F.row_number().over(w))
             .where(F.col("_version_pos") == 1)
             .drop("_version_pos"))
 
 
-def key_sizes(df: DataFrame, key: str = "id") -> DataFrame:
+def key_sizes(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     """Rows per key, NULL a key; partial aggregation makes hot keys cheap."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("versions"))
 
 
-def _hot_keys(df: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> list:
-    rows = (key_sizes(df.select(key), key)
+def _hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int, max_hot_keys: int) -> list:
+    rows = (key_sizes(df.select(*keys), keys)
             .where(F.col("versions") > hot_key_rows)
             .orderBy(F.col("versions").desc())
             .limit(max_hot_keys)
             .collect())
-    return [r[key] for r in rows]
+    return [tuple(r[k] for k in keys) for r in rows]
 
 
-def ranked_versions(df: DataFrame, key: str = "id", date_col: str = "date",
+def ranked_versions(df: DataFrame, key: str | Sequence[str] = "id", date_col: str = "date",
                     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
                     hot_key_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
                     slices: int | None = None) -> DataFrame:
     """Every row with ``rank`` (0 = current, 1 = newest superseded, ...) and ``versions`` (group size)."""
+    keys = _keys(key)
     order = version_order(date_col, tiebreak)
-    hot = _hot_keys(df, key, hot_key_rows, max_hot_keys)
-    w = Window.partitionBy(key).orderBy(*order)
-    w_all = Window.partitionBy(key)
+    hot = _hot_keys(df, keys, hot_key_rows, max_hot_keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    w_all = Window.partitionBy(*keys)
 
     def plain(part: DataFrame) -> DataFrame:
         return (part.withColumn("rank", (F.row_number().over(w) - 1).cast("bigint"))
@@ -79,34 +84,32 @@ def ranked_versions(df: DataFrame, key: str = "id", date_col: str = "date",
     if not hot:
         return plain(df)
 
-    hot_values = [k for k in hot if k is not None]
-    null_hot = any(k is None for k in hot)
-    k = F.col(key)
-    is_hot = k.isin(hot_values) if hot_values else F.lit(False)
-    is_hot = (is_hot | k.isNull()) if null_hot else F.coalesce(is_hot, F.lit(False))
-
-    cold_ranked = plain(df.where(~is_hot))
-
     spark = df.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, df.select(*keys).schema)
+                         .toDF(*[f"_h{i}" for i in range(len(keys))]))
+    hot_cond = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
+    cold_ranked = plain(df.join(hot_df, hot_cond, "left_anti"))
+
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.where(is_hot)
-              .repartitionByRange(n_slices, k.asc_nulls_first(), *order)
+    sliced = (df.join(hot_df, hot_cond, "left_semi")
+              .repartitionByRange(n_slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
               .withColumn("_slice", F.spark_partition_id()))
     local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(*order)) - 1)
-    counts = local.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"))
-    by_key = Window.partitionBy(key).orderBy("_slice")
+        "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)) - 1)
+    counts = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(*keys).orderBy("_slice")
     offsets = counts.select(
-        F.col("_slice").alias("_o_slice"), F.col(key).alias("_o_key"),
+        F.col("_slice").alias("_o_slice"), *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
         F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(key)).alias("_versions"))
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_versions"))
     # One row per (slice, hot key): at most slices + max_hot_keys rows, since
     # range partitioning keeps each key's rows in adjacent slices.
-    hot_ranked = (local.join(F.broadcast(offsets),
-                             (F.col("_slice") == F.col("_o_slice")) & k.eqNullSafe(F.col("_o_key")))
+    cond = [F.col("_slice") == F.col("_o_slice")] + [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
+    hot_ranked = (local.join(F.broadcast(offsets), cond)
                   .withColumn("rank", (F.col("_local") + F.col("_offset")).cast("bigint"))
                   .withColumn("versions", F.col("_versions").cast("bigint"))
-                  .drop("_slice", "_local", "_o_slice", "_o_key", "_offset", "_versions"))
+                  .drop("_slice", "_local", "_o_slice", "_offset", "_versions",
+                        *[f"_o{i}" for i in range(len(keys))]))
     return cold_ranked.unionByName(hot_ranked)
 
 

@@ -58,3 +58,40 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for staged intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``receiptlens`` importable in Python workers (for ``mapInPandas`` stages).
+
+    A deployed job passes the package with ``--py-files``; when the shared
+    checkpoint folder is a plain file-system path, the package is also zipped
+    there once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    base = ensure_checkpoint_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    import io
+    import zipfile
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(pkg.parent).as_posix())
+    local = base[len("file:"):] if base.startswith("file:") else base
+    folder = os.path.join(local, "receiptlens-pyfiles", app)
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "receiptlens.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
