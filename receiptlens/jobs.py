@@ -20,6 +20,7 @@ from receiptlens.operators import families as FAM
 from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
 from receiptlens.plans import archive_loads as AL
+from receiptlens.plans import incremental as INC
 from receiptlens.plans import report as R
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
 from receiptlens.sinks.catalog import TableStore
@@ -294,3 +295,26 @@ def resume_archive_loads(spark: SparkSession, data_dir: str, namespace: str = "e
         tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
         state_dir = shared_dir(spark, "receiptlens", "archive-loads", tag)
     return AL.resume_archive_loads(spark, T.archives(spark, data_dir), namespace, state_dir)
+
+
+# Incremental maintenance -------------------------------------------------------
+
+def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Per-job, per-input state folder in the shared checkpoint folder."""
+    return shared_dir(spark, "receiptlens", job, hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+
+
+def upsert_receipt_batches(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    root = state_root or _state_root(spark, "upsert_receipts", data_dir)
+    return INC.upsert_batches(spark, T.raw_receipts(spark, data_dir), "receipt", root)
+
+
+def upsert_open_batches(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    root = state_root or _state_root(spark, "upsert_opens", data_dir)
+    return INC.upsert_batches(spark, T.raw_opens(spark, data_dir), "open", root)
+
+
+def incremental_brand_interactions(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    root = state_root or _state_root(spark, "incremental_brands", data_dir)
+    return INC.incremental_interactions(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir),
+                                        "brand_id", root)
