@@ -224,24 +224,35 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
     todo = [p for p in order if p not in done_paths]
     for start in range(0, len(todo), chunk_size):
         chunk = todo[start:start + chunk_size]
-        part = archives.where(F.col("path").isin(chunk))
-        rows = scanned_rows(part)
-        status = run_status(part, rows)
-        ranked_r, ranked_o = run_tables(rows, status)
-        outcomes = run_outcomes(status, ranked_r, ranked_o).join(status.select("path", "arrived"), "path")
-        published = {}
-        if status.where(F.col("status") == "loaded").limit(1).count() > 0:
-            staged = write_final_tables(store, status, ranked_r, ranked_o, store.new_run_id())
-            publish_families(store, staged)
-            published = {s.table: [s.current_location, s.history_location, s.history_rows] for s in staged}
-        (outcomes.withColumn("tables", F.lit(json.dumps(published)))
-         .coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/chunk={_chunk_name(chunk)}"))
+        load_chunk(spark, store, archives.where(F.col("path").isin(chunk)), log_dir, _chunk_name(chunk))
     final = _read_log(spark, log_dir)
     if final is None:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     return final.select(*[c.strip().split(" ")[0] for c in OUTCOME_SCHEMA.split(",")])
 
 
+def load_chunk(spark: SparkSession, store: TableStore, part: DataFrame, log_dir: str, name: str) -> None:
+    """Run the archives of ``part`` as load runs, publish the resulting tables, then log the outcomes."""
+    rows = scanned_rows(part)
+    status = run_status(part, rows)
+    ranked_r, ranked_o = run_tables(rows, status)
+    outcomes = run_outcomes(status, ranked_r, ranked_o).join(status.select("path", "arrived"), "path")
+    published = {}
+    if status.where(F.col("status") == "loaded").limit(1).count() > 0:
+        staged = write_final_tables(store, status, ranked_r, ranked_o, store.new_run_id())
+        publish_families(store, staged)
+        published = {s.table: [s.current_location, s.history_location, s.history_rows] for s in staged}
+    (outcomes.withColumn("tables", F.lit(json.dumps(published)))
+     .coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/chunk={name}"))
+
+
+def read_outcomes(spark: SparkSession, log_dir: str) -> DataFrame:
+    log = _read_log(spark, log_dir)
+    if log is None:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return log.select(*[c.strip().split(" ")[0] for c in OUTCOME_SCHEMA.split(",")])
+
+
 def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     schema = OUTCOME_SCHEMA + ", arrived TIMESTAMP, tables STRING, chunk STRING"
     try:

@@ -100,16 +100,24 @@ def rejected_batches(raw: DataFrame) -> list[str]:
     return sorted(r["src_file"] for r in bad.collect())
 
 
-def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame) -> tuple[dict, str, list[str]]:
+class UnreadableDateError(ValueError):
+    pass
+
+
+def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame,
+                 fail_on_bad_date: bool = False) -> tuple[dict, str, list[str]]:
     """Merge raw rows into a family's state.
 
     Returns the new state entries, the folder of this round's changes (one row
     per id whose current row changed, with structs ``old`` and ``new``) and
-    the rejected source files.
+    the rejected source files.  With ``fail_on_bad_date`` an unreadable date
+    raises before anything is written instead of rejecting its batch.
     """
     schema = SCHEMAS[family]
     cols = columns_of(schema)
     rejected = rejected_batches(raw)
+    if rejected and fail_on_bad_date:
+        raise UnreadableDateError(f"unreadable date in {family} rows of {', '.join(rejected)}")
     accepted = raw.where(~F.col("src_file").isin(rejected)) if rejected else raw
     current = store.read(state.get(f"{family}_current"), schema)
     history_locs = list(state.get(f"{family}_history", []))
@@ -129,7 +137,7 @@ def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame) ->
     new = store.read(current_loc, schema).join(touched, on, "left_semi").select(
         F.col("id").alias("_nid"), F.struct(*cols).alias("new"))
     changes = (new.join(old, F.col("_nid").eqNullSafe(F.col("_oid")), "left")
-               .where(F.col("old").isNull() | (F.col("old") != F.col("new")))
+               .where(~F.col("old").eqNullSafe(F.col("new")))
                .select(F.col("_nid").alias("id"), "old", "new"))
     changes_loc = store.write(changes, f"{family}_changes")
     return ({f"{family}_current": current_loc, f"{family}_history": history_locs + [superseded_loc]},
@@ -211,8 +219,13 @@ def read_changes(store: StateStore, loc: str | None, family: str) -> DataFrame:
 
 
 def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: DataFrame | None,
-              count_keys: tuple[str, ...] = (), files: list[str] | None = None) -> dict:
-    """Merge one round of rows (either family may be absent), update counts, commit."""
+              count_keys: tuple[str, ...] = (), files: list[str] | None = None,
+              fail_on_bad_date: bool = False, extras: tuple = ()) -> dict:
+    """Merge one round of rows (either family may be absent), update maintained results, commit.
+
+    ``extras`` are functions ``(store, state, receipt_changes, open_changes) -> dict``
+    that update further maintained tables within the same commit.
+    """
     seq, state = store.latest()
     state = dict(state)
     changes = {}
@@ -221,13 +234,16 @@ def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: Data
         if raw is None:
             changes[family] = None
             continue
-        entries, loc, rej = merge_family(store, state, family, raw)
+        entries, loc, rej = merge_family(store, state, family, raw, fail_on_bad_date)
         state.update(entries)
         changes[family] = loc
         rejected += rej
+    receipt_changes = read_changes(store, changes["receipt"], "receipt")
+    open_changes = read_changes(store, changes["open"], "open")
     for key in count_keys:
-        state.update(apply_interaction_changes(store, state, key, read_changes(store, changes["receipt"], "receipt"),
-                                               read_changes(store, changes["open"], "open")))
+        state.update(apply_interaction_changes(store, state, key, receipt_changes, open_changes))
+    for extra in extras:
+        state.update(extra(store, state, receipt_changes, open_changes))
     state["applied_files"] = sorted(set(state.get("applied_files", [])) | set(files or []))
     state["rejected_files"] = sorted(set(state.get("rejected_files", [])) | set(rejected))
     state["last_changes"] = changes

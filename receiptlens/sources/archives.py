@@ -258,3 +258,22 @@ def file_headers(members: DataFrame) -> DataFrame:
     ship_package(members.sparkSession)
     return members.where(F.col("family").isNotNull()).select("path", "member", "member_index").mapInPandas(
         fn, HEADER_SCHEMA)
+
+
+def scan_archive_folder(spark: SparkSession, root: str, glob: str = "*.zip",
+                        columns: Sequence[str] | None = None) -> DataFrame:
+    """CSV rows of both families from every archive file under ``root`` matching ``glob``.
+
+    ``path`` is the file's path relative to ``root``.  Members are read in
+    place with ranged reads (``pyarrow.fs``; object stores take their
+    credentials from the usual environment or instance configuration).
+    """
+    files = list_archive_files(spark, root, glob)
+    members = list_file_members(files)
+    cols = list(columns) if columns else discover_columns(file_headers(members))
+    rows = scan_file_members(members, cols)
+    prefix = root.rstrip("/") + "/"
+    prefix = ("file:" + prefix) if prefix.startswith("/") else prefix
+    rel = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(
+        F.col("path"))
+    return rows.withColumn("path", rel)
