@@ -21,8 +21,10 @@ from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
 from receiptlens.plans import archive_loads as AL
 from receiptlens.plans import incremental as INC
+from receiptlens.plans import propensity as PROP
 from receiptlens.plans import report as R
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
+from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.session import shared_dir
 from receiptlens.sources import archives as ZA
@@ -318,3 +320,26 @@ def incremental_brand_interactions(spark: SparkSession, data_dir: str, state_roo
     root = state_root or _state_root(spark, "incremental_brands", data_dir)
     return INC.incremental_interactions(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir),
                                         "brand_id", root)
+
+
+# Models ------------------------------------------------------------------------
+
+def open_propensity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Scores of held-out receipts (id divisible by 5) from a model fitted on the rest; the model is saved."""
+    path = model_path or _state_root(spark, "open_propensity_model", data_dir)
+    return PROP.fit_and_score(*current_tables(spark, data_dir), path)
+
+
+def export_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, schema: str | None = None,
+                user: str | None = None, password: str | None = None, namespace: str = "engagement_export"
+                ) -> DataFrame:
+    """Load both families, then replace the four tables in a database schema; returns counts read back.
+
+    The connection comes from the arguments or the ``RECEIPTLENS_JDBC_*`` environment variables.
+    """
+    target = JDBC.JdbcTarget.from_env(url=url, schema=schema, user=user, password=password)
+    load_families(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+    store = TableStore(spark, namespace)
+    names = ["receipt_events", "receipt_events_historical", "open_events", "open_events_historical"]
+    tables = {n: store.read(n) for n in names if store.exists(n)}
+    return JDBC.export_tables(spark, tables, target)
