@@ -42,10 +42,26 @@ def opened_ids(opens: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return opens.where(F.col("receipt_id").isNotNull()).select(*group_cols, "receipt_id").distinct()
 
 
+def _renamed_keys(df: DataFrame, group_cols: Sequence[str], key: str) -> tuple[DataFrame, list[str], str]:
+    """Give join keys fresh names: both join sides often derive from one scan, and
+    Spark would otherwise resolve ``left.path == right.path`` to one column."""
+    g_names = [f"_g{i}" for i in range(len(group_cols))]
+    out = df.select(*[F.col(c).alias(n) for c, n in zip(group_cols, g_names)], F.col(key).alias("_k"),
+                    *[c for c in df.columns if c not in (*group_cols, key)])
+    return out, g_names, "_k"
+
+
+def _keyed_join(left: DataFrame, right: DataFrame, group_cols: Sequence[str], left_key: str, right_key: str,
+                how: str) -> DataFrame:
+    r, g_names, k = _renamed_keys(right, group_cols, right_key)
+    cond = [left[left_key] == r[k]] + [left[c] == r[n] for c, n in zip(group_cols, g_names)]
+    joined = left.join(r, on=cond, how=how)
+    return joined.drop(*g_names, k) if how not in ("left_semi", "left_anti") else joined
+
+
 def _pair_counts(receipts: DataFrame, opens: DataFrame, how: str, group_cols: Sequence[str] = ()) -> DataFrame:
     per = opens_by_receipt(opens, group_cols)
-    cond = [receipts["id"] == per["receipt_id"]] + [receipts[c] == per[c] for c in group_cols]
-    return receipts.join(per, on=cond, how=how).drop(*[per[c] for c in group_cols]).drop("receipt_id")
+    return _keyed_join(receipts, per, group_cols, "id", "receipt_id", how)
 
 
 def with_open_counts(receipts: DataFrame, opens: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -68,9 +84,7 @@ def avg_opens_opened_receipts(opens: DataFrame, group_cols: Sequence[str] = ())
 
 
 def opened_receipts(receipts: DataFrame, opens: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    ids = opened_ids(opens, group_cols)
-    cond = [receipts["id"] == ids["receipt_id"]] + [receipts[c] == ids[c] for c in group_cols]
-    return receipts.join(ids, on=cond, how="left_semi")
+    return _keyed_join(receipts, opened_ids(opens, group_cols), group_cols, "id", "receipt_id", "left_semi")
 
 
 def unopened_receipts(receipts: DataFrame, opens: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -87,10 +101,9 @@ def unopened_receipts(receipts: DataFrame, opens: DataFrame, group_cols: Sequenc
     guard = (opens.select(*g, *one, "receipt_id").groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_opens"),
                   F.count_if(F.col("receipt_id").isNull()).alias("_null_refs")))
-    ids = opened_ids(opens, g)
-    cond = [receipts["id"] == ids["receipt_id"]] + [receipts[c] == ids[c] for c in g]
-    unmatched = receipts.join(ids, on=cond, how="left_anti").select("*", *one)
-    gcond = [unmatched[c] == guard[c] for c in keys]
+    unmatched = _keyed_join(receipts, opened_ids(opens, g), g, "id", "receipt_id", "left_anti").select("*", *one)
+    guard = guard.select(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(keys)], "_opens", "_null_refs")
+    gcond = [unmatched[c] == guard[f"_q{i}"] for i, c in enumerate(keys)]
     passed = unmatched.join(guard, on=gcond, how="left")
     keep = (F.coalesce(F.col("_opens"), F.lit(0)) == 0) | (
         (F.col("_null_refs") == 0) & F.col("id").isNotNull())

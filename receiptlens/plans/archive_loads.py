@@ -139,10 +139,11 @@ def archive_brand_interactions(archives: DataFrame) -> DataFrame:
     rows = scanned_rows(archives)
     status = run_status(archives, rows)
     r, o = run_tables(rows, status)
-    per = E.opens_by_receipt(_current(o), ["path"])
+    per = E.opens_by_receipt(_current(o), ["path"]).select(
+        F.col("path").alias("_opath"), "receipt_id", "n_opens")
     rec = _current(r).select("path", "id", "brand_id")
-    paired = rec.join(per, (rec["path"] == per["path"]) & (rec["id"] == per["receipt_id"]), "inner")
-    return (paired.groupBy(rec["path"], "brand_id")
+    paired = rec.join(per, (F.col("path") == F.col("_opath")) & (F.col("id") == F.col("receipt_id")), "inner")
+    return (paired.groupBy("path", "brand_id")
             .agg(F.sum("n_opens").cast("bigint").alias("interactions"))
             .select("path", "brand_id", "interactions"))
 
