@@ -8,10 +8,11 @@ Plan:
 1. ``groupBy(group, value).count()``: partial aggregation folds repeated values
    (a value or group holding a third of all rows becomes a handful of rows per
    map task).
-2. The distinct values are cut into value slices at a few splitters taken from
-   ``percentile_approx`` (a small array, collected once).  Cumulative counts are
-   computed per (group, slice), so one group with many distinct values is
-   spread over many tasks instead of one.
+2. The distinct values are cut into value slices on a logarithmic scale
+   (``SLICES_PER_E`` slices per factor e of magnitude, negative values
+   mirrored), which keeps slices in value order without a sampling pass.
+   Cumulative counts are computed per (group, slice), so one group with many
+   distinct values is spread over many tasks instead of one.
 3. A small table of per-(group, slice) totals turns slice-local cumulative
    counts into group-wide ranks; the rows holding the middle ranks give the
    median.
@@ -24,19 +25,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 64
+SLICES_PER_E = 16
 
 
-def _splitters(values: DataFrame, value: str, slices: int) -> list:
-    if slices <= 1:
-        return []
-    qs = [i / slices for i in range(1, slices)]
-    row = values.agg(F.percentile_approx(value, qs, 1000).alias("s")).collect()[0]
-    return sorted(set(x for x in (row["s"] or []) if x is not None))
+def value_slice(v, per_e: int = SLICES_PER_E):
+    """Slice number that never decreases as ``v`` grows: log scale, negatives mirrored below zero."""
+    pos = F.floor(F.log1p(F.abs(v)) * per_e)
+    return F.when(v >= 0, pos).otherwise(-pos - 1).cast("bigint")
 
 
 def amount_stats(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                 slices: int = DEFAULT_SLICES) -> DataFrame:
+                 slices_per_e: int = SLICES_PER_E) -> DataFrame:
     """Per group: ``rows``, ``amounts`` (non-NULL values), ``avg`` and exact ``median`` of ``value``.
 
     Groups are those present in ``df``; NULL group keys form their own groups.
@@ -50,12 +49,7 @@ def amount_stats(df: DataFrame, value: str, group_cols: Sequence[str] = (),
         (F.sum(F.col(value) * F.col("_c")) / F.sum(F.when(F.col(value).isNotNull(), F.col("_c")))).alias("avg"),
     )
     values = counted.where(F.col(value).isNotNull())
-    splits = _splitters(values, value, slices)
-    if splits:
-        bounds = ", ".join(f"CAST('{float(s)!r}' AS DOUBLE)" for s in splits)
-        slice_col = F.expr(f"size(filter(array({bounds}), s -> s < CAST(`{value}` AS DOUBLE)))")
-    else:
-        slice_col = F.lit(0)
+    slice_col = value_slice(F.col(value).cast("double"), slices_per_e) if slices_per_e > 0 else F.lit(0)
     sliced = values.withColumn("_slice", slice_col)
     local_w = (Window.partitionBy(*g, "_slice").orderBy(value)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from receiptlens.operators import versions as V
 from receiptlens.operators.median import amount_stats
 from receiptlens.plans.load import (OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RECEIPTS_TABLE, StagedFamily,
                                     publish_families, stage_family)
+from receiptlens.session import shared_dir
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
 
@@ -40,13 +43,36 @@ OUTCOME_SCHEMA = ("path STRING, status STRING, receipts_current BIGINT, receipts
 INTEGER_TEXT = r"^[+-]?\d+$"
 
 
+NEEDED_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "receipt_id", "headers")
+
+
+@dataclass
+class StagedScan:
+    """Archive rows and member headers, parsed once and written as Parquet.
+
+    ZIP members are parsed by Python workers; writing the result once into the
+    shared checkpoint folder cuts the lineage, so every later step (status,
+    ranking, counts, final tables) reads columnar files instead of parsing the
+    archives again.
+    """
+    rows: DataFrame
+    headers: DataFrame
+
+
+def stage_scan(archives: DataFrame) -> StagedScan:
+    spark = archives.sparkSession
+    base = shared_dir(spark, "receiptlens", "archive-scans", uuid.uuid4().hex)
+    ZA.list_headers(archives).write.parquet(f"{base}/headers")
+    headers = spark.read.parquet(f"{base}/headers")
+    columns = ZA.discover_columns(headers)
+    columns += [c for c in NEEDED_COLUMNS if c not in columns]
+    ZA.scan_rows(archives, columns, keep_arrived=True).write.parquet(f"{base}/rows")
+    return StagedScan(spark.read.parquet(f"{base}/rows"), headers)
+
+
 def scanned_rows(archives: DataFrame) -> DataFrame:
     """CSV rows of both families of every archive, text values, with ``arrived``."""
-    columns = ZA.discover_columns(ZA.list_headers(archives))
-    for needed in ("id", "date", "brand_id", "trans_amt", "email_address", "receipt_id", "headers"):
-        if needed not in columns:
-            columns.append(needed)
-    return ZA.scan_rows(archives, columns, keep_arrived=True)
+    return stage_scan(archives).rows
 
 
 def _receipt_rows(rows: DataFrame) -> DataFrame:
@@ -59,16 +85,23 @@ def _open_rows(rows: DataFrame) -> DataFrame:
                              extra=["path", "arrived", "member", "member_index", "src_row"])
 
 
-def run_status(archives: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per archive: whether its run loads ('loaded') or fails ('failed'), with arrival time."""
-    presence = ZA.family_presence(archives)
+def run_status(archives: DataFrame, scan: StagedScan) -> DataFrame:
+    """Per archive: whether its run loads ('loaded') or fails ('failed'), with arrival time.
+
+    A run fails when a family has no readable member (a member without even a
+    header line counts as missing) or a present date can't be read.
+    """
+    rows = scan.rows
+    presence = (scan.headers.groupBy("path")
+                .agg(F.count_distinct(F.when(F.col("family") == "receipt", F.col("member"))).alias("receipt_members"),
+                     F.count_distinct(F.when(F.col("family") == "open", F.col("member"))).alias("open_members")))
     bad = (rows.groupBy("path")
            .agg(F.count_if(C.date_unreadable("date")).alias("bad_dates")))
     return (archives.select("path", "arrived")
             .join(presence, "path", "left")
             .join(bad, "path", "left")
             .select("path", "arrived",
-                    F.when((F.col("receipt_members") > 0) & (F.col("open_members") > 0) &
+                    F.when((F.coalesce("receipt_members", F.lit(0)) > 0) & (F.coalesce("open_members", F.lit(0)) > 0) &
                            (F.coalesce("bad_dates", F.lit(0)) == 0), F.lit("loaded"))
                     .otherwise(F.lit("failed")).alias("status")))
 
@@ -119,9 +152,9 @@ def write_final_tables(store: TableStore, status: DataFrame, ranked_r: DataFrame
 
 def load_archives(spark: SparkSession, archives: DataFrame, namespace: str, root: str | None = None) -> DataFrame:
     """Run every archive as its own load; returns one outcome row per archive."""
-    rows = scanned_rows(archives)
-    status = run_status(archives, rows)
-    ranked_r, ranked_o = run_tables(rows, status)
+    scan = stage_scan(archives)
+    status = run_status(archives, scan)
+    ranked_r, ranked_o = run_tables(scan.rows, status)
     outcomes = run_outcomes(status, ranked_r, ranked_o)
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
@@ -136,9 +169,9 @@ def _current(ranked: DataFrame) -> DataFrame:
 
 def archive_brand_interactions(archives: DataFrame) -> DataFrame:
     """Opens per brand within each loaded archive's own run."""
-    rows = scanned_rows(archives)
-    status = run_status(archives, rows)
-    r, o = run_tables(rows, status)
+    scan = stage_scan(archives)
+    status = run_status(archives, scan)
+    r, o = run_tables(scan.rows, status)
     per = E.opens_by_receipt(_current(o), ["path"]).select(
         F.col("path").alias("_opath"), "receipt_id", "n_opens")
     rec = _current(r).select("path", "id", "brand_id")
@@ -150,9 +183,9 @@ def archive_brand_interactions(archives: DataFrame) -> DataFrame:
 
 def archive_engagement_report(archives: DataFrame) -> DataFrame:
     """The engagement questions answered within each loaded archive's own run."""
-    rows = scanned_rows(archives)
-    status = run_status(archives, rows)
-    r, o = run_tables(rows, status)
+    scan = stage_scan(archives)
+    status = run_status(archives, scan)
+    r, o = run_tables(scan.rows, status)
     rec, opn = _current(r).drop("rank", "versions"), _current(o).drop("rank", "versions")
     g = ["path"]
     loaded = status.where(F.col("status") == "loaded").select("path")
@@ -173,9 +206,9 @@ def archive_engagement_report(archives: DataFrame) -> DataFrame:
 
 def merged_receipts(archives: DataFrame) -> DataFrame:
     """Receipts of all loaded archives ranked per id across archives (arrival, member, row breaking ties)."""
-    rows = scanned_rows(archives)
-    status = run_status(archives, rows)
-    rec = _loaded(_receipt_rows(rows), status)
+    scan = stage_scan(archives)
+    status = run_status(archives, scan)
+    rec = _loaded(_receipt_rows(scan.rows), status)
     ranked = V.ranked_versions(rec, key="id", tiebreak=["arrived", "member_index", "src_row"])
     return FAM.finish_receipts(ranked)
 
@@ -234,9 +267,9 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
 
 def load_chunk(spark: SparkSession, store: TableStore, part: DataFrame, log_dir: str, name: str) -> None:
     """Run the archives of ``part`` as load runs, publish the resulting tables, then log the outcomes."""
-    rows = scanned_rows(part)
-    status = run_status(part, rows)
-    ranked_r, ranked_o = run_tables(rows, status)
+    scan = stage_scan(part)
+    status = run_status(part, scan)
+    ranked_r, ranked_o = run_tables(scan.rows, status)
     outcomes = run_outcomes(status, ranked_r, ranked_o).join(status.select("path", "arrived"), "path")
     published = {}
     if status.where(F.col("status") == "loaded").limit(1).count() > 0:

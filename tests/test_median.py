@@ -13,17 +13,17 @@ def exact(values):
     return float(np.mean(vals)), float(np.median(vals))
 
 
-@pytest.mark.parametrize("slices", [1, 4, 64])
+@pytest.mark.parametrize("slices", [0, 1, 16, 400])
 def test_grouped_median_matches_numpy(spark, slices):
     rnd = random.Random(3)
     data = []
     for i in range(3000):
         g = rnd.choice(["a", "a", "a", "b", "c", None])  # 'a' is a hot group, NULL is a group
-        v = rnd.choice([None, 1.0, 1.0, 2.5]) if g == "c" else (None if rnd.random() < 0.05 else round(rnd.gauss(50, 20), 2))
+        v = rnd.choice([None, 1.0, 1.0, 2.5]) if g == "c" else (None if rnd.random() < 0.05 else round(rnd.gauss(20, 40), 2))
         data.append((g, v))
     data.append(("empty", None))
     df = spark.createDataFrame(data, "g string, v double")
-    got = {r["g"]: r for r in amount_stats(df, "v", ["g"], slices=slices).collect()}
+    got = {r["g"]: r for r in amount_stats(df, "v", ["g"], slices_per_e=slices).collect()}
     for g in {d[0] for d in data}:
         vals = [d[1] for d in data if d[0] == g]
         mean, med = exact(vals)
@@ -37,7 +37,7 @@ def test_grouped_median_matches_numpy(spark, slices):
 
 def test_global_median_even_and_empty(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,)], "v double")
-    r = amount_stats(df, "v", slices=3).collect()[0]
+    r = amount_stats(df, "v", slices_per_e=3).collect()[0]
     assert r["median"] == 6.0 and r["avg"] == 8.25
     empty = spark.createDataFrame([], "v double")
     r = amount_stats(empty, "v").collect()[0]
