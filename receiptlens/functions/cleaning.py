@@ -50,32 +50,30 @@ def try_parse_timestamp(c: str | Column) -> Column:
     or ``-HH:MM`` (shifted to UTC) and ``MM/dd/yyyy HH:mm`` (UTC).  Calendar
     checks are strict, so ``2024-02-30 10:00:00`` gives NULL.  The result does
     not depend on the session time zone.
+
+    The form is recognised by at most three anchored patterns; the fields then
+    sit at fixed positions and are cut out with ``substring``, which is much
+    cheaper than capturing groups.
     """
     t = na_null(c)
-
-    def g(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    plain = F.try_make_timestamp_ntz(
-        g(_DATE_PLAIN, 1).cast("int"), g(_DATE_PLAIN, 2).cast("int"), g(_DATE_PLAIN, 3).cast("int"),
-        g(_DATE_PLAIN, 4).cast("int"), g(_DATE_PLAIN, 5).cast("int"),
-        g(_DATE_PLAIN, 6).cast("decimal(16,6)"))
-    local = F.try_make_timestamp_ntz(
-        g(_DATE_OFFSET, 1).cast("int"), g(_DATE_OFFSET, 2).cast("int"), g(_DATE_OFFSET, 3).cast("int"),
-        g(_DATE_OFFSET, 4).cast("int"), g(_DATE_OFFSET, 5).cast("int"),
-        g(_DATE_OFFSET, 6).cast("decimal(16,6)"))
-    off_h = g(_DATE_OFFSET, 8).cast("int")
-    off_m = g(_DATE_OFFSET, 9).cast("int")
-    offset_ok = (off_h <= 23) & (off_m <= 59)
-    sign = F.when(g(_DATE_OFFSET, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
+    plain, offset, month_first = t.rlike(_DATE_PLAIN), t.rlike(_DATE_OFFSET), t.rlike(_DATE_MONTH_FIRST)
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
+
+    year = F.when(month_first, part(7, 4)).otherwise(part(1, 4))
+    month = F.when(month_first, part(1, 2)).otherwise(part(6, 2))
+    day = F.when(month_first, part(4, 2)).otherwise(part(9, 2))
+    hour = F.when(month_first, part(12, 2)).otherwise(part(12, 2))
+    minute = F.when(month_first, part(15, 2)).otherwise(part(15, 2))
+    second = (F.when(plain, F.substring(t, 18, 9)).when(offset, F.substring(t, 18, 2))
+              .otherwise(F.lit("0")).cast("decimal(16,6)"))
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    off_h, off_m = part(21, 2), part(24, 2)
+    sign = F.when(F.substring(t, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     shifted = local - F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0))
-    month_first = F.try_make_timestamp_ntz(
-        g(_DATE_MONTH_FIRST, 3).cast("int"), g(_DATE_MONTH_FIRST, 1).cast("int"),
-        g(_DATE_MONTH_FIRST, 2).cast("int"), g(_DATE_MONTH_FIRST, 4).cast("int"),
-        g(_DATE_MONTH_FIRST, 5).cast("int"), F.lit(0).cast("decimal(16,6)"))
-    return (F.when(t.rlike(_DATE_PLAIN), plain)
-            .when(t.rlike(_DATE_OFFSET) & offset_ok, shifted)
-            .when(t.rlike(_DATE_MONTH_FIRST), month_first))
+    return (F.when(plain | month_first, local)
+            .when(offset & (off_h <= 23) & (off_m <= 59), shifted))
 
 
 def date_unreadable(c: str | Column) -> Column:
@@ -87,11 +85,11 @@ def parse_timestamp(c: str | Column) -> Column:
     """Like ``try_parse_timestamp`` but fails the running job on unreadable text.
 
     A load must not silently turn a bad date into NULL: the error stops the job
-    before anything is written.
+    before anything is written.  The parse is evaluated once; the error branch
+    only runs for rows that did not parse.
     """
-    parsed = try_parse_timestamp(c)
-    return F.when(na_null(c).isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit("unreadable date: "), _col(c)))).otherwise(parsed)
+    failure = F.when(na_null(c).isNotNull(), F.raise_error(F.concat(F.lit("unreadable date: "), _col(c))))
+    return F.coalesce(try_parse_timestamp(c), failure.cast("timestamp_ntz"))
 
 
 def parse_amount(c: str | Column) -> Column:

@@ -22,12 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan has fewer partitions than cores.
+
+    Parsing raw text is the costliest per-row work.  A table stored as a few
+    large row groups is scanned by a few tasks; a round-robin repartition then
+    lets every core parse.  Large inputs already have more scan partitions than
+    cores and are left alone, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "receipt_events").select(*RECEIPT_COLUMNS)
+    return spread_if_narrow(read_table(spark, data_dir, "receipt_events").select(*RECEIPT_COLUMNS))
 
 
 def raw_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "open_events").select(*OPEN_COLUMNS)
+    return spread_if_narrow(read_table(spark, data_dir, "open_events").select(*OPEN_COLUMNS))
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
