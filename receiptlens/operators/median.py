@@ -42,7 +42,10 @@ def amount_stats(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     ``avg`` and ``median`` are NULL for a group without values.
     """
     g = list(group_cols)
-    counted = df.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
+    # The value counts feed three branches below.  They are small (distinct
+    # values per group), so they are written once to the shared checkpoint
+    # folder instead of recomputing the whole upstream plan for every branch.
+    counted = df.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
     totals = counted.groupBy(*g).agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("amounts"),
