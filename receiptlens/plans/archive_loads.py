@@ -35,6 +35,7 @@ from receiptlens.plans.load import (OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RE
 from receiptlens.session import shared_dir
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
+from receiptlens.sources.tables import spread_if_narrow
 
 RUN_KEY = ["path", "id"]
 RUN_ORDER = ["member_index", "src_row"]
@@ -67,7 +68,7 @@ def stage_scan(archives: DataFrame) -> StagedScan:
     columns = ZA.discover_columns(headers)
     columns += [c for c in NEEDED_COLUMNS if c not in columns]
     ZA.scan_rows(archives, columns, keep_arrived=True).write.parquet(f"{base}/rows")
-    return StagedScan(spark.read.parquet(f"{base}/rows"), headers)
+    return StagedScan(spread_if_narrow(spark.read.parquet(f"{base}/rows")), headers)
 
 
 def scanned_rows(archives: DataFrame) -> DataFrame:
@@ -97,13 +98,16 @@ def run_status(archives: DataFrame, scan: StagedScan) -> DataFrame:
                      F.count_distinct(F.when(F.col("family") == "open", F.col("member"))).alias("open_members")))
     bad = (rows.groupBy("path")
            .agg(F.count_if(C.date_unreadable("date")).alias("bad_dates")))
+    # One row per archive, used by every later step: written once to the shared
+    # checkpoint folder rather than re-validating all dates for each use.
     return (archives.select("path", "arrived")
             .join(presence, "path", "left")
             .join(bad, "path", "left")
             .select("path", "arrived",
                     F.when((F.coalesce("receipt_members", F.lit(0)) > 0) & (F.coalesce("open_members", F.lit(0)) > 0) &
                            (F.coalesce("bad_dates", F.lit(0)) == 0), F.lit("loaded"))
-                    .otherwise(F.lit("failed")).alias("status")))
+                    .otherwise(F.lit("failed")).alias("status"))
+            .checkpoint(eager=True))
 
 
 def _loaded(df: DataFrame, status: DataFrame) -> DataFrame:
