@@ -343,3 +343,11 @@ def export_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, sche
     names = ["receipt_events", "receipt_events_historical", "open_events", "open_events_historical"]
     tables = {n: store.read(n) for n in names if store.exists(n)}
     return JDBC.export_tables(spark, tables, target)
+
+
+def opens_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.opens_by_hour(current_opens(spark, data_dir))
+
+
+def brand_first_open_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.brand_first_open_delay(*current_tables(spark, data_dir))

@@ -258,3 +258,19 @@ def header_field_counts(opens: DataFrame) -> DataFrame:
     return (opens.select(parsed.getField("client").alias("client"),
                          parsed.getField("user_agent").alias("user_agent"))
             .groupBy("client", "user_agent").agg(F.count(F.lit(1)).cast("bigint").alias("opens")))
+
+
+def opens_by_hour(opens: DataFrame) -> DataFrame:
+    """Current opens per UTC hour of their date (NULL dates left out) and distinct receipts opened."""
+    return (opens.where(F.col("date").isNotNull())
+            .groupBy(F.date_trunc("hour", "date").cast("timestamp_ntz").alias("window_start"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("opens"),
+                 F.count_distinct("receipt_id").cast("bigint").alias("receipts")))
+
+
+def brand_first_open_delay(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Per brand: receipts with a dated first open, and the mean and exact median delay to it in seconds."""
+    delays = first_open_delay(receipts, opens).where(F.col("delay_seconds").isNotNull())
+    s = amount_stats(delays.select("brand_id", "delay_seconds"), "delay_seconds", ["brand_id"])
+    return s.select("brand_id", F.col("amounts").alias("opened_receipts"),
+                    F.col("avg").alias("delay_avg_seconds"), F.col("median").alias("delay_median_seconds"))
