@@ -21,17 +21,20 @@ RECEIPT_OUTPUT = ("id", "date", "brand_id", "trans_amt", "email_address", "src_f
 OPEN_OUTPUT = ("id", "date", "receipt_id", "headers", "src_file", "src_row")
 
 
-def _as_bigint(col: str):
-    """Integer keys; text keys (from CSV members) are read as BIGINT, missing tokens as NULL."""
+def _as_bigint(df: DataFrame, col: str):
+    """Integer keys as BIGINT: typed integer columns pass through, text (from CSV members)
+    is read as an integer, missing tokens and non-integer text as NULL."""
+    if df.schema[col].dataType.typeName() in ("long", "integer", "short", "byte"):
+        return F.col(col).cast("bigint")
     return C.na_null(F.col(col).cast("string")).try_cast("bigint")
 
 
 def prepare_receipts(raw: DataFrame, strict_dates: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     parse = C.parse_timestamp if strict_dates else C.try_parse_timestamp
     return raw.select(
-        _as_bigint("id").alias("id"),
+        _as_bigint(raw, "id").alias("id"),
         parse("date").alias("date"),
-        _as_bigint("brand_id").alias("brand_id"),
+        _as_bigint(raw, "brand_id").alias("brand_id"),
         F.col("trans_amt").alias("_amount_text"),
         F.col("email_address").alias("_address_text"),
         *extra)
@@ -49,9 +52,9 @@ def finish_receipts(df: DataFrame) -> DataFrame:
 def prepare_opens(raw: DataFrame, strict_dates: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     parse = C.parse_timestamp if strict_dates else C.try_parse_timestamp
     return raw.select(
-        _as_bigint("id").alias("id"),
+        _as_bigint(raw, "id").alias("id"),
         parse("date").alias("date"),
-        _as_bigint("receipt_id").alias("receipt_id"),
+        _as_bigint(raw, "receipt_id").alias("receipt_id"),
         C.na_null("headers").alias("headers"),
         *extra)
 
