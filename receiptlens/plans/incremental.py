@@ -122,7 +122,10 @@ def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame,
     current = store.read(state.get(f"{family}_current"), schema)
     history_locs = list(state.get(f"{family}_history", []))
     seen = current.select(*IDENTITY).unionByName(store.read_many(history_locs, schema).select(*IDENTITY))
-    fresh = _clean(family, accepted).join(seen, IDENTITY, "left_anti").select(*cols)
+    # The new rows feed the ranking, its skew pre-pass and the change report:
+    # written once per round so they are cleaned and compared only once.
+    fresh = store.read(store.write(_clean(family, accepted).join(seen, IDENTITY, "left_anti").select(*cols),
+                                   f"{family}_arrived"), schema)
 
     touched = fresh.select(F.col("id").alias("_tid")).distinct()
     on = F.col("id").eqNullSafe(F.col("_tid"))
@@ -284,7 +287,7 @@ def file_rounds(files: list[str], rounds: int) -> list[list[str]]:
     return [files[i:i + size] for i in range(0, len(files), size)]
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root: str, rounds: int = 6,
+def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root: str, rounds: int = 4,
                    namespace: str | None = None) -> DataFrame:
     """Apply the source files of ``raw`` in ascending order, in rounds, to the family's tables.
 
@@ -306,7 +309,7 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root:
 
 
 def incremental_interactions(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, key: str,
-                             state_root: str, rounds: int = 6) -> DataFrame:
+                             state_root: str, rounds: int = 4) -> DataFrame:
     """Maintain opens-per-key counts as both tables' source files arrive in name order.
 
     Receipt files sort before open files of the same name.  Counts are
