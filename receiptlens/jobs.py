@@ -260,8 +260,9 @@ SCAN_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "channel
 
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     arch = T.archives(spark, data_dir)
-    columns = ZA.discover_columns(ZA.list_headers(arch))
-    rows = ZA.scan_rows(arch, columns)
+    headers = ZA.list_headers(arch)
+    rows = ZA.scan_rows(arch, ZA.discover_columns(headers), members=headers)
+    columns = rows.columns
     return rows.select("path", "member", "family", "src_row",
                        *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in SCAN_COLUMNS])
 

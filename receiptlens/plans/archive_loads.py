@@ -67,7 +67,7 @@ def stage_scan(archives: DataFrame) -> StagedScan:
     headers = spark.read.parquet(f"{base}/headers")
     columns = ZA.discover_columns(headers)
     columns += [c for c in NEEDED_COLUMNS if c not in columns]
-    ZA.scan_rows(archives, columns, keep_arrived=True).write.parquet(f"{base}/rows")
+    ZA.scan_rows(archives, columns, keep_arrived=True, members=headers).write.parquet(f"{base}/rows")
     return StagedScan(spread_if_narrow(spark.read.parquet(f"{base}/rows")), headers)
 
 
@@ -325,7 +325,7 @@ def inferred_types(archives: DataFrame) -> DataFrame:
     """
     headers = ZA.list_headers(archives)
     columns = ZA.discover_columns(headers)
-    rows = ZA.scan_rows(archives, columns)
+    rows = ZA.scan_rows(archives, columns, members=headers)
     cells = rows.unpivot(["path", "family"], columns, "column_name", "value")
     stats = cells.groupBy("path", "family", "column_name").agg(
         F.count("value").alias("n"),

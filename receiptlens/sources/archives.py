@@ -138,30 +138,45 @@ def discover_columns(headers: DataFrame) -> list[str]:
     return [c for c in KNOWN_COLUMNS if c in names] + sorted(names - set(KNOWN_COLUMNS))
 
 
-def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool = False) -> DataFrame:
-    """CSV data rows of both families straight out of the archives, values as text."""
+def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool = False,
+              members: DataFrame | None = None) -> DataFrame:
+    """CSV data rows of both families straight out of the archives, values as text.
+
+    Work is spread per member: the family members (from ``list_headers``
+    unless given) are joined to their archive's bytes and hashed on
+    (path, member), so one large archive is parsed by as many tasks as it has
+    family members.
+    """
     cols = list(columns)
     passthrough = "arrived TIMESTAMP" if keep_arrived else ""
     names = ["path", "member", "member_index", "family", "src_row"] + (["arrived"] if keep_arrived else []) + cols
+    if members is None:
+        members = list_headers(archives)
+    spark = archives.sparkSession
+    ship_package(spark)
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = (members.select("path", "member", "member_index").distinct()
+             .join(archives.select("path", "content", *(["arrived"] if keep_arrived else [])), "path")
+             .repartition(n, "path", "member"))
 
     def fn(batches):
         for pdf in batches:
             arrived = pdf["arrived"] if keep_arrived else [None] * len(pdf)
-            for path, content, arr in zip(pdf["path"], pdf["content"], arrived):
+            for path, member, idx, content, arr in zip(pdf["path"], pdf["member"], pdf["member_index"],
+                                                       pdf["content"], arrived):
                 buf = []
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for i, info in enumerate(zf.infolist()):
-                        for fam in ([] if info.is_dir() else member_families(info.filename)):
-                            for rec in _member_rows(zf, info, cols):
-                                head = [path, info.filename, i, fam, rec[0]] + ([arr] if keep_arrived else [])
-                                buf.append(head + rec[1:])
-                                if len(buf) >= ROWS_PER_BATCH:
-                                    yield pd.DataFrame(buf, columns=names)
-                                    buf = []
+                    info = zf.infolist()[int(idx)]
+                    for fam in member_families(info.filename):
+                        for rec in _member_rows(zf, info, cols):
+                            head = [path, info.filename, int(idx), fam, rec[0]] + ([arr] if keep_arrived else [])
+                            buf.append(head + rec[1:])
+                            if len(buf) >= ROWS_PER_BATCH:
+                                yield pd.DataFrame(buf, columns=names)
+                                buf = []
                 if buf:
                     yield pd.DataFrame(buf, columns=names)
-    select = ["path", "content"] + (["arrived"] if keep_arrived else [])
-    return _spread(archives.select(*select)).mapInPandas(fn, _rows_schema(cols, passthrough))
+    return tasks.mapInPandas(fn, _rows_schema(cols, passthrough))
 
 
 def family_presence(archives: DataFrame) -> DataFrame:
