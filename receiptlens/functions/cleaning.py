@@ -20,7 +20,7 @@ NA_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A
 # line-length limit; this also bounds the regular-expression work per value.
 MAILBOX_SEARCH_CHARS = 998
 
-# The first run of digits, a dot and digits: the loader's amount rule.
+# An amount is the first run of digits, a dot and digits in the text.
 AMOUNT_PATTERN = r"[0-9]+\.[0-9]+"
 
 # Accepted date texts.
