@@ -259,8 +259,10 @@ SCAN_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "channel
 
 
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV rows of both families from every archive; archives lacking a family are reported in the log."""
     arch = T.archives(spark, data_dir)
     headers = ZA.list_headers(arch)
+    ZA.report_missing_families(arch, headers)
     rows = ZA.scan_rows(arch, ZA.discover_columns(headers), members=headers)
     columns = rows.columns
     return rows.select("path", "member", "family", "src_row",

@@ -248,15 +248,17 @@ def recipient_engagement(receipts: DataFrame, opens: DataFrame) -> DataFrame:
                  F.sum("n_opens").cast("bigint").alias("opens")))
 
 
-HEADER_FIELDS_SCHEMA = "client STRING, user_agent STRING"
+def header_field(headers: str, name: str):
+    """String value of a top-level key of JSON object text; NULL for other types, invalid or truncated JSON."""
+    v = F.try_parse_json(headers)
+    field = F.try_variant_get(v, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
 def header_field_counts(opens: DataFrame) -> DataFrame:
     """Opens per (client, user_agent) read from the JSON headers; unreadable headers give NULLs."""
-    obj = F.when(F.trim("headers").startswith("{"), F.col("headers"))
-    parsed = F.from_json(obj, HEADER_FIELDS_SCHEMA, {"mode": "PERMISSIVE"})
-    return (opens.select(parsed.getField("client").alias("client"),
-                         parsed.getField("user_agent").alias("user_agent"))
+    return (opens.select(header_field("headers", "client").alias("client"),
+                         header_field("headers", "user_agent").alias("user_agent"))
             .groupBy("client", "user_agent").agg(F.count(F.lit(1)).cast("bigint").alias("opens")))
 
 

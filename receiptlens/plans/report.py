@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
-from receiptlens.operators import families as FAM
 from receiptlens.operators.quality import quarantined_rows
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
 from receiptlens.sinks.catalog import TableStore
@@ -81,7 +80,3 @@ def load_with_quarantine(spark: SparkSession, raw_receipts: DataFrame, raw_opens
     load_families(spark, good_r, good_o, namespace, root)
     store.publish({QUARANTINE_TABLE: q_loc})
     return store.read(QUARANTINE_TABLE)
-
-
-def clean_current(raw_receipts: DataFrame, raw_opens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return FAM.current_receipts(raw_receipts), FAM.current_opens(raw_opens)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -38,6 +39,7 @@ FAMILY_TOKENS = (("receipt", "receipt_events"), ("open", "open_events"))
 KNOWN_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "channel", "receipt_id", "headers")
 
 ROWS_PER_BATCH = 20_000
+LOG = logging.getLogger(__name__)
 _NA = frozenset(NA_TOKENS)
 
 
@@ -192,6 +194,22 @@ def family_presence(archives: DataFrame) -> DataFrame:
         F.coalesce("open_members", F.lit(0)).cast("bigint").alias("open_members"))
 
 
+def report_missing_families(archives: DataFrame, headers: DataFrame) -> list[tuple[str, list[str]]]:
+    """Log (and return) archives that hold no readable member of a family.
+
+    Only the archives concerned come back to the driver: one short row each.
+    """
+    present = headers.groupBy("path").agg(F.collect_set("family").alias("families"))
+    missing = (archives.select("path").join(present, "path", "left")
+               .select("path", F.array_except(F.array(*[F.lit(f) for f, _ in FAMILY_TOKENS]),
+                                              F.coalesce("families", F.array().cast("array<string>"))).alias("missing"))
+               .where(F.size("missing") > 0))
+    found = [(r["path"], list(r["missing"])) for r in missing.collect()]
+    for path, fams in found:
+        LOG.warning("archive %s has no member of famil%s %s", path, "y" if len(fams) == 1 else "ies", ", ".join(fams))
+    return found
+
+
 # Archives given as files -------------------------------------------------------
 
 def _arrow_uri(path: str) -> str:

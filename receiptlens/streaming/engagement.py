@@ -20,7 +20,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from receiptlens.operators import engagement as E
 from receiptlens.plans import incremental as INC
@@ -172,7 +171,3 @@ def stream_enriched_opens(spark: SparkSession, receipts_folder: str, opens_folde
                      extras=(enriched_changes,))
     _, state = store.latest()
     return enriched_of(store, state)
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], T.StructType.fromDDL(schema))
