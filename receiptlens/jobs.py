@@ -9,6 +9,7 @@ modules; the functions here only wire sources to operators.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -297,16 +298,20 @@ def resume_archive_loads(spark: SparkSession, data_dir: str, namespace: str = "e
                          state_dir: str | None = None) -> DataFrame:
     """Resumable archive loads; the run log lives in the shared checkpoint folder unless given."""
     if state_dir is None:
-        tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-        state_dir = shared_dir(spark, "receiptlens", "archive-loads", tag)
+        state_dir = _state_root(spark, "archive-loads", data_dir)
     return AL.resume_archive_loads(spark, T.archives(spark, data_dir), namespace, state_dir)
 
 
 # Incremental maintenance -------------------------------------------------------
 
 def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Per-job, per-input state folder in the shared checkpoint folder."""
-    return shared_dir(spark, "receiptlens", job, hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    """A fresh state folder for one run of a job, in the shared checkpoint folder.
+
+    Each call starts from empty state; pass ``state_root`` explicitly to resume
+    an earlier run after a stop.
+    """
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return shared_dir(spark, "receiptlens", job, f"{tag}-{uuid.uuid4().hex}")
 
 
 def upsert_receipt_batches(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:

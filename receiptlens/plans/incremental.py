@@ -19,6 +19,12 @@ per id) and the history (every superseded row):
 * only ids touched by new rows are re-ranked (their current rows plus the new
   rows); untouched current rows are carried over unchanged.
 
+State tables are stored per hash bucket of their key (``BUCKETS`` folders):
+a round reads and rewrites only the buckets that its arriving rows fall into,
+and history is written partitioned by bucket so that identity checks read
+only those buckets.  A small micro-batch therefore costs in proportion to the
+buckets it touches, not to the size of the tables.
+
 Because the newest version under a total order does not depend on arrival
 order, merging batches one at a time or several per round gives the same
 tables.  ``apply_interaction_changes`` keeps opens-per-key counts (per brand,
@@ -40,7 +46,6 @@ from receiptlens.functions import cleaning as C
 from receiptlens.operators import families as FAM
 from receiptlens.operators import versions as V
 from receiptlens.plans.load import OPEN_SCHEMA, RECEIPT_SCHEMA
-from receiptlens.sinks.catalog import TableStore
 
 IDENTITY = ["src_file", "src_row"]
 SCHEMAS = {"receipt": RECEIPT_SCHEMA, "open": OPEN_SCHEMA}
@@ -87,6 +92,58 @@ class StateStore:
         df.write.mode("errorifexists").parquet(loc)
         return loc
 
+    # Bucketed tables: {bucket: folder} entries, one folder per bucket ----------
+
+    def write_bucketed(self, df: DataFrame, name: str, key: str, buckets: int) -> dict[str, str]:
+        """Write ``df`` split by bucket of ``key``; returns the folder of every bucket written."""
+        loc = self.new_dir(name)
+        df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.mode("errorifexists") \
+            .partitionBy(BUCKET).parquet(loc)
+        return {name.split("=", 1)[1]: f"{loc}/{name}" for name in self.list_dirs(loc)
+                if name.startswith(f"{BUCKET}=")}
+
+    def list_dirs(self, loc: str) -> list[str]:
+        """Names of the sub-folders of ``loc`` (a file-system listing, no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(loc)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+    def read_bucketed(self, entry: dict | None, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        paths = [p for b, p in (entry or {}).items() if buckets is None or int(b) in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType.fromDDL(schema))
+        # Bucket folders of different rounds sit under different roots: read them
+        # as plain folders (no partition discovery).
+        return (self.spark.read.schema(T.StructType.fromDDL(schema)).option("recursiveFileLookup", "true")
+                .parquet(*paths))
+
+    def read_appended(self, entry: dict | None, schema: str, buckets: list[int] | None = None) -> DataFrame:
+        """An append-only bucketed table ({bucket: [folders]}), only the given buckets."""
+        paths = [p for b, ps in (entry or {}).items() if buckets is None or int(b) in buckets for p in ps]
+        return self.read_bucketed({str(i): p for i, p in enumerate(paths)}, schema)
+
+
+BUCKET = "_bucket"
+# Hash buckets of every state table; a round touches only the buckets of its rows.
+# The number is fixed when a state is created (the session's shuffle partitions,
+# so bucket folders are as many as a shuffle's outputs) and kept in the state.
+def bucket_count(state: dict, spark: SparkSession | None = None) -> int:
+    if "buckets" not in state:
+        state["buckets"] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(state["buckets"])
+
+
+def bucket_of(key, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def buckets_of(df: DataFrame, key: str, buckets: int) -> list[int]:
+    """Distinct buckets of a key column (at most the bucket count, small integers)."""
+    return sorted(r[0] for r in df.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
+
 
 def _clean(family: str, raw: DataFrame) -> DataFrame:
     if family == "receipt":
@@ -119,13 +176,18 @@ def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame,
     if rejected and fail_on_bad_date:
         raise UnreadableDateError(f"unreadable date in {family} rows of {', '.join(rejected)}")
     accepted = raw.where(~F.col("src_file").isin(rejected)) if rejected else raw
-    current = store.read(state.get(f"{family}_current"), schema)
-    history_locs = list(state.get(f"{family}_history", []))
-    seen = current.select(*IDENTITY).unionByName(store.read_many(history_locs, schema).select(*IDENTITY))
+    nb = bucket_count(state)
+    cleaned = store.read(store.write(_clean(family, accepted).select(*cols), f"{family}_cleaned"), schema)
+    scope = buckets_of(cleaned, "id", nb)
+    current_entry = dict(state.get(f"{family}_current", {}))
+    history_entry = {b: list(ps) for b, ps in state.get(f"{family}_history", {}).items()}
+    seen = (store.read_bucketed(current_entry, schema, scope).select(*IDENTITY)
+            .unionByName(store.read_appended(history_entry, schema, scope).select(*IDENTITY)))
     # The new rows feed the ranking, its skew pre-pass and the change report:
-    # written once per round so they are cleaned and compared only once.
-    fresh = store.read(store.write(_clean(family, accepted).join(seen, IDENTITY, "left_anti").select(*cols),
-                                   f"{family}_arrived"), schema)
+    # written once per round so they are compared only once.
+    fresh = store.read(store.write(cleaned.join(seen, IDENTITY, "left_anti"), f"{family}_arrived"), schema)
+    touched_buckets = buckets_of(fresh, "id", nb)
+    current = store.read_bucketed(current_entry, schema, touched_buckets)
 
     touched = fresh.select(F.col("id").alias("_tid")).distinct()
     on = F.col("id").eqNullSafe(F.col("_tid"))
@@ -134,17 +196,19 @@ def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame,
     ranked = V.ranked_versions(touched_current.unionByName(fresh))
     winners = ranked.where("rank = 0").select(*cols)
 
-    superseded_loc = store.write(ranked.where("rank > 0").select(*cols), f"{family}_history")
-    current_loc = store.write(untouched.unionByName(winners), f"{family}_current")
+    for b, path in store.write_bucketed(ranked.where("rank > 0").select(*cols), f"{family}_history", "id",
+                                        nb).items():
+        history_entry.setdefault(b, []).append(path)
+    new_entries = store.write_bucketed(untouched.unionByName(winners), f"{family}_current", "id", nb)
+    current_entry.update(new_entries)
     old = touched_current.select(F.col("id").alias("_oid"), F.struct(*cols).alias("old"))
-    new = store.read(current_loc, schema).join(touched, on, "left_semi").select(
-        F.col("id").alias("_nid"), F.struct(*cols).alias("new"))
+    new = (store.read_bucketed(new_entries, schema).join(touched, on, "left_semi")
+           .select(F.col("id").alias("_nid"), F.struct(*cols).alias("new")))
     changes = (new.join(old, F.col("_nid").eqNullSafe(F.col("_oid")), "left")
                .where(~F.col("old").eqNullSafe(F.col("new")))
                .select(F.col("_nid").alias("id"), "old", "new"))
     changes_loc = store.write(changes, f"{family}_changes")
-    return ({f"{family}_current": current_loc, f"{family}_history": history_locs + [superseded_loc]},
-            changes_loc, rejected)
+    return ({f"{family}_current": current_entry, f"{family}_history": history_entry}, changes_loc, rejected)
 
 
 def brand_key(receipt: Column) -> Column:
@@ -173,9 +237,7 @@ def apply_interaction_changes(store: StateStore, state: dict, key: str, receipt_
     key_of, key_type = KEYS[key]
     per_schema = "receipt_id BIGINT, n BIGINT"
     count_schema = f"{key} {key_type}, interactions BIGINT"
-    per_old = store.read(state.get("opens_per_receipt"), per_schema)
     counts_old = store.read(state.get(f"counts_{key}"), count_schema)
-    receipts_now = store.read(state.get("receipt_current"), RECEIPT_SCHEMA)
 
     moves = (open_changes.where(F.col("old").isNotNull())
              .select(F.col("old.receipt_id").alias("receipt_id"), F.lit(-1).cast("bigint").alias("d"))
@@ -183,10 +245,19 @@ def apply_interaction_changes(store: StateStore, state: dict, key: str, receipt_
                                               F.lit(1).cast("bigint").alias("d")))
              .where(F.col("receipt_id").isNotNull())
              .groupBy("receipt_id").agg(F.sum("d").alias("d")).where("d != 0"))
+    # Receipts whose contribution may change live in these buckets (receipt id = bucket key).
+    nb = bucket_count(state)
+    scope = sorted(set(buckets_of(moves, "receipt_id", nb)) | set(buckets_of(receipt_changes, "id", nb)))
+    per_entry = dict(state.get("opens_per_receipt", {}))
+    per_old = store.read_bucketed(per_entry, per_schema, scope)
+    receipts_now = store.read_bucketed(state.get("receipt_current"), RECEIPT_SCHEMA, scope)
     per_new = (per_old.select("receipt_id", F.col("n").alias("d")).unionByName(moves)
                .groupBy("receipt_id").agg(F.sum("d").cast("bigint").alias("n")).where("n != 0"))
-    per_loc = store.write(per_new, "opens_per_receipt")
-    per_new = store.read(per_loc, per_schema)
+    written = store.write_bucketed(per_new, "opens_per_receipt", "receipt_id", nb)
+    for b in scope:
+        per_entry.pop(str(b), None)
+    per_entry.update(written)
+    per_new = store.read_bucketed(written, per_schema)
 
     affected = (receipt_changes.select(F.col("id").alias("rid"))
                 .unionByName(moves.select(F.col("receipt_id").alias("rid")))
@@ -211,7 +282,7 @@ def apply_interaction_changes(store: StateStore, state: dict, key: str, receipt_
     counts_new = (counts_old.select(key, F.col("interactions").alias("d")).unionByName(delta)
                   .groupBy(key).agg(F.sum("d").cast("bigint").alias("interactions")).where("interactions != 0"))
     counts_loc = store.write(counts_new, f"counts_{key}")
-    return {"opens_per_receipt": per_loc, f"counts_{key}": counts_loc}
+    return {"opens_per_receipt": per_entry, f"counts_{key}": counts_loc}
 
 
 def read_changes(store: StateStore, loc: str | None, family: str) -> DataFrame:
@@ -231,6 +302,7 @@ def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: Data
     """
     seq, state = store.latest()
     state = dict(state)
+    bucket_count(state, store.spark)
     changes = {}
     rejected: list[str] = []
     for family, raw in (("receipt", raw_receipts), ("open", raw_opens)):
@@ -254,24 +326,12 @@ def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: Data
     return state
 
 
-def publish_state(spark: SparkSession, state: dict, namespace: str, root: str | None = None) -> TableStore:
-    """Point catalog tables at committed state (derived from the commit; safe to redo)."""
-    tables = TableStore(spark, namespace, root)
-    locations, schemas = {}, {}
-    for family, table in (("receipt", "receipt_events"), ("open", "open_events")):
-        if state.get(f"{family}_current"):
-            locations[table] = state[f"{family}_current"]
-            schemas[table] = SCHEMAS[family]
-    tables.publish(locations, schemas)
-    return tables
-
-
 def history_of(store: StateStore, state: dict, family: str) -> DataFrame:
-    return store.read_many(list(state.get(f"{family}_history", [])), SCHEMAS[family])
+    return store.read_appended(state.get(f"{family}_history"), SCHEMAS[family])
 
 
 def current_of(store: StateStore, state: dict, family: str) -> DataFrame:
-    return store.read(state.get(f"{family}_current"), SCHEMAS[family])
+    return store.read_bucketed(state.get(f"{family}_current"), SCHEMAS[family])
 
 
 def counts_of(store: StateStore, state: dict, key: str) -> DataFrame:
@@ -287,8 +347,7 @@ def file_rounds(files: list[str], rounds: int) -> list[list[str]]:
     return [files[i:i + size] for i in range(0, len(files), size)]
 
 
-def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root: str, rounds: int = 4,
-                   namespace: str | None = None) -> DataFrame:
+def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root: str, rounds: int = 4) -> DataFrame:
     """Apply the source files of ``raw`` in ascending order, in rounds, to the family's tables.
 
     Files already applied (in the committed state) are skipped, so a rerun or
@@ -303,8 +362,6 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root:
         batch = raw.where(F.col("src_file").isin(chunk))
         run_round(store, batch if family == "receipt" else None, batch if family == "open" else None, files=chunk)
     _, state = store.latest()
-    if namespace:
-        publish_state(spark, state, namespace)
     return current_of(store, state, family)
 
 

@@ -96,22 +96,35 @@ def _hour(ts):
     return F.date_trunc("hour", ts).cast("timestamp_ntz")
 
 
+def _replace_buckets(entry: dict, scope: list[int], written: dict) -> dict:
+    out = {b: p for b, p in entry.items() if int(b) not in scope}
+    out.update(written)
+    return out
+
+
 def hourly_changes(store: INC.StateStore, state: dict, receipt_changes: DataFrame, open_changes: DataFrame) -> dict:
-    """Opens per (hour, receipt id) updated from changed opens: old hour -1, new hour +1."""
-    old = store.read(state.get("hourly"), HOURLY_SCHEMA)
+    """Opens per (hour, receipt id) updated from changed opens: old hour -1, new hour +1.
+
+    Only the hour buckets that changed opens fall into are read and rewritten.
+    """
     minus = (open_changes.where(F.col("old").isNotNull() & F.col("old.date").isNotNull())
              .select(_hour(F.col("old.date")).alias("window_start"), F.col("old.receipt_id").alias("receipt_id"),
                      F.lit(-1).cast("bigint").alias("n")))
     plus = (open_changes.where(F.col("new.date").isNotNull())
             .select(_hour(F.col("new.date")).alias("window_start"), F.col("new.receipt_id").alias("receipt_id"),
                     F.lit(1).cast("bigint").alias("n")))
-    new = (old.unionByName(minus).unionByName(plus).groupBy("window_start", "receipt_id")
+    delta = minus.unionByName(plus)
+    entry = dict(state.get("hourly", {}))
+    nb = INC.bucket_count(state)
+    scope = INC.buckets_of(delta, "window_start", nb)
+    old = store.read_bucketed(entry, HOURLY_SCHEMA, scope)
+    new = (old.unionByName(delta).groupBy("window_start", "receipt_id")
            .agg(F.sum("n").cast("bigint").alias("n")).where("n != 0"))
-    return {"hourly": store.write(new, "hourly")}
+    return {"hourly": _replace_buckets(entry, scope, store.write_bucketed(new, "hourly", "window_start", nb))}
 
 
 def hourly_of(store: INC.StateStore, state: dict) -> DataFrame:
-    h = store.read(state.get("hourly"), HOURLY_SCHEMA)
+    h = store.read_bucketed(state.get("hourly"), HOURLY_SCHEMA)
     return h.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("opens"),
                                          F.count("receipt_id").cast("bigint").alias("receipts"))
 
@@ -122,22 +135,30 @@ ENRICHED_SCHEMA = ("open_id BIGINT, open_date TIMESTAMP_NTZ, receipt_id BIGINT,
 
 
 def enriched_changes(store: INC.StateStore, state: dict, receipt_changes: DataFrame, open_changes: DataFrame) -> dict:
-    """Rewrite the denormalised rows of opens that changed or whose receipt changed."""
-    old = store.read(state.get("enriched"), ENRICHED_SCHEMA)
+    """Rewrite the denormalised rows of opens that changed or whose receipt changed.
+
+    Finding the opens of a changed receipt scans the current opens' receipt ids;
+    only the open-id buckets holding affected rows are rewritten.
+    """
     receipts = INC.current_of(store, state, "receipt")
     opens = INC.current_of(store, state, "open")
     changed_receipts = receipt_changes.where(F.col("id").isNotNull()).select(F.col("id").alias("_rid"))
     via_receipt = opens.join(changed_receipts, F.col("receipt_id") == F.col("_rid"), "left_semi").select(
         F.col("id").alias("_aid"))
     affected = open_changes.select(F.col("id").alias("_aid")).unionByName(via_receipt).distinct()
+    entry = dict(state.get("enriched", {}))
+    nb = INC.bucket_count(state)
+    scope = INC.buckets_of(affected, "_aid", nb)
+    old = store.read_bucketed(entry, ENRICHED_SCHEMA, scope)
     on = F.col("id").eqNullSafe(F.col("_aid"))
     fresh = E.enriched_opens(receipts, opens.join(affected, on, "left_semi"))
     kept = old.join(affected, F.col("open_id").eqNullSafe(F.col("_aid")), "left_anti")
-    return {"enriched": store.write(kept.unionByName(fresh), "enriched")}
+    written = store.write_bucketed(kept.unionByName(fresh), "enriched", "open_id", nb)
+    return {"enriched": _replace_buckets(entry, scope, written)}
 
 
 def enriched_of(store: INC.StateStore, state: dict) -> DataFrame:
-    return store.read(state.get("enriched"), ENRICHED_SCHEMA)
+    return store.read_bucketed(state.get("enriched"), ENRICHED_SCHEMA)
 
 
 # Jobs ---------------------------------------------------------------------------
