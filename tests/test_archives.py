@@ -147,3 +147,16 @@ def test_scan_from_files_equals_scan_from_table(spark, archives, tmp_path):
     a = from_files.select("path", "member", "family", "src_row", *cols)
     b = from_table.select("path", "member", "family", "src_row", *cols)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_merged_receipts_take_newest_across_archives(spark, archives):
+    from receiptlens.plans.archive_loads import merged_receipts
+    ranked = merged_receipts(archives)
+    current = {r["id"]: r for r in ranked.where("rank = 0").collect()}
+    # Loaded archives golden and with_bak hold the same receipts; with equal dates the
+    # earlier arrival (with_bak) wins, and receipt 1's newer version comes from its second member.
+    assert set(current) == {1, 2, 3, 4, 5, 6}
+    assert current[1]["path"] == "a/with_bak.zip" and current[1]["member"] == "receipt_events_2.csv"
+    assert current[1]["trans_amt"] == 10.0
+    # Each loaded archive holds 7 receipt rows (6 ids, id 1 twice): 14 rows, 6 current.
+    assert ranked.where("rank > 0").count() == 2 * 7 - 6
