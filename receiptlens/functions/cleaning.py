@@ -76,6 +76,17 @@ def try_parse_timestamp(c: str | Column) -> Column:
             .when(offset & (off_h <= 23) & (off_m <= 59), shifted))
 
 
+def hour_start(ts: str | Column) -> Column:
+    """Start of the hour of a ``TIMESTAMP_NTZ``, computed from its own fields (no time zone involved)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds, fractions kept, for ``TIMESTAMP_NTZ`` values (no time zone involved)."""
+    return (F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)).cast("double")
+
+
 def date_unreadable(c: str | Column) -> Column:
     """True when the text is present (not NULL or a missing token) but can't be read."""
     return na_null(c).isNotNull() & try_parse_timestamp(c).isNull()

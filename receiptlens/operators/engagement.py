@@ -232,10 +232,9 @@ def first_open_delay(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     first = (opens.where(F.col("receipt_id").isNotNull() & F.col("date").isNotNull())
              .groupBy("receipt_id").agg(F.min("date").alias("first_open")))
     r = receipts.select("id", "brand_id", F.col("date").alias("receipt_date"))
-    delay = (F.unix_micros(F.col("first_open").cast("timestamp")) -
-             F.unix_micros(F.col("receipt_date").cast("timestamp"))) / F.lit(1_000_000.0)
+    delay = C.seconds_between("receipt_date", "first_open")
     return (r.join(first, r["id"] == first["receipt_id"], "inner")
-            .select("id", "brand_id", "receipt_date", "first_open", delay.cast("double").alias("delay_seconds")))
+            .select("id", "brand_id", "receipt_date", "first_open", delay.alias("delay_seconds")))
 
 
 def recipient_engagement(receipts: DataFrame, opens: DataFrame) -> DataFrame:
@@ -265,7 +264,7 @@ def header_field_counts(opens: DataFrame) -> DataFrame:
 def opens_by_hour(opens: DataFrame) -> DataFrame:
     """Current opens per UTC hour of their date (NULL dates left out) and distinct receipts opened."""
     return (opens.where(F.col("date").isNotNull())
-            .groupBy(F.date_trunc("hour", "date").cast("timestamp_ntz").alias("window_start"))
+            .groupBy(C.hour_start("date").alias("window_start"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("opens"),
                  F.count_distinct("receipt_id").cast("bigint").alias("receipts")))
 

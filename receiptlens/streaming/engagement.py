@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
 from receiptlens.plans import incremental as INC
 
@@ -93,7 +94,7 @@ HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, receipt_id BIGINT, n BIGINT"
 
 
 def _hour(ts):
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return C.hour_start(ts)
 
 
 def _replace_buckets(entry: dict, scope: list[int], written: dict) -> dict:

@@ -77,8 +77,10 @@ def stream_open_dedup_watermarked(spark: SparkSession, opens_folder: str, output
     ship_package(spark)
     raw = raw_stream(spark, None, opens_folder).select(*OPEN_RAW_COLS)
     prepared = FAM.prepare_opens(raw, extra=["src_file", "src_row"])
-    timed = prepared.withColumn("event_time", F.col("date").cast("timestamp")).withColumn(
-        "event_us", F.unix_micros(F.col("event_time")))
+    # Event time as an instant: the UTC wall-clock date read as UTC, whatever the session zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = prepared.withColumn("event_us", F.timestamp_diff("MICROSECOND", epoch, F.col("date"))).withColumn(
+        "event_time", F.timestamp_micros("event_us"))
     deduped = (timed.withWatermark("event_time", delay)
                .select("id", "event_us", "receipt_id", "headers", "src_file", "src_row", "event_time")
                .groupBy("id")

@@ -103,3 +103,14 @@ def test_no_python_in_cleaning_plan(spark):
     plan = df.select(C.extract_mailbox("e"), C.parse_amount("a"), C.parse_timestamp("d"),
                      C.email_domain(C.extract_mailbox("e")))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_time_arithmetic_ignores_session_zone(spark):
+    df = spark.createDataFrame([("2024-03-10 01:30:00", "2024-03-10 03:45:10.5")], "a string, b string").select(
+        C.parse_timestamp("a").alias("a"), C.parse_timestamp("b").alias("b"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(C.seconds_between("a", "b"), C.hour_start("b")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == 8110.5 and got[1] == dt.datetime(2024, 3, 10, 3)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptlens import jobs
+from receiptlens.functions import cleaning as C
 from receiptlens.plans import incremental as INC
 from receiptlens.streaming import engagement as SE
 
@@ -87,7 +88,7 @@ def test_stream_hourly_and_enriched_match_batch(spark, tmp_path):
     hourly = SE.stream_hourly_opens(spark, of, str(tmp_path / "hs"), str(tmp_path / "hc"))
     cur_o = FAM.current_opens(o)
     want = (cur_o.where(F.col("date").isNotNull())
-            .groupBy(F.date_trunc("hour", "date").cast("timestamp_ntz").alias("window_start"))
+            .groupBy(C.hour_start("date").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("opens"), F.count_distinct("receipt_id").alias("receipts")))
     assert same_rows(rows(hourly), rows(want))
     enriched = SE.stream_enriched_opens(spark, rf, of, str(tmp_path / "es"), str(tmp_path / "ec"))
