@@ -240,7 +240,7 @@ def _chunk_name(paths: list[str]) -> str:
 
 
 def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: str, state_dir: str,
-                         root: str | None = None, chunk_size: int = 16) -> DataFrame:
+                         root: str | None = None, chunk_size: int = 64) -> DataFrame:
     """Load archives in arrival order, chunk by chunk, resuming after the last completed chunk.
 
     Each completed chunk appends its outcome rows and the locations of the
