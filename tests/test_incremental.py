@@ -93,3 +93,29 @@ def test_stream_hourly_and_enriched_match_batch(spark, tmp_path):
     assert same_rows(rows(hourly), rows(want))
     enriched = SE.stream_enriched_opens(spark, rf, of, str(tmp_path / "es"), str(tmp_path / "ec"))
     assert same_rows(rows(enriched), rows(E.enriched_opens(FAM.current_receipts(r), cur_o)))
+
+
+def test_stream_resumes_after_stop_with_new_files(spark, tmp_path):
+    r = spark.createDataFrame(RECEIPTS, R_SCHEMA)
+    folder = str(tmp_path / "in")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    r.where("src_file = 'r1.csv'").coalesce(1).write.parquet(folder + "/part1")
+    first = SE.stream_dedup(spark, "receipt", folder + "/*", state, ckpt)
+    from receiptlens.operators import families as FAM
+    assert same_rows(rows(first), rows(FAM.current_receipts(r.where("src_file = 'r1.csv'"))))
+    # More files land after the stream stopped; the restarted stream takes only those.
+    r.where("src_file = 'r2.csv'").coalesce(1).write.parquet(folder + "/part2")
+    second = SE.stream_dedup(spark, "receipt", folder + "/*", state, ckpt)
+    assert same_rows(rows(second), rows(FAM.current_receipts(r)))
+    store = INC.StateStore(spark, state)
+    _, s = store.latest()
+    assert len(rows(INC.history_of(store, s, "receipt"))) == 1
+
+
+def test_upsert_resumes_from_committed_state(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/receipt_events.parquet")
+    files = sorted(x[0] for x in raw.select("src_file").distinct().collect())
+    state = str(tmp_path / "state")
+    INC.upsert_batches(spark, raw.where(F.col("src_file").isin(files[: len(files) // 2])), "receipt", state, rounds=2)
+    done = INC.upsert_batches(spark, raw, "receipt", state, rounds=2)
+    assert same_rows(rows(done), rows(jobs.current_receipts(spark, sf0001)))
