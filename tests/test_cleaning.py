@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 
+# Made-up address texts for the test: (raw text, expected mailbox, expected domain).
 MAILBOXES = [
     ("ann@a.com", "ann@a.com", "a.com"),
     ("Ann Lee <ann@a.com>", "Ann Lee <ann@a.com>", "a.com"),
@@ -55,6 +56,7 @@ def test_display_name_and_address(spark):
 
 
 def test_amounts(spark):
+    # Made-up amount texts for the test: (raw text, lossy amount, signed amount, currency).
     cases = [("$12.50", 12.5, Decimal("12.50"), "USD"), ("-3.25", 3.25, Decimal("-3.25"), None),
              ("1,234.56", 234.56, Decimal("1234.56"), None), ("12", None, Decimal("12.00"), None),
              (".5", None, None, None), (".50", None, Decimal("0.50"), None), (None, None, None, None),
