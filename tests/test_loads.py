@@ -98,3 +98,19 @@ def test_quarantine_sets_aside_bad_rows(spark):
     assert ("r2.csv", "bad_amount") in got
     store = TableStore(spark, "load_t6")
     assert store.read("receipt_events").where(F.col("id") == 9).count() == 0
+
+
+def test_questions_without_any_open(spark):
+    from receiptlens.operators import engagement as E
+    from receiptlens.operators import families as FAM
+    r = spark.createDataFrame(RECEIPTS + [(None, "2021-03-05 09:00:00", 40, "$7.00", "x@y.example", "r3.csv", 0)],
+                              R_SCHEMA)
+    receipts = FAM.current_receipts(r)
+    opens = FAM.current_opens(spark.createDataFrame([], O_SCHEMA))
+    assert E.avg_opens_all_receipts(receipts, opens).collect()[0][0] == 0.0
+    assert E.avg_opens_opened_receipts(opens).collect()[0][0] is None
+    assert tuple(E.opened_amount_stats(receipts, opens).collect()[0]) == (None, None)
+    unopened = E.unopened_receipts(receipts, opens)
+    assert unopened.count() == receipts.count() == 7
+    assert unopened.where("id IS NULL").count() == 1
+    assert E.brand_interactions(receipts, opens).count() == 0
