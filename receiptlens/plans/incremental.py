@@ -63,11 +63,10 @@ class StateStore:
         self.root = root.rstrip("/")
 
     def latest(self) -> tuple[int, dict]:
-        try:
-            commits = self.spark.read.schema("seq BIGINT, state STRING").json(f"{self.root}/commits")
-            row = commits.orderBy(F.col("seq").desc()).limit(1).collect()
-        except Exception:
-            row = []
+        if not self.list_dirs(f"{self.root}/commits"):
+            return 0, {}
+        commits = self.spark.read.schema("seq BIGINT, state STRING").json(f"{self.root}/commits")
+        row = commits.orderBy(F.col("seq").desc()).limit(1).collect()
         return (int(row[0]["seq"]), json.loads(row[0]["state"])) if row else (0, {})
 
     def commit(self, seq: int, state: dict) -> None:
@@ -130,12 +129,22 @@ BUCKET = "_bucket"
 # Hash buckets of every state table; a round touches only the buckets of its rows.
 # The number is fixed when a state is created (the session's shuffle partitions,
 # so bucket folders are as many as a shuffle's outputs) and kept in the state.
-def bucket_count(state: dict, spark: SparkSession | None = None) -> int:
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(state: dict, spark: SparkSession | None = None, wanted: int | None = None) -> int:
+    """The state's bucket count; set once, when the state is created."""
     if "buckets" not in state:
-        state["buckets"] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state["buckets"] = int(wanted or spark.conf.get("spark.sql.shuffle.partitions"))
     return int(state["buckets"])
 
 
+def buckets_for_rows(spark: SparkSession, rows: int) -> int:
+    """About a million rows per bucket, at most one bucket per shuffle partition."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // ROWS_PER_BUCKET)))
+
+
 def bucket_of(key, buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
@@ -294,7 +303,7 @@ def read_changes(store: StateStore, loc: str | None, family: str) -> DataFrame:
 
 def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: DataFrame | None,
               count_keys: tuple[str, ...] = (), files: list[str] | None = None,
-              fail_on_bad_date: bool = False, extras: tuple = ()) -> dict:
+              fail_on_bad_date: bool = False, extras: tuple = (), buckets: int | None = None) -> dict:
     """Merge one round of rows (either family may be absent), update maintained results, commit.
 
     ``extras`` are functions ``(store, state, receipt_changes, open_changes) -> dict``
@@ -302,7 +311,7 @@ def run_round(store: StateStore, raw_receipts: DataFrame | None, raw_opens: Data
     """
     seq, state = store.latest()
     state = dict(state)
-    bucket_count(state, store.spark)
+    bucket_count(state, store.spark, buckets)
     changes = {}
     rejected: list[str] = []
     for family, raw in (("receipt", raw_receipts), ("open", raw_opens)):
@@ -358,9 +367,11 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root:
     _, state = store.latest()
     done = set(state.get("applied_files", [])) | set(state.get("rejected_files", []))
     pending = [f for f in files if f not in done]
+    buckets = buckets_for_rows(spark, raw.count()) if pending and "buckets" not in state else None
     for chunk in file_rounds(pending, rounds):
         batch = raw.where(F.col("src_file").isin(chunk))
-        run_round(store, batch if family == "receipt" else None, batch if family == "open" else None, files=chunk)
+        run_round(store, batch if family == "receipt" else None, batch if family == "open" else None, files=chunk,
+                  buckets=buckets)
     _, state = store.latest()
     return current_of(store, state, family)
 
@@ -380,12 +391,14 @@ def incremental_interactions(spark: SparkSession, raw_receipts: DataFrame, raw_o
     _, state = store.latest()
     done = set(state.get("applied_files", [])) | set(state.get("rejected_files", []))
     pending = [(f, k) for f, k in order if f"{k}:{f}" not in done]
+    buckets = (buckets_for_rows(spark, raw_receipts.count() + raw_opens.count())
+               if pending and "buckets" not in state else None)
     for chunk in file_rounds(pending, rounds):
         r_files = [f for f, k in chunk if k == 0]
         o_files = [f for f, k in chunk if k == 1]
         run_round(store,
                   raw_receipts.where(F.col("src_file").isin(r_files)) if r_files else None,
                   raw_opens.where(F.col("src_file").isin(o_files)) if o_files else None,
-                  count_keys=(key,), files=[f"{k}:{f}" for f, k in chunk])
+                  count_keys=(key,), files=[f"{k}:{f}" for f, k in chunk], buckets=buckets)
     _, state = store.latest()
     return counts_of(store, state, key)

@@ -73,8 +73,13 @@ def _family_rows(batch: DataFrame, family: str) -> DataFrame | None:
 
 
 def maintain(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
-             count_keys: tuple[str, ...] = (), extras: tuple = (), fail_on_bad_date: bool = True) -> INC.StateStore:
-    """Run the incremental maintenance on every micro-batch of ``stream``."""
+             count_keys: tuple[str, ...] = (), extras: tuple = (), fail_on_bad_date: bool = True,
+             buckets: int | None = None) -> INC.StateStore:
+    """Run the incremental maintenance on every micro-batch of ``stream``.
+
+    ``buckets`` fixes the state's bucket count when the state is new (default:
+    the session's shuffle partitions); size it to the expected table size.
+    """
     store = INC.StateStore(spark, state_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -82,7 +87,7 @@ def maintain(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint
         if r is None and o is None:
             return
         INC.run_round(store, r, o, count_keys=count_keys, files=[f"epoch:{epoch}"],
-                      fail_on_bad_date=fail_on_bad_date, extras=extras)
+                      fail_on_bad_date=fail_on_bad_date, extras=extras, buckets=buckets)
 
     drain(stream, handle, checkpoint)
     return store
@@ -164,32 +169,35 @@ def enriched_of(store: INC.StateStore, state: dict) -> DataFrame:
 
 # Jobs ---------------------------------------------------------------------------
 
-def stream_dedup(spark: SparkSession, family: str, folder: str, state_root: str, checkpoint: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, family: str, folder: str, state_root: str, checkpoint: str,
+                 buckets: int | None = None) -> DataFrame:
     """Current table of a family maintained from a stream of raw rows (history appended per batch)."""
     stream = raw_stream(spark, folder if family == "receipt" else None, folder if family == "open" else None)
-    store = maintain(spark, stream, state_root, checkpoint)
+    store = maintain(spark, stream, state_root, checkpoint, buckets=buckets)
     _, state = store.latest()
     return INC.current_of(store, state, family)
 
 
 def stream_interactions(spark: SparkSession, key: str, receipts_folder: str, opens_folder: str,
-                        state_root: str, checkpoint: str) -> DataFrame:
+                        state_root: str, checkpoint: str, buckets: int | None = None) -> DataFrame:
     """Running opens-per-key counts (``brand_id`` or ``email_domain``) over both streams."""
     store = maintain(spark, raw_stream(spark, receipts_folder, opens_folder), state_root, checkpoint,
-                     count_keys=(key,))
+                     count_keys=(key,), buckets=buckets)
     _, state = store.latest()
     return INC.counts_of(store, state, key)
 
 
-def stream_hourly_opens(spark: SparkSession, opens_folder: str, state_root: str, checkpoint: str) -> DataFrame:
-    store = maintain(spark, raw_stream(spark, None, opens_folder), state_root, checkpoint, extras=(hourly_changes,))
+def stream_hourly_opens(spark: SparkSession, opens_folder: str, state_root: str, checkpoint: str,
+                        buckets: int | None = None) -> DataFrame:
+    store = maintain(spark, raw_stream(spark, None, opens_folder), state_root, checkpoint, extras=(hourly_changes,),
+                     buckets=buckets)
     _, state = store.latest()
     return hourly_of(store, state)
 
 
 def stream_enriched_opens(spark: SparkSession, receipts_folder: str, opens_folder: str, state_root: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, buckets: int | None = None) -> DataFrame:
     store = maintain(spark, raw_stream(spark, receipts_folder, opens_folder), state_root, checkpoint,
-                     extras=(enriched_changes,))
+                     extras=(enriched_changes,), buckets=buckets)
     _, state = store.latest()
     return enriched_of(store, state)
