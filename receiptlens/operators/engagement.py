@@ -92,18 +92,24 @@ def unopened_receipts(receipts: DataFrame, opens: DataFrame, group_cols: Sequenc
 
     One NULL receipt id among the opens empties the result; a NULL receipt id
     passes only when there are no opens.  Expressed as an anti join on the
-    de-duplicated ids plus a one-row-per-group guard, so it shuffles instead of
-    broadcasting the opens.
+    de-duplicated ids plus a guard (opens and NULL references per group), so
+    it shuffles instead of broadcasting the opens.  Without groups the guard
+    is one aggregate row, read on the driver.
     """
     g = list(group_cols)
-    one = [F.lit(0).alias("_one")] if not g else []
-    keys = g if g else ["_one"]
-    guard = (opens.select(*g, *one, "receipt_id").groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_opens"),
-                  F.count_if(F.col("receipt_id").isNull()).alias("_null_refs")))
-    unmatched = _keyed_join(receipts, opened_ids(opens, g), g, "id", "receipt_id", "left_anti").select("*", *one)
-    guard = guard.select(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(keys)], "_opens", "_null_refs")
-    gcond = [unmatched[c] == guard[f"_q{i}"] for i, c in enumerate(keys)]
+    unmatched = _keyed_join(receipts, opened_ids(opens, g), g, "id", "receipt_id", "left_anti")
+    counts = [F.count(F.lit(1)).alias("_opens"), F.count_if(F.col("receipt_id").isNull()).alias("_null_refs")]
+    if not g:
+        # One aggregate row, read on the driver: the filter below then uses constants.
+        guard = opens.agg(*counts).collect()[0]
+        if guard["_opens"] == 0:
+            return receipts
+        if guard["_null_refs"] > 0:
+            return unmatched.where(F.lit(False))
+        return unmatched.where(F.col("id").isNotNull())
+    guard = opens.select(*g, "receipt_id").groupBy(*g).agg(*counts)
+    guard = guard.select(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(g)], "_opens", "_null_refs")
+    gcond = [unmatched[c] == guard[f"_q{i}"] for i, c in enumerate(g)]
     passed = unmatched.join(guard, on=gcond, how="left")
     keep = (F.coalesce(F.col("_opens"), F.lit(0)) == 0) | (
         (F.col("_null_refs") == 0) & F.col("id").isNotNull())

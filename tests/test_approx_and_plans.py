@@ -45,3 +45,16 @@ def test_brand_question_pre_aggregates_opens(spark, sf0001):
     # Opens are counted per receipt before the join: an aggregate sits below the join.
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [receipt_id" in plan[join_at:]
+
+
+def test_not_in_does_not_force_a_broadcast(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.unopened_receipts(spark, sf0001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "Broadcast" not in plan and "NullAware" not in plan
