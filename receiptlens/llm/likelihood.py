@@ -7,8 +7,8 @@ across the start of a word, so a text's log-probability is the sum over its
 words and its end.
 
 The vocabulary's own scores order the pieces and give the first estimate of
-their probabilities.  One pass of expectation maximisation over the word counts
-of the training texts then fits them to the corpus.
+their probabilities.  Expectation maximisation over the word counts of the
+training texts then fits them to the corpus.
 
 Word counts can be as large as the corpus.  Only the ``FREQUENT`` most frequent
 words are sent to the executors; all other words are joined with their counts.
@@ -16,7 +16,6 @@ words are sent to the executors; all other words are joined with their counts.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -32,10 +31,10 @@ from receiptlens.session import ensure_checkpoint_dir, ship_package
 
 #: Most frequent training words whose counts are held in every task.
 FREQUENT = 150_000
+#: Passes of expectation maximisation before the one over all words, and how many frequent words they see.
+FIRST_PASSES, FITTED_FIRST = 6, 20_000
 #: Expected count given to every piece beside what the corpus shows.
 LEAST_COUNT = 0.01
-#: Words of a text that are solved together.
-WORDS_AT_ONCE = 20_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,6 +86,12 @@ class Lattice:
                     piece = np.where(piece >= 0, piece, 1)
                 yield begin, end, piece, log_p
 
+    def refitted(self, used: np.ndarray, texts: int) -> np.ndarray:
+        """Log-probabilities in proportion to the expected uses of the pieces and the number of texts that end."""
+        total = used + LEAST_COUNT
+        total[0] += texts
+        return np.log(total / total.sum())
+
     def _by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         marked = ["▁" + w.decode("utf-8", "replace") for w in words]
         sizes = np.fromiter(map(len, marked), np.int64, len(marked))
@@ -146,21 +151,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fitted(counts: DataFrame, texts: int, pieces: list[str], log_p: np.ndarray) -> np.ndarray:
-    """Piece log-probabilities after one pass of expectation maximisation over the word counts."""
+def fitted(counts: DataFrame, frequent: pd.DataFrame, texts: int, pieces: list[str], log_p: np.ndarray) -> np.ndarray:
+    """Piece log-probabilities by expectation maximisation over the word counts.
+
+    The first passes see the frequent words only, the last one sees all words.
+    """
+    for _ in range(FIRST_PASSES):
+        lattice = Lattice(pieces, log_p)
+        log_p = lattice.refitted(lattice.expected(frequent["word"].tolist(), frequent["n"].to_numpy(float)), texts)
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice, total = Lattice(pieces, log_p), np.zeros(len(pieces))
         for batch in batches:
-            total += lattice.expected(batch["word"].tolist(), batch["n"].to_numpy())
+            total += lattice.expected(batch["word"].tolist(), batch["n"].to_numpy(float))
         used = np.flatnonzero(total)
         yield pd.DataFrame({"piece": used, "n": total[used]})
 
     found = counts.mapInPandas(expect, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
-    total = np.full(len(pieces), LEAST_COUNT)
-    total[found["piece"].to_numpy(np.int64)] += found["n"].to_numpy(float)
-    total[0] += texts
-    return np.log(total / total.sum())
+    used = np.zeros(len(pieces))
+    used[found["piece"].to_numpy(np.int64)] = found["n"].to_numpy(float)
+    return Lattice(pieces, log_p).refitted(used, texts)
 
 
 def likelihoods(docs: DataFrame, training: DataFrame, model_path: str) -> DataFrame:
@@ -179,21 +189,16 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_path: str) -> DataFr
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + texts, distinct + (texts > 0)
     pieces, log_p = vocabulary(model_path)
-    log_p = fitted(counts, texts, pieces, log_p)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    log_p = fitted(counts, frequent.head(FITTED_FIRST), texts, pieces, log_p)
     known = spark.sparkContext.broadcast((frequent["word"].tolist(), frequent["n"].to_numpy(np.int64),
                                           Lattice(pieces, log_p).log_probability(frequent["word"].tolist())))
     base = float(np.log10(tokens + kinds + 1)) if tokens else 0.0
 
-    @functools.cache
-    def table():
-        words, n, word_log_p = known.value
-        return dict(zip(words, range(len(words)))), np.append(n, 0), np.append(word_log_p, 0.0)
-
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, n, word_log_p = table()
-        lattice, rest = Lattice(pieces, log_p), len(n) - 1
-        log_n = np.append(np.log10(n[:-1] + 1.0), 0.0)
+        words, n, word_log_p = known.value
+        number, rest, lattice = dict(zip(words, range(len(words)))), len(words), Lattice(pieces, log_p)
+        log_n, word_log_p = np.append(np.log10(n + 1.0), 0.0), np.append(word_log_p, 0.0)
         for batch in batches:
             at = 0
             for part in slices(batch["text"].fillna("").tolist()):
