@@ -91,16 +91,19 @@ def _in_between(prints: DataFrame) -> DataFrame:
 
 def links(prints: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that connect all those within three bits of each other."""
-    ensure_checkpoint_dir(prints.sparkSession)
-    indexed = variants(prints)
-    buckets = indexed.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    shared = indexed.join(buckets, "variant")
-    small = shared.where(F.col("n") <= BUCKET)
-    found = (small.select("variant", F.col("print").alias("a")).join(small.select("variant", F.col("print").alias("b")), "variant")
-             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).select("a", "b"))
-    if buckets.where(F.col("n") > BUCKET).isEmpty():
+    spark = prints.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The index has 64 rows per fingerprint, so the few bytes of a fingerprint are spread over all tasks first.
+    spread = prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print")
+    crowded = variants(spread).groupBy("variant").count().where(F.col("count") > BUCKET).select("variant").checkpoint()
+    # Both sides of the join read one shuffle of the index.
+    calm = variants(spread).repartition("variant").join(crowded, "variant", "left_anti")
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
+    found = (calm.select("variant", F.col("print").alias("a")).join(calm.select("variant", F.col("print").alias("b")), "variant")
+             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
+    if crowded.isEmpty():
         return found
-    return found.unionByName(_in_between(shared.where(F.col("n") > BUCKET).select("print").distinct()))
+    return found.unionByName(_in_between(variants(spread).join(crowded, "variant").select("print").distinct()))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

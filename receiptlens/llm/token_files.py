@@ -43,6 +43,9 @@ REMEMBERED = 1_000_000
 #: Places inside a blank-separated word where byte-level BPE starts anew: before punctuation, after a line's end.
 INNER_CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,:;!?#$%&*\n])|(?<=\S\n)(?=\S)")
 
+#: Parts that can follow each other in one text without changing each other's ids.
+AFTER_BLANK = re.compile(r" [^\W\d_]+")
+
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer: str, end: int = END):
@@ -56,6 +59,24 @@ def word_encoder(tokenizer: str, end: int = END):
     machine = Tokenizer.from_str(tokenizer)
     known: dict[str, bytes] = {}
     close = array("I", [end]).tobytes()
+    # Tokens of a byte-level vocabulary are written with one character per byte.
+    sizes = np.zeros(machine.get_vocab_size(), np.int64)
+    for token, i in machine.get_vocab().items():
+        sizes[i] = len(token)
+
+    def learn(parts: list[str]) -> None:
+        """Encode parts that begin with a blank in rows of many, which is faster, and cut the ids where the bytes end."""
+        apart = [p for p in parts if not AFTER_BLANK.fullmatch(p)]
+        for part, found in zip(apart, machine.encode_batch_fast(apart, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        together = [p for p in parts if p not in known]
+        rows = [together[i:i + 500] for i in range(0, len(together), 500)]
+        for row, found in zip(rows, machine.encode_batch_fast(["".join(r) for r in rows], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(p.encode("utf-8", "replace")) for p in row])
+            cuts = (4 * (np.searchsorted(np.cumsum(sizes[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            known.update(zip(row, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def words(text: str) -> list[str]:
         if re.search(r"\s\s", text):
@@ -68,9 +89,7 @@ def word_encoder(tokenizer: str, end: int = END):
         if len(known) >= REMEMBERED:
             known.clear()
         new = {w: INNER_CUTS.split(w) for w in {w for ws in cut for w in ws} if w not in known}
-        parts = list({p for ps in new.values() for p in ps if p not in known})
-        for part, found in zip(parts, machine.encode_batch_fast(parts, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
+        learn(list({p for ps in new.values() for p in ps if p not in known}))
         for word, ps in new.items():
             known[word] = b"".join(map(known.__getitem__, ps))
         return [b"".join(map(known.__getitem__, ws)) + close for ws in cut]
