@@ -58,6 +58,8 @@ class Lattice:
         keys[:2] = 0
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.marked = np.zeros(1 << 20, bool)
+        self.marked[self.keys >> np.uint64(44)] = True
 
     @staticmethod
     def _key(piece: str) -> int:
@@ -66,8 +68,8 @@ class Lattice:
             h = (h * int(FACTOR) + ord(c) + 1) % 2**64
         return h
 
-    def _arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """For words of one length: begin, end, piece number (or -1) and log-probability of each arc, by end."""
+    def _arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For words of one length, by end: begin, end, and the words, pieces and log-probabilities of the arcs between."""
         n, length = chars.shape
         before = np.zeros((n, length + 1), np.uint64)
         for i in range(length):
@@ -76,15 +78,16 @@ class Lattice:
         for end in range(1, length + 1):
             for begin in range(max(0, end - self.longest), end):
                 key = before[:, end] - before[:, begin] * np.uint64(powers[end - begin])
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                piece = np.where(self.keys[at] == key, self.order[at], -1)
-                log_p = np.where(piece >= 0, self.log_p[piece], -np.inf)
+                at = np.flatnonzero(self.marked[key >> np.uint64(44)])
+                place = np.minimum(np.searchsorted(self.keys, key[at]), len(self.keys) - 1)
+                same = self.keys[place] == key[at]
+                at, piece = at[same], self.order[place[same]]
+                yield begin, end, at, piece, self.log_p[piece]
                 if end - begin == 1:
-                    c = chars[:, begin]
+                    other = np.setdiff1d(np.arange(n), at, assume_unique=True)
+                    c = chars[other, begin]
                     size = 1 + (c > 0x7F).astype(int) + (c > 0x7FF) + (c > 0xFFFF)
-                    log_p = np.where(piece >= 0, log_p, size * self.log_p[1])
-                    piece = np.where(piece >= 0, piece, 1)
-                yield begin, end, piece, log_p
+                    yield begin, end, other, np.ones(len(other), np.int64), size * self.log_p[1]
 
     def refitted(self, used: np.ndarray, texts: int) -> np.ndarray:
         """Log-probabilities in proportion to the expected uses of the pieces and the number of texts that end."""
@@ -106,8 +109,8 @@ class Lattice:
         for at, chars in self._by_length(words):
             forward = np.full((chars.shape[1] + 1, len(at)), -np.inf)
             forward[0] = 0
-            for begin, end, _, log_p in self._arcs(chars):
-                forward[end] = np.logaddexp(forward[end], forward[begin] + log_p)
+            for begin, end, w, _, log_p in self._arcs(chars):
+                forward[end, w] = np.logaddexp(forward[end, w], forward[begin, w] + log_p)
             out[at] = forward[-1]
         return out
 
@@ -118,13 +121,12 @@ class Lattice:
             length, arcs = chars.shape[1], list(self._arcs(chars))
             forward, backward = np.full((2, length + 1, len(at)), -np.inf)
             forward[0] = backward[-1] = 0
-            for begin, end, _, log_p in arcs:
-                forward[end] = np.logaddexp(forward[end], forward[begin] + log_p)
-            for begin, end, piece, log_p in reversed(arcs):
-                backward[begin] = np.logaddexp(backward[begin], log_p + backward[end])
-            for begin, end, piece, log_p in arcs:
-                used = np.exp(forward[begin] + log_p + backward[end] - forward[-1]) * counts[at]
-                out += np.bincount(np.maximum(piece, 0), weights=np.where(piece >= 0, used, 0), minlength=len(out))
+            for begin, end, w, _, log_p in arcs:
+                forward[end, w] = np.logaddexp(forward[end, w], forward[begin, w] + log_p)
+            for begin, end, w, _, log_p in reversed(arcs):
+                backward[begin, w] = np.logaddexp(backward[begin, w], log_p + backward[end, w])
+            for begin, end, w, piece, log_p in arcs:
+                np.add.at(out, piece, np.exp(forward[begin, w] + log_p + backward[end, w] - forward[-1, w]) * counts[at[w]])
         return out
 
 

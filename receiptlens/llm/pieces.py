@@ -48,6 +48,10 @@ class Transducer:
         self.worst = min(score for _, score in self.arcs.values()) - 10
         self.raw = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else
                     p.piece.replace(MARK, " ").encode() for p in spec.pieces]
+        # Words can be cut between a letter and such a mark if no piece holds the two side by side.
+        inside = {b for piece in self.arcs for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        marks = "".join(c for c in ".,:;!?#$%&*|\n" if c not in inside)
+        self.cut = re.compile(f"(?<=[^\\W\\d_])(?=[{re.escape(marks)}])" if marks else "(?!)")
         self.words: dict[str, bytes] = {}
         self.halves: dict[str, tuple[str, str]] = {}
 
@@ -136,8 +140,13 @@ class Transducer:
         if found is None:
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
-            path = self.shortest_path(word.replace(" ", MARK))
-            found = self.words[word] = array("i", [i for piece in path for i in self._ids(piece)]).tobytes()
+            parts = self.cut.split(word)
+            if len(parts) > 1:
+                found = b"".join(map(self._word, parts))
+            else:
+                path = self.shortest_path(word.replace(" ", MARK))
+                found = array("i", [i for piece in path for i in self._ids(piece)]).tobytes()
+            self.words[word] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:

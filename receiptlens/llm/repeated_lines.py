@@ -41,9 +41,8 @@ def templates(docs: DataFrame) -> DataFrame:
         F.expr(f"""transform(sequence(0, least(n, {FIELDS}) - 1), k -> hash(slice(tokens,
                    cast(floor(k * n / least(n, {FIELDS})) as int) + 1,
                    cast(floor((k + 1) * n / least(n, {FIELDS})) - floor(k * n / least(n, {FIELDS})) as int))))""").alias("fields"))
-    distinct = leaves.groupBy("leaf", "line").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"),
-        F.first("fields").alias("fields")).checkpoint()
+    distinct = leaves.groupBy("leaf", "line", "fields").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).checkpoint()
     usual = distinct.groupBy("leaf").agg(
         F.max_by("fields", F.struct("n", "line")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
     alike = F.expr("size(filter(zip_with(fields, usual, (a, b) -> a = b), same -> same)) / size(fields)")
