@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm.texts import documents, free_names, plain_words
-from receiptlens.session import ship_package
+from receiptlens.llm.texts import documents, free_names, plain_words, prepare
 from receiptlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -116,7 +115,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated rows are reported each; an empty table on either side gives an
     empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     schema = "doc_id long, item_id long, similarity double, first_word int"
 
     def search(rows):

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from receiptlens.llm.components import components
-from receiptlens.llm.texts import documents, free_names, per_text, with_results
-from receiptlens.session import ensure_checkpoint_dir, ship_package
+from receiptlens.llm.texts import documents, free_names, per_text, prepare, with_results
+from receiptlens.session import ensure_checkpoint_dir
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of every component, the one with the smallest doc_id; other columns stay as they are."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     gone, = free_names(docs, "gone")
     extra = near_duplicates(docs, shingle_words).where("doc_id != component_id").select(F.col("doc_id").alias(gone)).distinct()
     return docs.join(extra, F.col("doc_id") == F.col(gone), "left_anti")

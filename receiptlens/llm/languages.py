@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm.texts import documents, fit_in_task, free_names, in_fold, labelled_sample, per_text, with_results
-from receiptlens.session import ship_package
+from receiptlens.llm.texts import documents, fit_in_task, free_names, in_fold, labelled_sample, per_text, prepare, with_results
 
 UNKNOWN = "und"
 TRIGRAMS = 1 << 18
@@ -165,7 +164,7 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> bytes:
 
 def with_known_language(docs: DataFrame, model: bytes) -> DataFrame:
     """The documents that have a language at all; those without a single letter go."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     (found,) = free_names(docs, "found_language")
     return docs.withColumn(found, labeller(model)("text")).where(F.col(found)["lang_pred"] != UNKNOWN).drop(found)
 

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from receiptlens.llm.texts import documents, in_fold, slices
-from receiptlens.session import ensure_checkpoint_dir, ship_package
+from receiptlens.llm.texts import documents, in_fold, prepare, slices
+from receiptlens.session import ensure_checkpoint_dir
 
 #: Most frequent training words whose counts are held in every task.
 FREQUENT = 150_000
@@ -185,7 +185,7 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_path: str) -> DataFr
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_package(spark)
+    prepare(spark)
     counts = word_counts(training).checkpoint()
     texts = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

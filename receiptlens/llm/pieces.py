@@ -30,7 +30,7 @@ from receiptlens.llm.texts import documents, per_text, with_results
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 #: Solved words kept per worker process.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class Transducer:

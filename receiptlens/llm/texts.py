@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.session import ship_package
@@ -17,6 +17,8 @@ from receiptlens.sources.tables import read_table
 
 #: Characters worked on at a time inside a task, so that memory does not grow with the Arrow batch.
 SLICE_CHARS = 1_000_000
+#: Largest Arrow batch between the JVM and a Python worker.
+BATCH_BYTES = 8 << 20
 
 
 #: Turns every ASCII byte that is not a letter or digit into a blank.
@@ -28,7 +30,13 @@ def plain_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(WORDS_ONLY).split()
 
 
-def documents(spark, data_dir: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Make the package known to Python workers, and let them take texts in batches of a few megabytes."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
@@ -80,7 +88,7 @@ def per_text(start: Callable[[], Callable[[list[str]], pd.DataFrame]], schema: s
 
 def with_results(docs: DataFrame, function: Callable[[str], Column], *more: Column) -> DataFrame:
     """``doc_id``, the ``more`` columns and the fields that ``function`` makes of the text."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     extra = [f"more_{i}" for i in range(len(more))]
     made = docs.select("doc_id", *[c.alias(n) for c, n in zip(more, extra)], function("text").alias("made"))
     return made.select("doc_id", *extra, "made.*")
@@ -102,7 +110,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[list[str], list], bytes]) -> b
 
     The sample is put in the order of a hash of the ids first, so the same rows always give the same model.
     """
-    ship_package(sample.sparkSession)
+    prepare(sample.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches) or [pd.DataFrame({"text": [], "target": []})], ignore_index=True)

@@ -29,15 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from receiptlens.llm.texts import documents, slices
-from receiptlens.session import shared_dir, ship_package
+from receiptlens.llm.texts import documents, prepare, slices
+from receiptlens.session import shared_dir
 
 END = 2
 IDS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("full", "<u4"), ("checksum", "<u4")])
 NO_ID = np.iinfo(np.int64).min
 #: Encoded words kept per worker process.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 #: Places inside a blank-separated word where byte-level BPE starts anew: before punctuation, after a line's end.
@@ -112,7 +112,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = END) -> DataF
     writes a file under its own name, and only the files returned count.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, packer = word_encoder(tokenizer, end), zstandard.ZstdCompressor(level=3)
