@@ -24,13 +24,13 @@ MAILBOX_SEARCH_CHARS = 998
 AMOUNT_PATTERN = r"[0-9]+\.[0-9]+"
 
 # Accepted date texts.
-_DATE_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
-_DATE_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})([+-])(\d{2}):(\d{2})$"
-_DATE_MONTH_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_DATE_PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)\z"
+_DATE_OFFSET = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)([+-])(\d{2}):(\d{2})\z"
+_DATE_MONTH_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 # Signed amount: optional '-', optional '$' or 'USD ', digits with optional
 # thousands groups, optional one or two decimals (or '.dd' alone), optional ' EUR'.
-_SIGNED_AMOUNT = r"^(-?)(\$|USD )?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{1,2})?|\.\d{2})( EUR)?$"
+_SIGNED_AMOUNT = r"^(-?)(\$|USD )?((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{1,2})?|\.\d{2})( EUR)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -126,7 +126,7 @@ def signed_amount(c: str | Column) -> Column:
 def amount_currency(c: str | Column) -> Column:
     """'EUR' for an ' EUR' suffix, 'USD' for a '$' or 'USD ' prefix, else NULL (only for well-formed text)."""
     t = F.trim(na_null(c))
-    ok = t.rlike(_SIGNED_AMOUNT)
+    ok = signed_amount(c).isNotNull()
     return (F.when(ok & (F.regexp_extract(t, _SIGNED_AMOUNT, 4) != ""), F.lit("EUR"))
             .when(ok & (F.regexp_extract(t, _SIGNED_AMOUNT, 2) != ""), F.lit("USD")))
 
@@ -158,10 +158,10 @@ def email_domain(mailbox: str | Column) -> Column:
 def display_name(mailbox: str | Column) -> Column:
     """Display name of a name-addr mailbox: phrase trimmed, quotes dropped, escapes resolved; NULL otherwise."""
     m = _col(mailbox)
-    phrase = F.regexp_extract(m, NAME_ADDR_PARTS_PATTERN, 1)
+    phrase = F.trim(F.regexp_extract(m, NAME_ADDR_PARTS_PATTERN, 1))
     unquoted = F.regexp_replace(phrase, r'"([^"\\]*(?:\\.[^"\\]*)*)"', "$1")
     unescaped = F.regexp_replace(unquoted, r"\\(.)", "$1")
-    return F.when(m.rlike(NAME_ADDR_PARTS_PATTERN), F.trim(unescaped))
+    return F.when(m.rlike(NAME_ADDR_PARTS_PATTERN), unescaped)
 
 
 def bare_address(mailbox: str | Column) -> Column:

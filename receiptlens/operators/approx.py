@@ -31,7 +31,8 @@ def approx_median(df: DataFrame, value: str) -> DataFrame:
 def approx_deciles(df: DataFrame, value: str) -> DataFrame:
     qs = [round(i / 10, 1) for i in range(1, 10)]
     arr = F.percentile_approx(value, qs, QUANTILE_ACCURACY)
-    return (df.agg(arr.alias("_v"))
+    none = F.array_repeat(F.lit(None).cast(df.schema[value].dataType), len(qs))
+    return (df.agg(F.coalesce(arr, none).alias("_v"))
             .select(F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("v"))))
             .select(F.col("col.q").cast("double").alias("q"), F.col("col.v").cast("double").alias(value)))
 

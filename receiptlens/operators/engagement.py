@@ -255,9 +255,11 @@ def recipient_engagement(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 
 def header_field(headers: str, name: str):
     """String value of a top-level key of JSON object text; NULL for other types, invalid or truncated JSON."""
-    v = F.try_parse_json(headers)
-    field = F.try_variant_get(v, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+    # As the only member of an array, text after the object makes the JSON invalid.
+    v = F.try_parse_json(F.concat(F.lit("["), F.col(headers), F.lit("]")))
+    field = F.try_variant_get(v, f"$[0].{name}", "variant")
+    alone = F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(alone & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(v, f"$[0].{name}", "string"))
 
 
 def header_field_counts(opens: DataFrame) -> DataFrame:

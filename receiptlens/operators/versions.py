@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from receiptlens.session import ensure_checkpoint_dir
+
 DEFAULT_TIEBREAK = ("src_file", "src_row")
 
 # A key with more rows than this is split over several tasks when ranking.
@@ -90,10 +92,13 @@ def ranked_versions(df: DataFrame, key: str | Sequence[str] = "id", date_col: st
     hot_cond = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
     cold_ranked = plain(df.join(hot_df, hot_cond, "left_anti"))
 
+    # Range boundaries are sampled anew whenever the plan runs.  The slices are stored
+    # once, so that ranks and row counts are taken from the same ones.
+    ensure_checkpoint_dir(spark)
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (df.join(hot_df, hot_cond, "left_semi")
               .repartitionByRange(n_slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)) - 1)
     counts = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))

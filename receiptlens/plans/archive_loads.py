@@ -22,6 +22,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ RUN_KEY = ["path", "id"]
 RUN_ORDER = ["member_index", "src_row"]
 OUTCOME_SCHEMA = ("path STRING, status STRING, receipts_current BIGINT, receipts_history BIGINT, "
                   "opens_current BIGINT, opens_history BIGINT")
-INTEGER_TEXT = r"^[+-]?\d+$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 NEEDED_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "receipt_id", "headers")
@@ -295,8 +296,10 @@ def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     schema = OUTCOME_SCHEMA + ", arrived TIMESTAMP, tables STRING, chunk STRING"
     try:
         return spark.read.schema(schema).parquet(log_dir)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _restore_tables(store: TableStore, log: DataFrame) -> None:
@@ -313,7 +316,7 @@ def _restore_tables(store: TableStore, log: DataFrame) -> None:
 
 # Column types ---------------------------------------------------------------------
 
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def inferred_types(archives: DataFrame) -> DataFrame:

@@ -65,6 +65,14 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} {columns}USING parquet LOCATION '{location}'")
 
+    def definition(self, table: str) -> tuple[str, str] | None:
+        """Folder and columns of a table, None if it does not exist."""
+        if not self.exists(table):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(table))}")
+        location = described.where("col_name = 'Location'").first()["data_type"]
+        return location, self.read(table).schema.toDDL()
+
     def write_files(self, df: DataFrame, location: str, partition_by: str | None = None) -> None:
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
@@ -72,10 +80,22 @@ class TableStore:
         writer.save(location)
 
     def publish(self, locations: Mapping[str, str], schemas: Mapping[str, str] | None = None) -> None:
-        """Swap the catalog entries of several tables to already written folders."""
+        """Swap the catalog entries of several tables to already written folders.
+
+        If one of them fails, all get back the folders they had before.
+        """
         self.ensure_namespace()
-        for table, location in locations.items():
-            self.point(table, location, (schemas or {}).get(table))
+        before = {table: self.definition(table) for table in locations}
+        try:
+            for table, location in locations.items():
+                self.point(table, location, (schemas or {}).get(table))
+        except Exception:
+            for table, old in before.items():
+                if old:
+                    self.point(table, *old)
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.qualified(table))}")
+            raise
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write each frame to a new run folder, then publish them all together."""

@@ -22,6 +22,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -60,6 +61,7 @@ def _text(v: str) -> str | None:
 
 
 def _open_text(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> io.TextIOWrapper:
+    csv.field_size_limit(sys.maxsize)
     return io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", newline="")
 
 
@@ -77,7 +79,7 @@ def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo, columns: Sequence[s
             return
         pos = {name: i for i, name in enumerate(header)}
         idx = [pos.get(c) for c in columns]
-        for n, rec in enumerate(reader):
+        for n, rec in enumerate(filter(None, reader)):  # a blank line is no row
             yield [n] + [(_text(rec[i]) if i is not None and i < len(rec) else None) for i in idx]
 
 

@@ -47,7 +47,7 @@ def test_ranked_versions_matches_brute_force(spark, hot_key_rows):
 def test_hot_key_path_is_used(spark):
     df = spark.createDataFrame(make_rows(), SCHEMA)
     plan = V.ranked_versions(df, hot_key_rows=5, slices=5)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    assert "Scan ExistingRDD" in plan and "_slice" in plan  # the stored range slices
 
 
 def test_current_versions_is_rank_zero_with_group_limit(spark):
