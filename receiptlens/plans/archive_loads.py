@@ -2,8 +2,9 @@
 
 A run reads both CSV families of one archive, cleans them, resolves versions
 within the archive and replaces the current and history tables.  A run fails
-when a family has no member or a non-missing date can't be read; a failed run
-changes no table.
+when the archive is damaged, a family has no member, or a non-missing date or
+id can't be read; a failed run changes no table.  Columns that the library
+doesn't know are kept as text.
 
 All runs are computed together as one distributed job: rows carry their
 archive ``path`` and versions are resolved per ``(path, id)``, so archives
@@ -31,8 +32,8 @@ from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import versions as V
 from receiptlens.operators.median import amount_stats
-from receiptlens.plans.load import (OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RECEIPTS_TABLE, StagedFamily,
-                                    publish_families, stage_family)
+from receiptlens.plans.load import (OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RECEIPTS_TABLE, StagedFamily, column_names,
+                                    publish_families, quoted, stage_family)
 from receiptlens.session import shared_dir
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
@@ -45,6 +46,9 @@ OUTCOME_SCHEMA = ("path STRING, status STRING, receipts_current BIGINT, receipts
 INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
+#: Columns that a scan adds to those of the members, and those that ranking adds.
+SCAN_COLUMNS = ["path", "arrived", "member", "member_index", "src_row"]
+ADDED_COLUMNS = {*SCAN_COLUMNS, "family", "src_file", "rank", "versions", "row_num"}
 NEEDED_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "receipt_id", "headers")
 
 
@@ -64,7 +68,7 @@ class StagedScan:
 def stage_scan(archives: DataFrame) -> StagedScan:
     spark = archives.sparkSession
     base = shared_dir(spark, "receiptlens", "archive-scans", uuid.uuid4().hex)
-    ZA.list_headers(archives).write.parquet(f"{base}/headers")
+    ZA.list_headers(archives, skip_damaged=True).write.parquet(f"{base}/headers")
     headers = spark.read.parquet(f"{base}/headers")
     columns = ZA.discover_columns(headers)
     columns += [c for c in NEEDED_COLUMNS if c not in columns]
@@ -77,28 +81,37 @@ def scanned_rows(archives: DataFrame) -> DataFrame:
     return stage_scan(archives).rows
 
 
+def _other_columns(names: list[str]) -> list[str]:
+    """The names that are neither known nor made by the scan or the load."""
+    taken = {*NEEDED_COLUMNS, *ADDED_COLUMNS}
+    return [c for c in names if c.lower() not in taken and not c.startswith("_")]
+
+
 def _receipt_rows(rows: DataFrame) -> DataFrame:
     return FAM.prepare_receipts(rows.where(F.col("family") == "receipt"), strict_dates=False,
-                                extra=["path", "arrived", "member", "member_index", "src_row"])
+                                extra=SCAN_COLUMNS + [quoted(c) for c in _other_columns(rows.columns)])
 
 
 def _open_rows(rows: DataFrame) -> DataFrame:
     return FAM.prepare_opens(rows.where(F.col("family") == "open"), strict_dates=False,
-                             extra=["path", "arrived", "member", "member_index", "src_row"])
+                             extra=SCAN_COLUMNS + [quoted(c) for c in _other_columns(rows.columns)])
 
 
 def run_status(archives: DataFrame, scan: StagedScan) -> DataFrame:
     """Per archive: whether its run loads ('loaded') or fails ('failed'), with arrival time.
 
     A run fails when a family has no readable member (a member without even a
-    header line counts as missing) or a present date can't be read.
+    header line counts as missing, and a damaged archive has none) or a present
+    date can't be read.  So does one with an id that is no integer, as such ids
+    would all become NULL and count as versions of one record.
     """
     rows = scan.rows
     presence = (scan.headers.groupBy("path")
                 .agg(F.count_distinct(F.when(F.col("family") == "receipt", F.col("member"))).alias("receipt_members"),
                      F.count_distinct(F.when(F.col("family") == "open", F.col("member"))).alias("open_members")))
     bad = (rows.groupBy("path")
-           .agg(F.count_if(C.date_unreadable("date")).alias("bad_dates")))
+           .agg(F.count_if(C.date_unreadable("date") | (F.col("id").isNotNull() & F.col("id").try_cast("bigint").isNull()))
+                .alias("bad_rows")))
     # One row per archive, used by every later step: written once to the shared
     # checkpoint folder rather than re-validating all dates for each use.
     return (archives.select("path", "arrived")
@@ -106,7 +119,7 @@ def run_status(archives: DataFrame, scan: StagedScan) -> DataFrame:
             .join(bad, "path", "left")
             .select("path", "arrived",
                     F.when((F.coalesce("receipt_members", F.lit(0)) > 0) & (F.coalesce("open_members", F.lit(0)) > 0) &
-                           (F.coalesce("bad_dates", F.lit(0)) == 0), F.lit("loaded"))
+                           (F.coalesce("bad_rows", F.lit(0)) == 0), F.lit("loaded"))
                     .otherwise(F.lit("failed")).alias("status"))
             .checkpoint(eager=True))
 
@@ -138,18 +151,22 @@ def run_outcomes(status: DataFrame, ranked_r: DataFrame, ranked_o: DataFrame) ->
 
 
 def _table_columns(ranked: DataFrame, schema: str) -> DataFrame:
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
     src = ranked.withColumnRenamed("member", "src_file") if "src_file" not in ranked.columns else ranked
-    return src.select(*names, "rank")
+    return src.select(*map(quoted, column_names(schema)), "rank")
 
 
-def write_final_tables(store: TableStore, status: DataFrame, ranked_r: DataFrame, ranked_o: DataFrame,
+def write_final_tables(store: TableStore, scan: StagedScan, status: DataFrame, ranked_r: DataFrame, ranked_o: DataFrame,
                        run_id: str) -> list[StagedFamily]:
     """Stage the tables of the last loaded archive in arrival order (the state after all runs)."""
     last = (status.where(F.col("status") == "loaded")
             .orderBy(F.col("arrived").desc(), F.col("path").desc()).limit(1).select("path"))
+    # The header names of one archive: a short list.
+    named = scan.headers.join(last, "path", "left_semi").select("family", "column_name").distinct().collect()
     staged = []
-    for ranked, table, schema in ((ranked_o, OPENS_TABLE, OPEN_SCHEMA), (ranked_r, RECEIPTS_TABLE, RECEIPT_SCHEMA)):
+    for ranked, table, schema, family in ((ranked_o, OPENS_TABLE, OPEN_SCHEMA, "open"),
+                                          (ranked_r, RECEIPTS_TABLE, RECEIPT_SCHEMA, "receipt")):
+        others = _other_columns(sorted(r["column_name"] for r in named if r["family"] == family))
+        schema += "".join(f", {quoted(c)} STRING" for c in others)
         final = _table_columns(ranked.join(last, "path", "left_semi"), schema)
         staged.append(stage_family(store, final, table, schema, run_id))
     return staged
@@ -164,7 +181,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, namespace: str, root
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
     if status.where(F.col("status") == "loaded").limit(1).count() > 0:
-        publish_families(store, write_final_tables(store, status, ranked_r, ranked_o, store.new_run_id()))
+        publish_families(store, write_final_tables(store, scan, status, ranked_r, ranked_o, store.new_run_id()))
     return outcomes
 
 
@@ -278,9 +295,9 @@ def load_chunk(spark: SparkSession, store: TableStore, part: DataFrame, log_dir:
     outcomes = run_outcomes(status, ranked_r, ranked_o).join(status.select("path", "arrived"), "path")
     published = {}
     if status.where(F.col("status") == "loaded").limit(1).count() > 0:
-        staged = write_final_tables(store, status, ranked_r, ranked_o, store.new_run_id())
+        staged = write_final_tables(store, scan, status, ranked_r, ranked_o, store.new_run_id())
         publish_families(store, staged)
-        published = {s.table: [s.current_location, s.history_location, s.history_rows] for s in staged}
+        published = {s.table: [s.schema, s.current_location, s.history_location, s.history_rows] for s in staged}
     (outcomes.withColumn("tables", F.lit(json.dumps(published)))
      .coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/chunk={name}"))
 
@@ -309,8 +326,8 @@ def _restore_tables(store: TableStore, log: DataFrame) -> None:
     if not last:
         return
     tables = json.loads(last[0]["tables"])
-    staged = [StagedFamily(t, OPEN_SCHEMA if t == OPENS_TABLE else RECEIPT_SCHEMA, v[0], v[1], 0, int(v[2]))
-              for t, v in tables.items()]
+    staged = [StagedFamily(table, schema, current, history, 0, int(history_rows))
+              for table, (schema, current, history, history_rows) in tables.items()]
     publish_families(store, staged)
 
 

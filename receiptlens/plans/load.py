@@ -39,16 +39,24 @@ class StagedFamily:
     history_rows: int
 
 
+def column_names(schema: str) -> list[str]:
+    return T.StructType.fromDDL(schema).names
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _split_by_kind(ranked: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select(
-        *columns,
+        *map(quoted, columns),
         F.when(F.col("rank") > 0, F.col("rank")).cast("bigint").alias("row_num"),
         F.when(F.col("rank") == 0, F.lit(CURRENT)).otherwise(F.lit(HISTORY)).alias(KIND))
 
 
 def stage_family(store: TableStore, ranked: DataFrame, table: str, schema: str, run_id: str) -> StagedFamily:
     """Write current and superseded rows of one family to a new run folder, in one pass."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    columns = column_names(schema)
     base = store.new_run_dir(table, run_id)
     store.write_files(_split_by_kind(ranked, columns), base, partition_by=KIND)
     current_loc, history_loc = f"{base}/{KIND}={CURRENT}", f"{base}/{KIND}={HISTORY}"

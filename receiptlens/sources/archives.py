@@ -24,6 +24,7 @@ import io
 import logging
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -56,6 +57,15 @@ def member_family(name: str) -> str | None:
     return fams[0] if fams else None
 
 
+def is_sound(content: bytes) -> bool:
+    """Whether the bytes are a ZIP file whose members can all be read and match their checksums."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            return zf.testzip() is None
+    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError):  # the last: encrypted or unknown compression
+        return False
+
+
 def _text(v: str) -> str | None:
     return None if v in _NA else v
 
@@ -118,12 +128,17 @@ def list_members(archives: DataFrame) -> DataFrame:
     return _spread(archives.select("path", "content")).mapInPandas(fn, MEMBER_SCHEMA)
 
 
-def list_headers(archives: DataFrame) -> DataFrame:
-    """Header names of every family member, one row per (member, family, column)."""
+def list_headers(archives: DataFrame, skip_damaged: bool = False) -> DataFrame:
+    """Header names of every family member, one row per (member, family, column).
+
+    A damaged archive is an error, or has no members with ``skip_damaged``.
+    """
     def fn(batches):
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                if skip_damaged and not is_sound(content):
+                    continue
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for i, info in enumerate(zf.infolist()):
                         fams = member_families(info.filename)

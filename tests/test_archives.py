@@ -104,6 +104,24 @@ def test_load_archives_outcomes_and_final_tables(spark, archives):
     assert store.read("receipt_events").count() == 6 and store.read("open_events").count() == 7
 
 
+def test_loads_keep_unknown_columns_and_fail_damaged_archives(spark):
+    # Made-up exports: one with a column of its own, one with text ids, one cut short and one with a flipped byte.
+    own = [("receipt_events_1.csv", "id,date,brand_id,trans_amt,email_address,sales channel\n1,2021-03-01 09:00:00,10,$5.00,a@a.example,web\n"),
+           ("open_events_1.csv", OPENS_1)]
+    text_ids = [("receipt_events_1.csv", RECEIPTS_1.replace("\n1,", "\na1,")), ("open_events_1.csv", OPENS_1)]
+    whole = make_zip(GOLDEN)
+    flipped = bytearray(whole)
+    flipped[80] ^= 0xFF
+    contents = {"own": make_zip(own), "text_ids": make_zip(text_ids), "short": whole[:200], "flipped": bytes(flipped)}
+    data = [(name, dt.datetime(2024, 1, 1 + i), content) for i, (name, content) in enumerate(contents.items())]
+    archives = spark.createDataFrame(data, "path string, arrived timestamp, content binary")
+    out = {r["path"]: r["status"] for r in AL.load_archives(spark, archives, "arch_own").collect()}
+    assert out == {"own": "loaded", "text_ids": "failed", "short": "failed", "flipped": "failed"}
+    store = TableStore(spark, "arch_own")
+    assert [r["sales channel"] for r in store.read("receipt_events").collect()] == ["web"]
+    assert "sales channel" not in store.read("open_events").columns
+
+
 def test_per_archive_questions(spark, archives):
     rep = {r["path"]: r for r in AL.archive_engagement_report(archives).collect()}
     g = rep["a/golden.zip"]
