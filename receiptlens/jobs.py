@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import approx as A
+from receiptlens.operators import audiences as AUD
 from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import quality as Q
@@ -188,6 +189,18 @@ def recipient_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.recipient_engagement(*current_tables(spark, data_dir))
 
 
+def recipient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AUD.recipient_retention(*current_tables(spark, data_dir))
+
+
+def brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AUD.brand_audience_overlap(current_receipts(spark, data_dir))
+
+
+def recipient_domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.recipient_domain_quality(T.raw_receipts(spark, data_dir))
+
+
 def header_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.header_field_counts(current_opens(spark, data_dir))
 
