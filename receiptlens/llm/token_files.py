@@ -19,9 +19,12 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -36,15 +39,19 @@ END = 2
 IDS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("full", "<u4"), ("checksum", "<u4")])
 NO_ID = np.iinfo(np.int64).min
-#: Encoded words kept per worker process.
-REMEMBERED = 500_000
-
+#: Encoded words kept per worker process, in about 200 MB.
+REMEMBERED = 1_000_000
 
 #: Places inside a blank-separated word where byte-level BPE starts anew: before punctuation, after a line's end.
 INNER_CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,:;!?#$%&*\n])|(?<=\S\n)(?=\S)")
 
-#: Parts that can follow each other in one text without changing each other's ids.
-AFTER_BLANK = re.compile(r" [^\W\d_]+")
+#: Stands between words while texts are split.
+MARK = "\0"
+
+
+def mark_words(text: str) -> str:
+    """Put the mark before every blank that stands between two visible characters."""
+    return re.sub(r"(?<=\S)(?= \S)", MARK, text) if re.search(r"\s\s", text) else text.replace(" ", MARK + " ")
 
 
 @functools.lru_cache(maxsize=1)
@@ -64,12 +71,12 @@ def word_encoder(tokenizer: str, end: int = END):
     for token, i in machine.get_vocab().items():
         sizes[i] = len(token)
 
-    def learn(parts: list[str]) -> None:
-        """Encode parts that begin with a blank in rows of many, which is faster, and cut the ids where the bytes end."""
-        apart = [p for p in parts if not AFTER_BLANK.fullmatch(p)]
+    def learn(parts: set[str]) -> None:
+        """Encode parts; those of a blank and letters go in rows of many, which is faster, and the ids are cut where the bytes end."""
+        together = [p for p in parts if p[:1] == " " and p[1:].isalpha()]
+        apart = list(parts.difference(together))
         for part, found in zip(apart, machine.encode_batch_fast(apart, add_special_tokens=False)):
             known[part] = array("I", found.ids).tobytes()
-        together = [p for p in parts if p not in known]
         rows = [together[i:i + 500] for i in range(0, len(together), 500)]
         for row, found in zip(rows, machine.encode_batch_fast(["".join(r) for r in rows], add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
@@ -78,21 +85,30 @@ def word_encoder(tokenizer: str, end: int = END):
             data = ids.tobytes()
             known.update(zip(row, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
-    def words(text: str) -> list[str]:
-        if re.search(r"\s\s", text):
-            return re.split(r"(?<=\S)(?= \S)", text)
-        first, *rest = text.split(" ")
-        return ([first] if first else []) + [" " + w for w in rest]
-
     def encode(texts: list[str]) -> list[bytes]:
-        cut = [words(t) for t in texts]
+        # Texts that hold the mark themselves are encoded whole.
+        whole = {i: array("I", machine.encode(t, add_special_tokens=False).ids).tobytes() for i, t in enumerate(texts) if MARK in t}
+        marked = pa.array(["" if i in whole else mark_words(t) for i, t in enumerate(texts)], pa.large_string())
+        split = pc.split_pattern(marked, MARK)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) >= REMEMBERED:
             known.clear()
-        new = {w: INNER_CUTS.split(w) for w in {w for ws in cut for w in ws} if w not in known}
-        learn(list({p for ps in new.values() for p in ps if p not in known}))
-        for word, ps in new.items():
+        new = set(words).difference(known)
+        joined = {w: ps for w in new if not w[1:].isalpha() and len(ps := INNER_CUTS.split(w)) > 1}
+        learn(new.difference(joined).union(*joined.values()).difference(known))
+        for word, ps in joined.items():
             known[word] = b"".join(map(known.__getitem__, ps))
-        return [b"".join(map(known.__getitem__, ws)) + close for ws in cut]
+        # The ids of the distinct words lie in one array, from which those of all words are taken in text order.
+        found = list(map(known.__getitem__, words))
+        sizes_of = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = coded.indices.to_numpy()
+        counts = sizes_of[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes_of) - sizes_of)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(shift, counts)]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [whole.get(i, ids[a:b].tobytes()) + close for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
     return encode
 
