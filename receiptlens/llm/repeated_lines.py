@@ -21,7 +21,7 @@ from receiptlens.session import ensure_checkpoint_dir
 #: Shorter lines are too common in ordinary prose to count as templates.
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
-#: A line is compared in at most this many fields, each one token or a run of tokens.
+#: A line is compared in at most this many fields, each one token or a run of tokens, by hashes of 16 bits.
 FIELDS = 16
 SIMILAR = 0.75
 
@@ -38,9 +38,10 @@ def templates(docs: DataFrame) -> DataFrame:
     leaves = sized.select(
         "doc_id", F.xxhash64("line").alias("line"),
         F.xxhash64("n", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.expr(f"""transform(sequence(0, least(n, {FIELDS}) - 1), k -> hash(slice(tokens,
+        F.expr(f"""transform(sequence(0, least(n, {FIELDS}) - 1), k -> cast(shiftright(hash(slice(tokens,
                    cast(floor(k * n / least(n, {FIELDS})) as int) + 1,
-                   cast(floor((k + 1) * n / least(n, {FIELDS})) - floor(k * n / least(n, {FIELDS})) as int))))""").alias("fields"))
+                   cast(floor((k + 1) * n / least(n, {FIELDS})) - floor(k * n / least(n, {FIELDS})) as int))), 16) as smallint))
+                   """).alias("fields"))
     distinct = leaves.groupBy("leaf", "line", "fields").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).checkpoint()
     usual = distinct.groupBy("leaf").agg(
