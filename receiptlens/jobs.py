@@ -19,13 +19,14 @@ from receiptlens.operators import approx as A
 from receiptlens.operators import audiences as AUD
 from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
+from receiptlens.operators import month_ends as M
 from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
 from receiptlens.plans import archive_loads as AL
 from receiptlens.plans import incremental as INC
 from receiptlens.plans import propensity as PROP
 from receiptlens.plans import report as R
-from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
+from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
 from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.session import shared_dir
@@ -197,6 +198,11 @@ def brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return AUD.brand_audience_overlap(current_receipts(spark, data_dir))
 
 
+def month_end_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.month_end_engagement(FAM.finish_receipts(FAM.all_receipts(T.raw_receipts(spark, data_dir))),
+                                  FAM.finish_opens(FAM.all_opens(T.raw_opens(spark, data_dir))))
+
+
 def recipient_domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.recipient_domain_quality(T.raw_receipts(spark, data_dir))
 
@@ -242,17 +248,24 @@ NAMESPACE = "engagement"
 
 def ingest_receipt_events(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Load the receipts family (current and history tables) and return the current table."""
-    load_families(spark, T.raw_receipts(spark, data_dir), None, namespace)
+    load_families(spark, T.raw_receipts(spark, data_dir, every_column=True), None, namespace)
     return TableStore(spark, namespace).read(RECEIPTS_TABLE)
 
 
 def ingest_open_events(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
-    load_families(spark, None, T.raw_opens(spark, data_dir), namespace)
+    load_families(spark, None, T.raw_opens(spark, data_dir, every_column=True), namespace)
     return TableStore(spark, namespace).read(OPENS_TABLE)
 
 
 def load_engagement_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
-    return load_families(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+    return load_families(spark, T.raw_receipts(spark, data_dir, every_column=True), T.raw_opens(spark, data_dir, every_column=True), namespace)
+
+
+def reconcile_load(spark: SparkSession, data_dir: str, namespace: str = "engagement_reconciled") -> DataFrame:
+    """Load both families, then check file by file that every raw row arrived once and unaltered."""
+    raw = T.raw_receipts(spark, data_dir, every_column=True), T.raw_opens(spark, data_dir, every_column=True)
+    load_families(spark, *raw, namespace)
+    return reconcile(spark, *raw, namespace)
 
 
 def engagement_report(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
@@ -359,7 +372,7 @@ def export_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, sche
     The connection comes from the arguments or the ``RECEIPTLENS_JDBC_*`` environment variables.
     """
     target = JDBC.JdbcTarget.from_env(url=url, schema=schema, user=user, password=password)
-    load_families(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
+    load_families(spark, T.raw_receipts(spark, data_dir, every_column=True), T.raw_opens(spark, data_dir, every_column=True), namespace)
     store = TableStore(spark, namespace)
     names = ["receipt_events", "receipt_events_historical", "open_events", "open_events_historical"]
     tables = {n: store.read(n) for n in names if store.exists(n)}

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
+from receiptlens.operators.families import quoted
 from receiptlens.sinks.catalog import TableStore
 
 CURRENT, HISTORY = "current", "history"
@@ -43,8 +45,10 @@ def column_names(schema: str) -> list[str]:
     return T.StructType.fromDDL(schema).names
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def stored_schema(ranked: DataFrame) -> str:
+    """Columns of the tables that hold a ranked frame's rows."""
+    fields = [T.StructField(f.name, f.dataType) for f in ranked.schema if f.name not in FAM.VERSION_COLUMNS]
+    return T.StructType(fields).toDDL()
 
 
 def _split_by_kind(ranked: DataFrame, columns: list[str]) -> DataFrame:
@@ -93,10 +97,53 @@ def load_families(spark: SparkSession, raw_receipts: DataFrame | None, raw_opens
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
     run_id = store.new_run_id()
-    staged = []
+    families = []
     if raw_opens is not None:
-        staged.append(stage_family(store, FAM.ranked_opens(raw_opens, **rank_options), OPENS_TABLE, OPEN_SCHEMA, run_id))
+        families.append((OPENS_TABLE, FAM.ranked_opens(raw_opens, **rank_options)))
     if raw_receipts is not None:
-        staged.append(stage_family(store, FAM.ranked_receipts(raw_receipts, **rank_options),
-                                   RECEIPTS_TABLE, RECEIPT_SCHEMA, run_id))
-    return publish_families(store, staged)
+        families.append((RECEIPTS_TABLE, FAM.ranked_receipts(raw_receipts, **rank_options)))
+    return publish_families(store, [stage_family(store, ranked, table, stored_schema(ranked), run_id) for table, ranked in families])
+
+
+def load_and_count_opens(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, namespace: str) -> DataFrame:
+    """Load both families, then give every current receipt, with all its columns, and its number of ``opens``."""
+    load_families(spark, raw_receipts, raw_opens, namespace)
+    store = TableStore(spark, namespace)
+    receipts = store.read(RECEIPTS_TABLE)
+    counted = E.with_open_counts(receipts, store.read(OPENS_TABLE))
+    return counted.select(*map(quoted, receipts.columns), F.col("n_open_ids").alias("opens"))
+
+
+def reconcile(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, namespace: str) -> DataFrame:
+    """Compare the stored tables with the raw rows they were loaded from, per family and source file.
+
+    A row is known by its file and its place in it.  Cleaned raw rows and stored
+    rows are reduced to a hash of their columns and counted side by side, so
+    every row is shuffled once, as a few numbers.
+    """
+    store = TableStore(spark, namespace)
+    parts = []
+    for family, table, cleaned in (("receipt", RECEIPTS_TABLE, FAM.finish_receipts(FAM.all_receipts(raw_receipts))),
+                                   ("open", OPENS_TABLE, FAM.finish_opens(FAM.all_opens(raw_opens)))):
+        sides = [("source", cleaned), (CURRENT, store.read(table))]
+        if store.exists(table + HISTORY_SUFFIX):
+            sides.append((HISTORY, store.read(table + HISTORY_SUFFIX)))
+        # A NULL adds nothing to a hash, so the places of NULLs are hashed too.
+        content = F.xxhash64(*[F.col(quoted(c)) for c in cleaned.columns], *[F.col(quoted(c)).isNull() for c in cleaned.columns])
+        parts += [df.select(F.lit(family).alias("family"), "src_file", "src_row", F.lit(side).alias("side"), content.alias("content"))
+                  for side, df in sides]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    source = F.col("side") == "source"
+    of = lambda condition, value: F.when(condition, F.col(value))
+    each = rows.groupBy("family", "src_file", "src_row").agg(
+        F.count_if(source).alias("source"), F.count_if(F.col("side") == CURRENT).alias("current"),
+        F.count_if(F.col("side") == HISTORY).alias("history"),
+        (F.min(of(source, "content")) != F.min(of(~source, "content"))).alias("low_differs"),
+        (F.max(of(source, "content")) != F.max(of(~source, "content"))).alias("high_differs"))
+    beyond = F.col("current") + F.col("history") - F.col("source")
+    return each.groupBy("family", "src_file").agg(
+        F.sum("source").alias("source_rows"), F.sum("current").alias("current_rows"), F.sum("history").alias("history_rows"),
+        F.sum(F.greatest(-beyond, F.lit(0))).alias("missing_rows"), F.sum(F.greatest(beyond, F.lit(0))).alias("surplus_rows"),
+        F.sum(F.when(F.col("low_differs") | F.col("high_differs"), F.col("source")).otherwise(0)).alias("altered_rows"))

@@ -34,12 +34,13 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def raw_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, data_dir, "receipt_events").select(*RECEIPT_COLUMNS))
+def raw_receipts(spark: SparkSession, data_dir: str, every_column: bool = False) -> DataFrame:
+    """The raw receipts; loads read every column, questions the known ones."""
+    return spread_if_narrow(read_table(spark, data_dir, "receipt_events").select(*(["*"] if every_column else RECEIPT_COLUMNS)))
 
 
-def raw_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, data_dir, "open_events").select(*OPEN_COLUMNS))
+def raw_opens(spark: SparkSession, data_dir: str, every_column: bool = False) -> DataFrame:
+    return spread_if_narrow(read_table(spark, data_dir, "open_events").select(*(["*"] if every_column else OPEN_COLUMNS)))
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
