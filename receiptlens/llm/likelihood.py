@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ FREQUENT = 150_000
 FIRST_PASSES, FITTED_FIRST = 6, 20_000
 #: Expected count given to every piece beside what the corpus shows.
 LEAST_COUNT = 0.01
+#: Words solved in one go when all words are fitted, and characters of text scored in one go: larger arrays cost less per word.
+SOLVED_TOGETHER, SCORED_TOGETHER = 40_000, 4_000_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,6 +156,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The words of the highest counts, most frequent first; words of one count are taken all or not at all.
+
+    The least count is found first, from the number of words per count, so only the chosen words reach the driver.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).toPandas()
+    fitting = sizes["n"][sizes["words"].cumsum() <= most]
+    chosen = counts.where(F.col("n") >= int(fitting.min())) if len(fitting) else counts.limit(0)
+    return chosen.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def fitted(counts: DataFrame, frequent: pd.DataFrame, texts: int, pieces: list[str], log_p: np.ndarray) -> np.ndarray:
     """Piece log-probabilities by expectation maximisation over the word counts.
 
@@ -164,8 +178,14 @@ def fitted(counts: DataFrame, frequent: pd.DataFrame, texts: int, pieces: list[s
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice, total = Lattice(pieces, log_p), np.zeros(len(pieces))
-        for batch in batches:
-            total += lattice.expected(batch["word"].tolist(), batch["n"].to_numpy(float))
+        held: list[pd.DataFrame] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= SOLVED_TOGETHER):
+                words = pd.concat(held, ignore_index=True)
+                total += lattice.expected(words["word"].tolist(), words["n"].to_numpy(float))
+                held = []
         used = np.flatnonzero(total)
         yield pd.DataFrame({"piece": used, "n": total[used]})
 
@@ -191,7 +211,7 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_path: str) -> DataFr
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = total + texts, distinct + (texts > 0)
     pieces, log_p = vocabulary(model_path)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = most_frequent(counts, FREQUENT)
     log_p = fitted(counts, frequent.head(FITTED_FIRST), texts, pieces, log_p)
     known = spark.sparkContext.broadcast((frequent["word"].tolist(), frequent["n"].to_numpy(np.int64),
                                           Lattice(pieces, log_p).log_probability(frequent["word"].tolist())))
@@ -203,16 +223,18 @@ def likelihoods(docs: DataFrame, training: DataFrame, model_path: str) -> DataFr
         log_n, word_log_p = np.append(np.log10(n + 1.0), 0.0), np.append(word_log_p, 0.0)
         for batch in batches:
             at = 0
-            for part in slices(batch["text"].fillna("").tolist()):
+            for part in slices(batch["text"].fillna("").tolist(), SCORED_TOGETHER):
                 cut = [words_of(t) for t in part]
                 sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-                flat = [w for ws in cut for w in ws]
-                found = np.fromiter((number.get(w, rest) for w in flat), np.int64, len(flat))
+                flat = list(chain.from_iterable(cut))
+                found = np.fromiter(map(number.get, flat, repeat(rest)), np.int64, len(flat))
                 owner = np.repeat(np.arange(len(cut)), sizes)
                 sums = lambda weights: np.bincount(owner, weights=weights, minlength=len(cut))
                 rare = np.flatnonzero(found == rest)
-                rare_words, which = np.unique(np.array([flat[i] for i in rare], object), return_inverse=True)
-                rare_log_p = lattice.log_probability(rare_words.tolist())
+                place: dict[bytes, int] = {}
+                which = np.fromiter((place.setdefault(flat[i], len(place)) for i in rare.tolist()), np.int64, len(rare))
+                rare_words = np.fromiter(place, object, len(place))
+                rare_log_p = lattice.log_probability(list(place))
                 own = word_log_p[found]
                 own[rare] = rare_log_p[which] if len(rare) else 0
                 ids, keys = batch["doc_id"].iloc[at:at + len(part)], batch["text_key"].iloc[at:at + len(part)]
