@@ -2,10 +2,9 @@
 
 A line is parsed as log lines are: numbers are replaced by a sign, and the
 number of tokens and the leading tokens lead to a leaf of the tree.  The leaf's
-most frequent line is its template.  Lines whose fields mostly equal the
-template's belong to it, the fields that differ being variable; any other line
-is a template of its own.  A template that occurs in several documents stays
-only in the one with the smallest doc_id.
+most frequent line is a template.  Lines whose tokens mostly equal the
+template's belong to it, the tokens that differ being variable.  A template that
+occurs in several documents stays only in the one with the smallest doc_id.
 
 Everything is expressed in DataFrame functions.
 """
@@ -21,34 +20,36 @@ from receiptlens.session import ensure_checkpoint_dir
 #: Shorter lines are too common in ordinary prose to count as templates.
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
-#: A line is compared in at most this many fields, each one token or a run of tokens, by hashes of 16 bits.
-FIELDS = 16
 SIMILAR = 0.75
 
 
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line), "[0-9]+", "0")
+def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, ``tokens`` and ``line`` (a hash) of every ``text`` that is long enough."""
+    masked = lines.select(*keep, F.regexp_replace(F.trim("text"), "[0-9]+", "0").alias("masked"))
+    return masked.select(*keep, F.split("masked", " ").alias("tokens"), F.xxhash64("masked").alias("line")).where(F.size("tokens") >= LEAST_TOKENS)
+
+
+def _alike(a: str, b: str) -> Column:
+    return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same)) >= {SIMILAR} * size({a})")
 
 
 def templates(docs: DataFrame) -> DataFrame:
-    """``line`` (hash of a line with its numbers masked) and ``keeper``, for every line of a recurring template."""
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    parsed = lines.select("doc_id", _masked("line").alias("line")).select("doc_id", "line", F.split("line", " ").alias("tokens"))
-    sized = parsed.select("doc_id", "line", "tokens", F.size("tokens").alias("n")).where(F.col("n") >= LEAST_TOKENS)
-    leaves = sized.select(
-        "doc_id", F.xxhash64("line").alias("line"),
-        F.xxhash64("n", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.expr(f"""transform(sequence(0, least(n, {FIELDS}) - 1), k -> cast(shiftright(hash(slice(tokens,
-                   cast(floor(k * n / least(n, {FIELDS})) as int) + 1,
-                   cast(floor((k + 1) * n / least(n, {FIELDS})) - floor(k * n / least(n, {FIELDS})) as int))), 16) as smallint))
-                   """).alias("fields"))
-    distinct = leaves.groupBy("leaf", "line", "fields").agg(
+    """``line`` (hash of a line) and ``keeper``, for every line of a recurring template."""
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
+    long = F.size("tokens") >= LEAST_TOKENS
+    leaves = _parsed(lines, "doc_id").select(
+        "doc_id", "line",
+        F.when(long, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))).otherwise(F.col("line")).alias("leaf"),
+        F.when(long, F.expr("transform(tokens, t -> cast(shiftright(hash(t), 16) as smallint))")).alias("tokens"))
+    distinct = leaves.groupBy("leaf", "line", "tokens").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).checkpoint()
-    usual = distinct.groupBy("leaf").agg(
-        F.max_by("fields", F.struct("n", "line")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
-    alike = F.expr("size(filter(zip_with(fields, usual, (a, b) -> a = b), same -> same)) / size(fields)")
-    placed = distinct.join(usual, "leaf", "left").select(
-        "line", "first", "last", F.when(alike >= SIMILAR, F.col("leaf")).otherwise(F.col("line")).alias("template"))
+    usual = distinct.where("tokens IS NOT NULL").groupBy("leaf").agg(
+        F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
+    full = distinct.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
+                                               _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
+    belongs = full.where("alike").select("line", "template")
+    placed = distinct.select("line", "first", "last").join(belongs, "line", "left").select(
+        "line", "first", "last", F.coalesce("template", "line").alias("template"))
     recurring = placed.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")
     return placed.join(recurring, "template").select("line", "keeper")
 
@@ -64,7 +65,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone_id, gone_text, gone = free_names(docs, "gone_id", "gone_text", "gone")
     keyed = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").alias(gone_id), F.xxhash64("text").alias(gone_text), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    hits = (keyed.select(gone_id, gone_text, "place", F.xxhash64(_masked("text")).alias("line")).join(templates(docs), "line")
+    hits = (_parsed(keyed, gone_id, gone_text, "place").drop("tokens").join(templates(docs), "line")
             .where(F.col(gone_id) != F.col("keeper")))
     dropped = hits.groupBy(gone_id, gone_text).agg(F.collect_set("place").alias(gone))
     joined = docs.join(dropped, (F.col("doc_id") == F.col(gone_id)) & (F.xxhash64("text") == F.col(gone_text)), "left")

@@ -162,6 +162,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert passage not in left[5] and "varied" not in left[8] and left[10] == ""
 
 
+def lines_left(spark, texts):
+    rows = repeated_lines.without_repeated_lines(table(spark, list(enumerate(texts)))).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_scattered_changes_do_not_save_a_long_line(spark):
+    words = prose(20, 64).split()
+    near, far = words[:], words[:]
+    near[3::4] = ["changed"] * 16
+    far[3::4], far[4] = ["other"] * 16, "other"
+    assert lines_left(spark, [" ".join(words), " ".join(words), " ".join(near), " ".join(far)]) == [" ".join(words), "", "", " ".join(far)]
+
+
 @pytest.fixture(scope="module")
 def language_model():
     english, german = "the cat and the dog are in the house", "der Hund und die Katze sind nicht im Haus"
