@@ -3,15 +3,21 @@
 A line is parsed as log lines are: numbers are replaced by a sign, and the
 number of tokens and the leading tokens lead to a leaf of the tree.  The leaf's
 most frequent line is a template.  Lines whose tokens mostly equal the
-template's belong to it, the tokens that differ being variable.  A template that
+template's belong to it, the tokens that differ being variable.  The most
+frequent of the lines left is the next template, and so on.  A template that
 occurs in several documents stays only in the one with the smallest doc_id.
 
+Lines left after a leaf's first template are compared only where they can be
+alike: if at most k tokens differ, one of k + 1 parts of the line is the same.
+
 Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receiptlens.llm.texts import documents, free_names
@@ -21,6 +27,8 @@ from receiptlens.session import ensure_checkpoint_dir
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
 SIMILAR = 0.75
+#: Lines of one part that the others are compared with at a time; fuller parts take more rounds.
+LEADERS = 16
 
 
 def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
@@ -33,6 +41,41 @@ def _alike(a: str, b: str) -> Column:
     return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same)) >= {SIMILAR} * size({a})")
 
 
+def _further_templates(lines: DataFrame) -> DataFrame:
+    """``line`` and ``template`` of the lines that belong to another one, the most frequent lines being templates first.
+
+    In every round those lines become templates that no more frequent line can
+    claim; they and the lines they gain leave.  It ends when no two lines are
+    left that could be alike.
+    """
+    parts = f"cast(floor(size(tokens) * (1 - {SIMILAR})) as int) + 1"
+    rest = f"(size(tokens) - {LEADING_TOKENS})"
+    keyed = lines.select("line", "n", F.expr(f"""explode(transform(sequence(0, {parts} - 1), k -> xxhash64(leaf, k, slice(tokens,
+        cast(floor(k * {rest} / ({parts})) as int) + {LEADING_TOKENS + 1},
+        cast(floor((k + 1) * {rest} / ({parts})) - floor(k * {rest} / ({parts})) as int)))))""").alias("part"))
+    found = []
+    while True:
+        shared = keyed.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1").select("part")
+        keyed = keyed.join(shared, "part").checkpoint()
+        if keyed.isEmpty():
+            break
+        order = Window.partitionBy("part").orderBy(F.desc("n"), F.desc("line"))
+        leaders = keyed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
+        above = leaders.select("part", F.col("line").alias("template"), F.col("n").alias("uses"))
+        met = keyed.join(above, "part").where("struct(uses, template) > struct(n, line)").select("line", "template", "uses").distinct()
+        pairs = (met.join(lines.select("line", "tokens"), "line")
+                 .join(lines.select(F.col("line").alias("template"), F.col("tokens").alias("others")), "template")
+                 .where(_alike("tokens", "others")).select("line", "template", "uses").checkpoint())
+        # A line that does not lead all its parts has not met every line above it.
+        leading = leaders.groupBy("line").agg(F.count("*").alias("led")).join(keyed.groupBy("line").agg(F.count("*").alias("all")), "line")
+        ready = leading.where("led = all").select("line").join(pairs, "line", "left_anti").checkpoint()
+        gained = (pairs.join(ready.withColumnRenamed("line", "template"), "template")
+                  .groupBy("line").agg(F.max(F.struct("uses", "template")).alias("best")).select("line", "best.template").checkpoint())
+        found.append(gained)
+        keyed = keyed.join(ready.unionByName(gained.select("line")), "line", "left_anti")
+    return reduce(DataFrame.unionByName, found) if found else lines.select("line", F.col("line").alias("template")).limit(0)
+
+
 def templates(docs: DataFrame) -> DataFrame:
     """``line`` (hash of a line) and ``keeper``, for every line of a recurring template."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
@@ -47,7 +90,7 @@ def templates(docs: DataFrame) -> DataFrame:
         F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
     full = distinct.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
                                                _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
-    belongs = full.where("alike").select("line", "template")
+    belongs = full.where("alike").select("line", "template").unionByName(_further_templates(full.where("NOT alike")))
     placed = distinct.select("line", "first", "last").join(belongs, "line", "left").select(
         "line", "first", "last", F.coalesce("template", "line").alias("template"))
     recurring = placed.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")

@@ -175,6 +175,14 @@ def test_scattered_changes_do_not_save_a_long_line(spark):
     assert lines_left(spark, [" ".join(words), " ".join(words), " ".join(near), " ".join(far)]) == [" ".join(words), "", "", " ".join(far)]
 
 
+@pytest.mark.parametrize("leaders", [repeated_lines.LEADERS, 1])
+def test_a_leaf_holds_several_templates(spark, monkeypatch, leaders):
+    monkeypatch.setattr(repeated_lines, "LEADERS", leaders)
+    families = [[f"we saw {' '.join(f'{w}{k}' for w in 'abcdefgh')}".replace("c", f"{v}x") for v in "pqr"] for k in "klmno"]
+    texts = [family[i] for i in range(3) for family in families]
+    assert lines_left(spark, texts) == texts[:5] + [""] * 10
+
+
 @pytest.fixture(scope="module")
 def language_model():
     english, german = "the cat and the dog are in the house", "der Hund und die Katze sind nicht im Haus"
