@@ -23,18 +23,24 @@ from pyspark.sql import functions as F
 from receiptlens.llm.texts import documents, free_names
 from receiptlens.session import ensure_checkpoint_dir
 
-#: Shorter lines are too common in ordinary prose to count as templates.
+#: Shorter lines have no variable tokens; they recur by their exact text.
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
 SIMILAR = 0.75
 #: Lines of one part that the others are compared with at a time; fuller parts take more rounds.
 LEADERS = 16
+#: A character of a script that is written without blanks is a token.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns, ``tokens`` and ``line`` (a hash) of every ``text`` that is long enough."""
-    masked = lines.select(*keep, F.regexp_replace(F.trim("text"), "[0-9]+", "0").alias("masked"))
-    return masked.select(*keep, F.split("masked", " ").alias("tokens"), F.xxhash64("masked").alias("line")).where(F.size("tokens") >= LEAST_TOKENS)
+    """The ``keep`` columns, ``tokens`` and ``line`` (a hash) of every ``text`` that is not blank."""
+    trimmed = lines.select(*keep, F.expr(r"btrim(text, ' \t\r\f\u000b')").alias("text")).where("text != ''")
+    masked = trimmed.select(*keep, "text", F.regexp_replace("text", "[0-9]+", "0").alias("masked"))
+    spaced = F.when(F.octet_length("masked") > F.char_length("masked"),
+                    F.btrim(F.regexp_replace("masked", UNSPACED, " $1 "))).otherwise(F.col("masked"))
+    split = masked.select(*keep, "text", "masked", F.split(spaced, " +").alias("tokens"))
+    return split.select(*keep, "tokens", F.xxhash64(F.when(F.size("tokens") < LEAST_TOKENS, F.col("text")).otherwise(F.col("masked"))).alias("line"))
 
 
 def _alike(a: str, b: str) -> Column:

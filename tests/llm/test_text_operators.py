@@ -183,6 +183,12 @@ def test_a_leaf_holds_several_templates(spark, monkeypatch, leaders):
     assert lines_left(spark, texts) == texts[:5] + [""] * 10
 
 
+def test_short_lines_and_scripts_without_blanks_recur(spark):
+    passage = "今日は天気がいいので公園まで散歩に行きましょう"
+    texts = [f"All rights reserved.\n\nPage 1\n{passage}", f"All rights reserved.\n\nPage 2\n{passage}", passage.replace("公園", "学校")]
+    assert lines_left(spark, texts) == [texts[0], "\nPage 2", ""]
+
+
 @pytest.fixture(scope="module")
 def language_model():
     english, german = "the cat and the dog are in the house", "der Hund und die Katze sind nicht im Haus"
