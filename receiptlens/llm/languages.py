@@ -127,15 +127,18 @@ def labeller(model: bytes):
     """Column function from a text to ``lang_pred``, ``score``, ``span_ends`` and ``span_langs``.
 
     ``score`` is the share of words in the predicted language.  Span i runs from
-    the end of the one before up to word number ``span_ends[i]``.
+    the end of the one before up to word number ``span_ends[i]``.  A model that
+    has learned no language leaves all words in one span of unknown language.
     """
 
     def start():
         names, table, uses = pickle.loads(model)
 
         def label(scores):
-            if not len(scores) or not names:
+            if not len(scores):
                 return UNKNOWN, 0.0, [], []
+            if not names:
+                return UNKNOWN, 0.0, [len(scores)], [UNKNOWN]
             if (only := one_language(scores)) is not None:
                 return names[only], 1.0, [len(scores)], [names[only]]
             path = best_path(scores)
@@ -163,10 +166,10 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> bytes:
 
 
 def with_known_language(docs: DataFrame, model: bytes) -> DataFrame:
-    """The documents that have a language at all; those without a single letter go."""
+    """The documents that can have a language, learned or not; those without a single letter go."""
     prepare(docs.sparkSession)
     (found,) = free_names(docs, "found_language")
-    return docs.withColumn(found, labeller(model)("text")).where(F.col(found)["lang_pred"] != UNKNOWN).drop(found)
+    return docs.withColumn(found, labeller(model)("text")).where(F.size(F.col(found)["span_ends"]) > 0).drop(found)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

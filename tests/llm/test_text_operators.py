@@ -210,6 +210,8 @@ def test_languages_of_texts_and_spans(spark, odd, language_model):
     got = {r.doc_id: r for r in with_results(texts, languages.labeller(model)).collect()}
     assert (got[1].lang_pred, got[2].lang_pred, got[3].span_langs) == ("de", "ru", ["en", "de"])
     assert languages.with_known_language(odd, model).count() == len(ODD) + 3 - 5
+    unlabelled = languages.train(odd.withColumn("lang", F.lit(None).cast("string")))
+    assert languages.with_known_language(odd, unlabelled).count() == len(ODD) + 3 - 5
 
 
 def test_classifiers_learn_and_take_odd_texts(odd):
