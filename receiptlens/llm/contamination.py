@@ -5,7 +5,8 @@ that share a word shingle with an item of their length get a SimHash
 fingerprint; the fingerprints of the items are indexed in blocks, of which at
 least one lies within a few bits for any pair inside the radius, so the lookup
 misses none of those.  Candidates are verified with the exact similarity of the
-two bags of shingles, repeats counted.
+two bags of shingles, repeats counted.  A document that is shorter than an item
+is compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -68,13 +69,17 @@ class Items:
         self.bags = [Counter(s.tolist()) for _, s in self.items]
         self.prints = np.array([prints(s, len(s))[0] for _, s in self.items]).reshape(-1, 64)
         self.sizes = defaultdict(set)  # shingle -> sizes of the items that hold it
+        self.holders = defaultdict(list)  # shingle -> items that hold it
         self.index = defaultdict(set)  # (size, block number, block) -> items within the block's share of the radius
         for k, (_, s) in enumerate(self.items):
             for one in s.tolist():
                 self.sizes[one].add(len(s))
+            for one in self.bags[k]:
+                self.holders[one].append(k)
             for b, block in enumerate(_blocks(self.prints[k])):
                 for flips in (f for n in range(RADIUS // BLOCKS + 1) for f in combinations(range(len(block)), n)):
                     self.index[len(s), b, tuple(bit ^ (i in flips) for i, bit in enumerate(block))].add(k)
+        self.longest = max((len(s) for _, s in self.items), default=0)
         self.marked = np.zeros(1 << 20, bool)
         self.marked[[one >> 44 for one in self.sizes]] = True
 
@@ -99,6 +104,15 @@ class Items:
                             if similar >= SIMILAR:
                                 item = self.items[k][0]
                                 best[item] = max(best.get(item, (0.0, 0)), (similar, -(low + i)))
+        if len(own) < self.longest:
+            whole = Counter(own.tolist())
+            for k in {k for one in whole for k in self.holders.get(one, ())}:
+                item, s = self.items[k]
+                if len(own) < len(s) and len(own) >= SIMILAR * len(s):
+                    common = (whole & self.bags[k]).total()
+                    similar = common / (len(own) + len(s) - common)
+                    if similar >= SIMILAR:
+                        best[item] = max(best.get(item, (0.0, 0)), (similar, 0))
         return {item: (similar, -start) for item, (similar, start) in best.items()}
 
 

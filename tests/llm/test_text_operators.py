@@ -162,6 +162,13 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert passage not in left[5] and "varied" not in left[8] and left[10] == ""
 
 
+def test_documents_shorter_than_an_item_are_compared_whole():
+    words = prose(60, 40).split()
+    items = contamination.Items(((1, " ".join(words)),))
+    assert items.found_in(" ".join(words[:-1])) == {1: (35 / 36, 0)} == items.found_in(" ".join(words[1:]))
+    assert items.found_in(" ".join(words[:30])) == {}
+
+
 def lines_left(spark, texts):
     rows = repeated_lines.without_repeated_lines(table(spark, list(enumerate(texts)))).collect()
     return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
