@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.llm.texts import documents, free_names, plain_words, prepare
+from receiptlens.llm.texts import documents, free_names, plain_words, prepare, row_key
 from receiptlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -122,26 +122,21 @@ def indexed(rows: tuple[tuple[int, str], ...]) -> Items:
     return Items(rows)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, similarity and first_word for every benchmark item that a document holds.
-
-    Items of fewer than five words, NULL texts and empty texts match nothing.
-    Repeated rows are reported each; an empty table on either side gives an
-    empty result.
-    """
+def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The result of ``contaminated`` and a hash of each text."""
     prepare(docs.sparkSession)
-    schema = "doc_id long, item_id long, similarity double, first_word int"
+    schema = "doc_id long, text_hash long, item_id long, similarity double, first_word int"
 
     def search(rows):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             items = indexed(rows)
             for batch in batches:
-                found = [(doc, item, similar, start) for doc, text in zip(batch["doc_id"], batch["text"]) if text
+                found = [(doc, key, item, similar, start) for doc, key, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]) if text
                          for item, (similar, start) in sorted(items.found_in(text).items())]
-                made = pd.DataFrame(found, columns=["doc_id", "item_id", "similarity", "first_word"])
-                yield made.astype({"doc_id": "Int64", "item_id": "Int64"})
+                made = pd.DataFrame(found, columns=["doc_id", "text_hash", "item_id", "similarity", "first_word"])
+                yield made.astype({"doc_id": "Int64", "text_hash": "int64", "item_id": "Int64"})
 
-        return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInPandas(run, schema)
+        return docs.select(row_key().alias("key"), "text").select("key.*", "text").mapInPandas(run, schema)
 
     rows = benchmark.where("item_id IS NOT NULL").selectExpr("cast(item_id as bigint)", "text").toLocalIterator()
     found = None
@@ -150,11 +145,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found if found is not None else docs.sparkSession.createDataFrame([], schema)
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, item_id, similarity and first_word for every benchmark item that a document holds.
+
+    Items of fewer than five words, NULL texts and empty texts match nothing.
+    Repeated rows are reported each; an empty table on either side gives an
+    empty result.
+    """
+    return _found(docs, benchmark).drop("text_hash")
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; other columns stay as they are."""
+    """The documents that hold no benchmark item; other columns stay as they are.
+
+    Every row is judged by its own text, whether its doc_id is NULL or repeated.
+    """
     (gone,) = free_names(docs, "gone")
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(found, F.col("doc_id") == F.col(gone), "left_anti")
+    found = _found(docs, benchmark).select(F.struct("doc_id", "text_hash").alias(gone)).distinct()
+    return docs.join(found, row_key() == F.col(gone), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,12 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from receiptlens.llm.components import components
-from receiptlens.llm.texts import documents, free_names, per_text, prepare, with_results
+from receiptlens.llm.texts import documents, free_names, per_text, row_key, with_results
 from receiptlens.session import ensure_checkpoint_dir
 
 SEED = 42
@@ -106,6 +106,18 @@ def links(prints: DataFrame) -> DataFrame:
     return found.unionByName(_in_between(variants(spread).join(crowded, "variant").select("print").distinct()))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
+    """The result of ``near_duplicates``, the ``more`` columns and ``root``, a fingerprint that names the component."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    printed = with_results(docs, fingerprinter(shingle_words), *more).checkpoint()
+    first = printed.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first"))
+    rooted = first.join(components(links(first.select("print"))), F.col("print") == F.col("node"), "left")
+    rooted = rooted.select("print", "first", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = rooted.join(smallest, "root").select(F.col("print").alias("fingerprint"), "root", "component_id")
+    return printed.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint and component_id of every document.
 
@@ -114,22 +126,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     zero and are linked like any other.  Repeated rows give a row each; a NULL
     doc_id is linked but never names a component that has another id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    printed = with_results(docs, fingerprinter(shingle_words)).checkpoint()
-    first = printed.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first"))
-    rooted = first.join(components(links(first.select("print"))), F.col("print") == F.col("node"), "left")
-    rooted = rooted.select("print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select(F.col("print").alias("fingerprint"), "component_id")
-    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of every component, the one with the smallest doc_id; other columns stay as they are."""
-    prepare(docs.sparkSession)
-    gone, = free_names(docs, "gone")
-    extra = near_duplicates(docs, shingle_words).where("doc_id != component_id").select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col(gone), "left_anti")
+    """One row of every component, the one with the smallest doc_id; other columns stay as they are.
+
+    A row without a doc_id stays only if no row of its component has one.
+    """
+    key, kept, place = free_names(docs, "row_key", "kept_key", "place")
+    rows = _grouped(docs, shingle_words, row_key())
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("more_0").alias("key"))).alias("first"))
+    left = docs.withColumn(key, row_key()).join(first.select(F.col("first.key").alias(kept)), F.col(key) == F.col(kept), "left_semi")
+    # Rows that repeat both id and text have one key.
+    order = Window.partitionBy(key).orderBy(key)
+    return left.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

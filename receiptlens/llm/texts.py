@@ -51,6 +51,11 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return out
 
 
+def row_key() -> Column:
+    """The id and a hash of the text, as one value that equals itself when the id is NULL."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """True where crc32 of the id, written as text, leaves ``remainder``; false for a NULL id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))

@@ -169,6 +169,17 @@ def test_documents_shorter_than_an_item_are_compared_whole():
     assert items.found_in(" ".join(words[:30])) == {}
 
 
+def test_rows_are_removed_one_by_one(spark):
+    item, clean, copied = prose(70, 40), prose(71, 60), prose(72, 60)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(None, item), (None, clean), (1, item), (1, clean)]
+    left = contamination.without_contaminated(table(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, clean), (1, clean)]
+    rows = [(None, copied), (None, copied), (2, clean), (2, clean), (None, clean), (3, clean), (3, item)]
+    left = fingerprints.without_near_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, copied), (2, clean), (3, item)]
+
+
 def lines_left(spark, texts):
     rows = repeated_lines.without_repeated_lines(table(spark, list(enumerate(texts)))).collect()
     return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
