@@ -21,8 +21,12 @@ from receiptlens.session import ship_package
 def _first_line(path: str) -> str:
     from receiptlens.sources.archives import _open_archive
     with _open_archive(path) as fh:
-        head = fh.read(65536).decode("utf-8-sig", errors="replace")
-    return head.splitlines()[0] if head else ""
+        head = bytearray()
+        while chunk := fh.read(65536):
+            head += chunk
+            if b"\n" in chunk or b"\r" in chunk:
+                break
+    return head.replace(b"\r", b"\n").partition(b"\n")[0].decode("utf-8-sig", errors="replace")
 
 
 def file_headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

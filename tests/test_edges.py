@@ -11,6 +11,7 @@ from receiptlens.operators import approx, engagement
 from receiptlens.operators.versions import ranked_versions
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
+from receiptlens.sources.csv_folder import read_csv_folder
 
 
 def test_ranking_split_ids_loses_no_row(spark):
@@ -57,3 +58,10 @@ def test_failed_publishing_changes_no_table(spark, tmp_path):
         store.publish({"first": str(tmp_path / "new"), "second": str(tmp_path / "missing"), "third": str(tmp_path / "new")},
                       {"second": "no such type"})
     assert (store.read("first").count(), store.read("second").count(), store.exists("third")) == (3, 4, False)
+
+
+def test_headers_that_differ_late_are_told_apart(spark, tmp_path):
+    wide = "w" * 70_000
+    (tmp_path / "a.csv").write_text(f"{wide},x,y\n0,1,2\n")
+    (tmp_path / "b.csv").write_text(f"{wide},y,x\n0,2,1\n")
+    assert [tuple(r) for r in read_csv_folder(spark, str(tmp_path)).select("x", "y").collect()] == [("1", "2")] * 2
