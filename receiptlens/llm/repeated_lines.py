@@ -1,11 +1,14 @@
 """Lines that recur across documents, found with a fixed-depth template tree.
 
-A line is parsed as log lines are: numbers are replaced by a sign, and the
-number of tokens and the leading tokens lead to a leaf of the tree.  The leaf's
-most frequent line is a template.  Lines whose tokens mostly equal the
-template's belong to it, the tokens that differ being variable.  The most
-frequent of the lines left is the next template, and so on.  A template that
-occurs in several documents stays only in the one with the smallest doc_id.
+Lines are first counted by a hash of their text, which finds those that recur
+word for word.  For the others the number of tokens and the leading tokens lead
+to a leaf of the tree; only leaves with several lines are looked into.  A
+leaf's most frequent line is a template.  Lines whose tokens mostly equal the
+template's belong to it, the tokens that differ being variable.  Numbers are
+variable too, but half of a line's tokens must be equal words, so that tables of
+numbers are never taken for each other.  The most frequent of the lines left is
+the next template, and so on.  A template that occurs in several documents stays
+only in the one with the smallest doc_id.
 
 Lines left after a leaf's first template are compared only where they can be
 alike: if at most k tokens differ, one of k + 1 parts of the line is the same.
@@ -26,25 +29,60 @@ from receiptlens.session import ensure_checkpoint_dir
 #: Shorter lines have no variable tokens; they recur by their exact text.
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
-SIMILAR = 0.75
-#: Lines of one part that the others are compared with at a time; fuller parts take more rounds.
-LEADERS = 16
+SIMILAR, SAME_WORDS = 0.75, 0.5
+#: Lines with the same part that the others are compared with in the first round; every round takes ``MORE`` times as many.
+LEADERS, MORE = 16, 4
 #: A character of a script that is written without blanks is a token.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
-def _parsed(lines: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns, ``tokens`` and ``line`` (a hash) of every ``text`` that is not blank."""
-    trimmed = lines.select(*keep, F.expr(r"btrim(text, ' \t\r\f\u000b')").alias("text")).where("text != ''")
-    masked = trimmed.select(*keep, "text", F.regexp_replace("text", "[0-9]+", "0").alias("masked"))
-    spaced = F.when(F.octet_length("masked") > F.char_length("masked"),
-                    F.btrim(F.regexp_replace("masked", UNSPACED, " $1 "))).otherwise(F.col("masked"))
-    split = masked.select(*keep, "text", "masked", F.split(spaced, " +").alias("tokens"))
-    return split.select(*keep, "tokens", F.xxhash64(F.when(F.size("tokens") < LEAST_TOKENS, F.col("text")).otherwise(F.col("masked"))).alias("line"))
+def _lines(docs: DataFrame, *keep: str | Column) -> DataFrame:
+    """The ``keep`` columns, ``place``, ``line`` (a hash) and ``text`` of every line that is not blank."""
+    lines = docs.select(*keep, F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    trimmed = lines.withColumn("text", F.expr(r"btrim(text, ' \t\r\f\u000b')")).where("text != ''")
+    return trimmed.withColumn("line", F.xxhash64("text"))
+
+
+def _spaced() -> Column:
+    """The text with one blank between any two tokens of scripts that have three bytes for most characters."""
+    apart = F.regexp_replace(F.btrim(F.regexp_replace("text", UNSPACED, " $1 ")), " +", " ")
+    return F.when(F.octet_length("text") > 2 * F.char_length("text"), apart).otherwise(F.col("text"))
+
+
+def _leaf() -> Column:
+    """Number of tokens and leading tokens of ``spaced``, as one number; NULL for short lines."""
+    tokens = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "), F.lit(""))) + 1
+    leading = F.regexp_replace(F.substring_index("spaced", " ", LEADING_TOKENS), "[0-9]+", "0")
+    return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, leading))
 
 
 def _alike(a: str, b: str) -> Column:
-    return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same)) >= {SIMILAR} * size({a})")
+    same = f"filter(zip_with({a}, {b}, (x, y) -> if(x = y, x, NULL)), x -> x IS NOT NULL)"
+    return F.expr(f"size({same}) >= {SIMILAR} * size({a}) AND size(filter({same}, x -> x rlike '\\\\p{{L}}')) >= {SAME_WORDS} * size({a})")
+
+
+def _shared_parts(lines: DataFrame) -> DataFrame:
+    """``line``, ``n`` and ``part``: lines that are alike have a part in common.
+
+    A part that very many lines hold says little.  Its lines are told apart by
+    their single tokens: lines that are alike share a rare one, unless nearly
+    all tokens of a line are frequent there; only such lines keep the part.
+    """
+    differing = f"cast(floor(size(tokens) * (1 - {SIMILAR})) as int)"
+    parts, rest = f"({differing} + 1)", f"(size(tokens) - {LEADING_TOKENS})"
+    keyed = lines.select("line", "n", F.expr(f"""explode(transform(sequence(0, {parts} - 1), k -> xxhash64(leaf, k, slice(tokens,
+        cast(floor(k * {rest} / {parts}) as int) + {LEADING_TOKENS + 1},
+        cast(floor((k + 1) * {rest} / {parts}) - floor(k * {rest} / {parts}) as int)))))""").alias("part"))
+    sizes = keyed.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = keyed.join(sizes, "part").checkpoint()
+    tokens = (shared.where(F.col("lines") > LEADERS).select("line", "n", "part").join(lines.select("line", "tokens"), "line")
+              .select("line", "n", "part", F.expr(f"size(tokens) - {differing}").alias("equal"), F.posexplode("tokens"))
+              .select("line", "n", "part", "equal", F.xxhash64("part", "pos", "col").alias("token")))
+    held = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1"), "token").checkpoint()
+    frequent = held.where(F.col("lines") > LEADERS).groupBy("line", "n", "part", "equal").agg(F.count("*").alias("tokens")).where("tokens >= equal")
+    return (shared.where(F.col("lines") <= LEADERS).select("line", "n", "part")
+            .unionByName(held.where(F.col("lines") <= LEADERS).select("line", "n", F.col("token").alias("part")))
+            .unionByName(frequent.select("line", "n", "part")))
 
 
 def _further_templates(lines: DataFrame) -> DataFrame:
@@ -54,19 +92,14 @@ def _further_templates(lines: DataFrame) -> DataFrame:
     claim; they and the lines they gain leave.  It ends when no two lines are
     left that could be alike.
     """
-    parts = f"cast(floor(size(tokens) * (1 - {SIMILAR})) as int) + 1"
-    rest = f"(size(tokens) - {LEADING_TOKENS})"
-    keyed = lines.select("line", "n", F.expr(f"""explode(transform(sequence(0, {parts} - 1), k -> xxhash64(leaf, k, slice(tokens,
-        cast(floor(k * {rest} / ({parts})) as int) + {LEADING_TOKENS + 1},
-        cast(floor((k + 1) * {rest} / ({parts})) - floor(k * {rest} / ({parts})) as int)))))""").alias("part"))
-    found = []
+    keyed, leaders_at_once, found = _shared_parts(lines), LEADERS, []
     while True:
         shared = keyed.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1").select("part")
         keyed = keyed.join(shared, "part").checkpoint()
         if keyed.isEmpty():
             break
         order = Window.partitionBy("part").orderBy(F.desc("n"), F.desc("line"))
-        leaders = keyed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
+        leaders = keyed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders_at_once)
         above = leaders.select("part", F.col("line").alias("template"), F.col("n").alias("uses"))
         met = keyed.join(above, "part").where("struct(uses, template) > struct(n, line)").select("line", "template", "uses").distinct()
         pairs = (met.join(lines.select("line", "tokens"), "line")
@@ -79,28 +112,35 @@ def _further_templates(lines: DataFrame) -> DataFrame:
                   .groupBy("line").agg(F.max(F.struct("uses", "template")).alias("best")).select("line", "best.template").checkpoint())
         found.append(gained)
         keyed = keyed.join(ready.unionByName(gained.select("line")), "line", "left_anti")
+        leaders_at_once *= MORE
     return reduce(DataFrame.unionByName, found) if found else lines.select("line", F.col("line").alias("template")).limit(0)
 
 
 def templates(docs: DataFrame) -> DataFrame:
     """``line`` (hash of a line) and ``keeper``, for every line of a recurring template."""
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    long = F.size("tokens") >= LEAST_TOKENS
-    leaves = _parsed(lines, "doc_id").select(
-        "doc_id", "line",
-        F.when(long, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))).otherwise(F.col("line")).alias("leaf"),
-        F.when(long, F.expr("transform(tokens, t -> cast(shiftright(hash(t), 16) as smallint))")).alias("tokens"))
-    distinct = leaves.groupBy("leaf", "line", "tokens").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).checkpoint()
-    usual = distinct.where("tokens IS NOT NULL").groupBy("leaf").agg(
-        F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"), F.count("*").alias("lines")).where("lines > 1")
-    full = distinct.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
-                                               _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
-    belongs = full.where("alike").select("line", "template").unionByName(_further_templates(full.where("NOT alike")))
-    placed = distinct.select("line", "first", "last").join(belongs, "line", "left").select(
-        "line", "first", "last", F.coalesce("template", "line").alias("template"))
-    recurring = placed.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")
-    return placed.join(recurring, "template").select("line", "keeper")
+    known = docs.where("doc_id IS NOT NULL")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    leaves = _lines(known, "doc_id", text_hash).withColumn("spaced", _spaced()).withColumn("leaf", _leaf())
+    counted = leaves.groupBy("line", "leaf").agg(
+        F.min(F.struct("doc_id", "text_hash", "place")).alias("at"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    distinct = counted.select("line", "leaf", "at.*", "last", "n").checkpoint()
+    crowded = distinct.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1").select("leaf")
+    # The tokens of a line are fetched from where it stands first.
+    wanted = distinct.join(crowded, "leaf").withColumnRenamed("doc_id", "first")
+    place = ["first", "text_hash", "place"]
+    texts = _lines(known, F.col("doc_id").alias("first"), text_hash).drop("line")
+    masked = F.regexp_replace(_spaced(), "[0-9]+", "0")
+    full = texts.join(wanted, place).select("leaf", "line", "first", "last", "n", F.split(masked, " ").alias("tokens")).dropDuplicates(["line"]).checkpoint()
+    usual = full.groupBy("leaf").agg(F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"))
+    met = full.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
+                                          _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
+    belongs = met.where("alike AND line != template").select("line", "template").unionByName(
+        _further_templates(met.where("NOT alike AND line != template")))
+    grouped = belongs.unionByName(belongs.select(F.col("template").alias("line"), "template").distinct()).checkpoint()
+    members = full.select("line", "first", "last").join(grouped, "line")
+    spread = members.groupBy("template").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper < latest")
+    alone = distinct.where("doc_id < last").select("line", F.col("doc_id").alias("keeper")).join(grouped, "line", "left_anti")
+    return members.join(spread, "template").select("line", "keeper").unionByName(alone)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -108,17 +148,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     NULL texts stay NULL, and rows with a NULL doc_id keep all their lines.
     Repeats inside one document are not touched, nor are repeated rows of one
-    doc_id compared with each other.  A document may end up with an empty text.
+    doc_id compared with each other.  Of equally frequent lines the one with the
+    greater hash is the template.  A document may end up with an empty text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     gone_id, gone_text, gone = free_names(docs, "gone_id", "gone_text", "gone")
-    keyed = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").alias(gone_id), F.xxhash64("text").alias(gone_text), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    hits = (_parsed(keyed, gone_id, gone_text, "place").drop("tokens").join(templates(docs), "line")
-            .where(F.col(gone_id) != F.col("keeper")))
-    dropped = hits.groupBy(gone_id, gone_text).agg(F.collect_set("place").alias(gone))
+    lines = _lines(docs.where("doc_id IS NOT NULL"), F.col("doc_id").alias(gone_id), F.xxhash64("text").alias(gone_text)).drop("text")
+    hits = lines.join(templates(docs), "line").where(F.col(gone_id) != F.col("keeper"))
+    dropped = hits.groupBy(gone_id, gone_text).agg(F.array_sort(F.collect_set("place")).alias(gone))
     joined = docs.join(dropped, (F.col("doc_id") == F.col(gone_id)) & (F.xxhash64("text") == F.col(gone_text)), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
+    # What stands between two dropped lines is taken as a whole; the array of lines is bound once.
+    left = F.expr(f"""array_join(transform(array(struct(split(text, '\n') AS all, concat(array(-1), `{gone}`, array(size(split(text, '\n')))) AS cuts)),
+        t -> flatten(transform(sequence(1, size(t.cuts) - 1), i -> slice(t.all, t.cuts[i - 1] + 2, t.cuts[i] - t.cuts[i - 1] - 1))))[0], '\n')""")
     return joined.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
 
 

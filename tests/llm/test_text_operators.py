@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from receiptlens.llm import (contamination, fingerprints, languages, likelihood, pieces, quality_network, quality_rules,
                              repeated_lines, token_files, toxicity)
@@ -207,6 +208,56 @@ def test_short_lines_and_scripts_without_blanks_recur(spark):
     assert lines_left(spark, texts) == [texts[0], "\nPage 2", ""]
 
 
+def test_tables_of_numbers_stay(spark):
+    texts = ["55 61 28 14 99\nRow 1 2 3 4 5 6", "12 40 7 90 3\nRow 9 8 7 6 5 4", "55 61 28 14 99"]
+    assert lines_left(spark, texts) == [*texts[:2], ""]
+
+
+def test_unlike_lines_with_a_common_part_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    alike = repeated_lines._alike
+    monkeypatch.setattr(repeated_lines, "_alike", lambda *names: rounds.append(names) or alike(*names))
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(10_000)]
+    texts = [f"we saw {' '.join(w + k for k in 'klmnopqr')} the very same end of the line" for w in words]
+    assert lines_left(spark, texts) == texts and len(rounds) < 6
+
+
+def plain_templates(texts):
+    """The texts without repeated lines, for lines of at least five tokens, by comparing every line with every template."""
+    held = {}
+    for doc, text in enumerate(texts):
+        for line in text.split("\n"):
+            held.setdefault(line, []).append(doc)
+    order = sorted(held, key=lambda line: (len(held[line]), np.uint64(xxh64_intdigest(line, 42)).view(np.int64)), reverse=True)
+    tokens = {line: re.sub("[0-9]+", "0", line).split(" ") for line in held}
+    members = {}
+    for line in order:
+        for template in members:
+            a, b = tokens[line], tokens[template]
+            same = [x for x, y in zip(a, b) if x == y]
+            if (len(a) == len(b) and a[:2] == b[:2] and len(same) >= 0.75 * len(a)
+                    and sum(any(c.isalpha() for c in x) for x in same) >= 0.5 * len(a)):
+                members[template].append(line)
+                break
+        else:
+            members[line] = [line]
+    keeper = {line: min(d for m in own for d in held[m]) for own in members.values() for line in own}
+    return ["\n".join(line for line in text.split("\n") if keeper[line] == doc) for doc, text in enumerate(texts)]
+
+
+def test_repeated_lines_equal_a_plain_comparison(spark):
+    rng = random.Random(8)
+    lines = []
+    for _ in range(60):
+        words = ["we", "saw", *(rng.choice(["ash", "elm", "fir", "oak", "yew", str(rng.randrange(99))]) for _ in range(rng.randrange(3, 9)))]
+        lines.append(" ".join(words))
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(2, len(words))] = rng.choice(["bay", "box", "7"])
+            lines.append(" ".join(words))
+    texts = ["\n".join(rng.choices(lines, k=4)) for _ in range(60)]
+    assert lines_left(spark, texts) == plain_templates(texts)
+
+
 @pytest.fixture(scope="module")
 def language_model():
     english, german = "the cat and the dog are in the house", "der Hund und die Katze sind nicht im Haus"
