@@ -1,15 +1,15 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-A model file is compiled once: its normaliser (blank to mark, mark in front),
-an arc per piece with the piece's score as weight, and arcs to byte pieces for
-characters outside the vocabulary.  Composed with a text, the arcs span a
-lattice of segmentations; its shortest path in the tropical semiring (lowest
-sum, best alternative) is the encoding.
+A model file is compiled once: its normaliser (longest entries of the character
+map first, blanks to marks, a mark in front), an arc per piece with the piece's
+score as weight, and arcs to byte pieces for characters outside the vocabulary.
+Composed with a text, the arcs span a lattice of segmentations; its shortest
+path in the tropical semiring (lowest sum, best alternative) is the encoding.
 
 BPE models allow only some paths: neighbouring pieces must be a pair that the
-model's merges would leave apart.  That makes the result equal to applying the
-merges one after another.  No piece runs across the start of a word, so words
-are solved on their own and remembered.
+model's merges would leave apart.  That leaves one arc into every place, and
+makes the result equal to applying the merges one after another.  No piece runs
+across the start of a word, so words are solved on their own and remembered.
 """
 
 from __future__ import annotations
@@ -29,31 +29,90 @@ from receiptlens.llm.texts import documents, per_text, with_results
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-#: Solved words kept per worker process.
-REMEMBERED = 500_000
+#: Solved words, and pairs of pieces, kept per worker process.
+REMEMBERED = 1_000_000
+#: Letters after which words may be cut.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+
+
+class Normaliser:
+    """Character map and treatment of blanks of a model.
+
+    The map is stored as a double array of 32-bit units behind its size in
+    bytes, followed by the replacements, each closed by a zero byte.  In a unit,
+    the low 8 bits are the label, bit 8 tells that a value follows, bits 10 up
+    are the offset to the children, in steps of 256 if bit 9 is set.
+    """
+
+    def __init__(self, rules: sentencepiece_model_pb2.NormalizerSpec):
+        data = rules.precompiled_charsmap
+        size = int.from_bytes(data[:4], "little")
+        self.units = array("I", data[4:4 + size]).tolist()
+        self.replacements = data[4 + size:]
+        self.squeeze, self.prefix = rules.remove_extra_whitespaces, " " if rules.add_dummy_prefix else ""
+
+    def _longest(self, data: bytes, at: int) -> tuple[int, bytes | None]:
+        """Length and replacement of the longest entry that starts at a place."""
+        offset = lambda unit: (unit >> 10) << ((unit & 512) >> 6)
+        found, place = (0, None), offset(self.units[0])
+        for n, byte in enumerate(data[at:], 1):
+            place ^= byte
+            unit = self.units[place]
+            if unit & 0x800000FF != byte:
+                break
+            place ^= offset(unit)
+            if unit >> 8 & 1:
+                begin = self.units[place] & 0x7FFFFFFF
+                found = n, self.replacements[begin:self.replacements.index(0, begin)]
+        return found
+
+    def __call__(self, text: str) -> str:
+        if self.units:
+            data, at, parts = text.encode("utf-8", "replace"), 0, []
+            while at < len(data):
+                size, new = self._longest(data, at)
+                if new is None:
+                    size = 1 + (data[at] >= 0xC0) + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+                    new = data[at:at + size]
+                parts.append(new)
+                at += size
+            text = b"".join(parts).decode()
+        text = text.replace(MARK, " ")
+        if self.squeeze:
+            text = " ".join(filter(None, text.split(" ")))
+        return self.prefix + text if text else ""
 
 
 class Transducer:
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
-        rules = spec.normalizer_spec
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or spec.trainer_spec.model_type not in (1, 2):
-            raise ValueError("only unigram and BPE models with the identity normaliser are supported")
-        self.prefix = " " if rules.add_dummy_prefix else ""
+        if spec.trainer_spec.model_type not in (1, 2):
+            raise ValueError("only unigram and BPE models are supported")
+        self.normalise = Normaliser(spec.normalizer_spec)
         self.merges = spec.trainer_spec.model_type == 2
         self.arcs = {p.piece: (i, p.score) for i, p in enumerate(spec.pieces) if p.type in (NORMAL, USER)}
-        self.longest = max(map(len, self.arcs))
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == UNKNOWN)
         self.byte = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == BYTE}
         self.worst = min(score for _, score in self.arcs.values()) - 10
         self.raw = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else
                     p.piece.replace(MARK, " ").encode() for p in spec.pieces]
         # Words can be cut between a letter and such a mark if no piece holds the two side by side.
-        inside = {b for piece in self.arcs for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        inside = set(re.findall(f"(?<=[{LETTERS}]).", "\n".join(self.arcs)))
         marks = "".join(c for c in ".,:;!?#$%&*|\n" if c not in inside)
-        self.cut = re.compile(f"(?<=[^\\W\\d_])(?=[{re.escape(marks)}])" if marks else "(?!)")
+        self.cut = re.compile(f"(?<=[{LETTERS}])(?=[{re.escape(marks)}])" if marks else "(?!)")
         self.words: dict[str, bytes] = {}
         self.halves: dict[str, tuple[str, str]] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
+        if self.merges:  # pieces that merging never makes have no arcs
+            self.weights = {piece: -score for piece, (_, score) in self.arcs.items() if len(piece) == 1 or self._halves(piece)[0]}
+        else:
+            self.weights = {piece: -score for piece, (_, score) in self.arcs.items()}
+        #: The last two characters of arcs -> their lengths, longest first.
+        self.lengths: dict[str, list[int]] = {}
+        for end, size in sorted({(piece[-2:], len(piece)) for piece in self.weights if len(piece) > 1}, reverse=True):
+            self.lengths.setdefault(end, []).append(size)
+        for sizes in self.lengths.values():
+            sizes.append(1)
 
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two parts that the last merge of a piece joins; for pieces that merging never makes, ("", "")."""
@@ -92,42 +151,45 @@ class Transducer:
             else:  # of equal merges the left one comes first
                 limit, ties, right = r, True, self._halves(right)[0]
 
-    def _only_path(self, word: str) -> list[str]:
-        """The one path that the merges allow, found by trying long pieces first and stepping back from dead ends."""
-        path, tried, at = [], [min(self.longest, len(word))], 0
-        while at < len(word):
-            size = tried[-1]
-            while size:
-                arc = word[at:at + size]
-                if (size == 1 or arc in self.arcs and self._halves(arc)[0]) and (not path or self._stay_apart(path[-1], arc)):
-                    break
-                size -= 1
-            if size:
-                tried[-1] = size - 1
-                path.append(arc)
-                at += size
-                tried.append(min(self.longest, len(word) - at))
-            else:
-                tried.pop()
-                at -= len(path.pop())
-        return path
+    def _follows(self, left: str, right: str) -> bool:
+        """``_stay_apart``, remembered."""
+        found = self.apart.get((left, right))
+        if found is None:
+            if len(self.apart) >= REMEMBERED:
+                self.apart.clear()
+            found = self.apart[left, right] = self._stay_apart(left, right)
+        return found
 
     def shortest_path(self, word: str) -> list[str]:
-        """The pieces on the cheapest path through a word's lattice."""
-        if self.merges:
-            return self._only_path(word)
-        best: list[tuple[float, int]] = [(0.0, 0)]
+        """The pieces on the cheapest path through a word's lattice.
+
+        Every place keeps the best path that leads to it, as its weight and its last piece.
+        """
+        weights, merges, lengths, costs, last = self.weights, self.merges, self.lengths, [0.0], [""]
         for end in range(1, len(word) + 1):
-            found = (best[end - 1][0] - self.worst, end - 1) if word[end - 1] not in self.arcs else (float("inf"), 0)
-            for begin in range(max(0, end - self.longest), end):
-                if arc := self.arcs.get(word[begin:end]):
-                    found = min(found, (best[begin][0] - arc[1], begin))
-            best.append(found)
+            best, piece = float("inf"), ""
+            for size in lengths.get(word[end - 2:end], (1,)) if end > 1 else (1,):
+                begin = end - size
+                if begin < 0:
+                    continue
+                arc = word[begin:end]
+                weight = weights.get(arc)
+                if weight is None:
+                    if size > 1:
+                        continue
+                    weight = -self.worst  # spelled out in bytes
+                if merges:
+                    if not begin or self._follows(last[begin], arc):
+                        best, piece = costs[begin] + weight, arc
+                        break  # the merges allow no other arc to this place
+                elif costs[begin] + weight < best:
+                    best, piece = costs[begin] + weight, arc
+            costs.append(best)
+            last.append(piece)
         path, end = [], len(word)
         while end:
-            begin = best[end][1]
-            path.append(word[begin:end])
-            end = begin
+            path.append(last[end])
+            end -= len(last[end])
         return path[::-1]
 
     def _ids(self, piece: str) -> list[int]:
@@ -150,9 +212,9 @@ class Transducer:
         return found
 
     def encode(self, text: str) -> np.ndarray:
+        """Piece ids of a text that has been normalised."""
         if not text:
             return np.zeros(0, np.int32)
-        text = (self.prefix + text).replace(MARK, " ")
         if "  " in text or text[0] != " " or text[-1] == " ":
             words = re.findall(r" *[^ ]+| +$", text)
         else:
@@ -160,7 +222,7 @@ class Transducer:
         return np.frombuffer(b"".join(map(self._word, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[len(self.prefix):]
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[len(self.normalise.prefix):]
 
 
 @functools.lru_cache(maxsize=1)
@@ -170,14 +232,15 @@ def compiled(model: bytes) -> Transducer:
 
 
 def encoder(model: bytes):
-    """Column function from a text to its ``piece_ids`` and whether they decode to it (``round_trip``)."""
+    """Column function from a text to its ``piece_ids`` and whether they decode to the normalised text (``round_trip``)."""
 
     def start():
         machine = compiled(model)
 
         def work(texts):
-            ids = [machine.encode(t) for t in texts]
-            same = [machine.decode(i) == t.replace(MARK, " ") for i, t in zip(ids, texts)]
+            shown = [machine.normalise(t) for t in texts]
+            ids = [machine.encode(t) for t in shown]
+            same = [machine.decode(i) == t[len(machine.normalise.prefix):] for i, t in zip(ids, shown)]
             return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
 
         return work

@@ -94,7 +94,26 @@ def test_unigram_models_take_the_best_segmentation():
     library = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
     machine = pieces.Transducer(spec.SerializeToString())
     for text in ("the international settlement", "unbelievable words"):
-        assert machine.encode(text).tolist() == library.encode(text)
+        assert machine.encode(machine.normalise(text)).tolist() == library.encode(text)
+
+
+ODD_PARTS = [*"abceinorst  ..,:;!?-'\"()²³½¹ßéüñİĳŉσΣ09\n\t\x85\xa0\0▁日本語한🎉ｆ①ﬁ™", "́", "̈", "　", " the", "ing", "tion", "10 m²", "###", "    "]
+
+
+@pytest.mark.parametrize("normaliser,texts", [(None, 40_000), ("nmt_nfkc", 10_000)])
+def test_pieces_of_odd_texts_equal_the_library(normaliser, texts):
+    from sentencepiece import sentencepiece_model_pb2
+
+    spec = sentencepiece_model_pb2.ModelProto.FromString(open(MODEL, "rb").read())
+    if normaliser:
+        rules = sentencepiece_model_pb2.ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name=normaliser).serialized_model_proto())
+        spec.normalizer_spec.CopyFrom(rules.normalizer_spec)
+        spec.normalizer_spec.remove_extra_whitespaces = True
+    library = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+    machine, rng = pieces.Transducer(spec.SerializeToString()), random.Random(4)
+    odd = ["10 m².", *("".join(rng.choices(ODD_PARTS, k=rng.randrange(1, 30))) for _ in range(texts))]
+    for text, want in zip(odd, library.encode(odd)):
+        assert machine.encode(machine.normalise(text)).tolist() == want, text
 
 
 def test_token_files_hold_every_document(odd, tmp_path):
