@@ -32,6 +32,8 @@ LEADING_TOKENS = 2
 SIMILAR, SAME_WORDS = 0.75, 0.5
 #: Lines with the same part that the others are compared with in the first round; every round takes ``MORE`` times as many.
 LEADERS, MORE = 16, 4
+#: Bits that mark the lines looked into; 8 MB in all.
+MARKS = 1 << 26
 #: A character of a script that is written without blanks is a token.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
@@ -56,6 +58,19 @@ def _leaf() -> Column:
     return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, leading))
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is among the wanted ones, and few others, so that the rest need not be sent to be joined.
+
+    The wanted keys are marked in a bitmap whose size does not depend on their number.
+    """
+    spot = F.pmod(F.xxhash64(*key), F.lit(MARKS)).alias("spot")
+    marks = wanted.select(spot).groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks"))
+    found = rows.select("*", spot).withColumn("bucket", F.bitmap_bucket_number("spot")).withColumn("bit", F.bitmap_bit_position("spot"))
+    marked = F.expr("getbit(cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1")
+    return found.join(F.broadcast(marks), "bucket").where(marked).select(*rows.columns)
+
+
 def _alike(a: str, b: str) -> Column:
     same = f"filter(zip_with({a}, {b}, (x, y) -> if(x = y, x, NULL)), x -> x IS NOT NULL)"
     return F.expr(f"size({same}) >= {SIMILAR} * size({a}) AND size(filter({same}, x -> x rlike '\\\\p{{L}}')) >= {SAME_WORDS} * size({a})")
@@ -130,7 +145,7 @@ def templates(docs: DataFrame) -> DataFrame:
     place = ["first", "text_hash", "place"]
     texts = _lines(known, F.col("doc_id").alias("first"), text_hash).drop("line")
     masked = F.regexp_replace(_spaced(), "[0-9]+", "0")
-    full = texts.join(wanted, place).select("leaf", "line", "first", "last", "n", F.split(masked, " ").alias("tokens")).dropDuplicates(["line"]).checkpoint()
+    full = _sifted(texts, wanted, place).join(wanted, place).select("leaf", "line", "first", "last", "n", F.split(masked, " ").alias("tokens")).dropDuplicates(["line"]).checkpoint()
     usual = full.groupBy("leaf").agg(F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"))
     met = full.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
                                           _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
