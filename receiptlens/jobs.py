@@ -26,6 +26,7 @@ from receiptlens.plans import archive_loads as AL
 from receiptlens.plans import incremental as INC
 from receiptlens.plans import propensity as PROP
 from receiptlens.plans import report as R
+from receiptlens.plans import sendings as SEND
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
 from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
@@ -316,8 +317,23 @@ def archive_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.archive_engagement_report(T.archives(spark, data_dir))
 
 
-def merge_archive_receipts(spark: SparkSession, data_dir: str, namespace: str = "engagement_merged") -> DataFrame:
-    return AL.merge_archive_receipts(spark, T.archives(spark, data_dir), namespace)
+def _own_namespace(namespace: str | None, job: str) -> str:
+    """The given namespace, or a new one: jobs that merge would otherwise add to what an earlier call has left."""
+    return namespace or f"{job}_{uuid.uuid4().hex[:12]}"
+
+
+def merge_archive_receipts(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Merge the receipts of all archives into one lasting current table with a history; give a ``namespace`` to go on with its tables."""
+    store = TableStore(spark, _own_namespace(namespace, "merged_receipts"))
+    SEND.merge_archives(store, T.archives(spark, data_dir), opens=None)
+    return store.read(RECEIPTS_TABLE).select("id", "date", "brand_id", "trans_amt", "email_address", "path", "member", "src_row")
+
+
+def accumulate_archives(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Merge all archives into lasting receipts and opens tables, and give every open with its receipt's fields."""
+    store = TableStore(spark, _own_namespace(namespace, "accumulated"))
+    SEND.merge_archives(store, T.archives(spark, data_dir))
+    return SEND.opens_with_receipt_fields(store)
 
 
 def resume_archive_loads(spark: SparkSession, data_dir: str, namespace: str = "engagement_resumed",

@@ -226,29 +226,12 @@ def archive_engagement_report(archives: DataFrame) -> DataFrame:
                     "unopened_avg", "unopened_median"))
 
 
-def merged_receipts(archives: DataFrame) -> DataFrame:
-    """Receipts of all loaded archives ranked per id across archives (arrival, member, row breaking ties)."""
+def loaded_rows(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The archives that can be loaded (``path``), and all their cleaned receipts and opens."""
     scan = stage_scan(archives)
     status = run_status(archives, scan)
-    rec = _loaded(_receipt_rows(scan.rows), status)
-    ranked = V.ranked_versions(rec, key="id", tiebreak=["arrived", "member_index", "src_row"])
-    return FAM.finish_receipts(ranked)
-
-
-MERGED_SCHEMA = ("id BIGINT, date TIMESTAMP_NTZ, brand_id BIGINT, trans_amt DOUBLE, email_address STRING, "
-                 "path STRING, member STRING, src_row BIGINT")
-
-
-def merge_archive_receipts(spark: SparkSession, archives: DataFrame, namespace: str,
-                           root: str | None = None, table: str = "merged_receipts") -> DataFrame:
-    """Accumulate receipts of all loaded archives into one current and one history table."""
-    ranked = merged_receipts(archives)
-    store = TableStore(spark, namespace, root)
-    store.ensure_namespace()
-    cols = [c.strip().split(" ")[0] for c in MERGED_SCHEMA.split(",")]
-    staged = stage_family(store, ranked.select(*cols, "rank"), table, MERGED_SCHEMA, store.new_run_id())
-    publish_families(store, [staged])
-    return store.read(table)
+    return (status.where("status = 'loaded'").select("path"), FAM.finish_receipts(_loaded(_receipt_rows(scan.rows), status)),
+            FAM.finish_opens(_loaded(_open_rows(scan.rows), status)))
 
 
 # Resumable runs -----------------------------------------------------------------

@@ -75,7 +75,7 @@ def stage_family(store: TableStore, ranked: DataFrame, table: str, schema: str,
                         int(counts.get(CURRENT, 0)), int(counts.get(HISTORY, 0)))
 
 
-def publish_families(store: TableStore, staged: list[StagedFamily]) -> DataFrame:
+def publish_families(store: TableStore, staged: list[StagedFamily], label: str | None = None) -> DataFrame:
     """Point the catalog at staged families; a history table only when it has rows or existed."""
     locations, schemas, counts = {}, {}, []
     for s in staged:
@@ -87,13 +87,13 @@ def publish_families(store: TableStore, staged: list[StagedFamily]) -> DataFrame
             locations[hist] = s.history_location
             schemas[hist] = s.schema + ", row_num BIGINT"
             counts.append((hist, s.history_rows))
-    store.publish(locations, schemas)
+    store.publish(locations, schemas, label)
     return store.spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
 def load_families(spark: SparkSession, raw_receipts: DataFrame | None, raw_opens: DataFrame | None,
-                  namespace: str, root: str | None = None, **rank_options) -> DataFrame:
-    """Load receipts and/or opens into ``namespace``; returns row counts per written table."""
+                  namespace: str, root: str | None = None, label: str | None = None, **rank_options) -> DataFrame:
+    """Load receipts and/or opens into ``namespace``, as a version called ``label``; returns row counts per written table."""
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
     run_id = store.new_run_id()
@@ -102,7 +102,7 @@ def load_families(spark: SparkSession, raw_receipts: DataFrame | None, raw_opens
         families.append((OPENS_TABLE, FAM.ranked_opens(raw_opens, **rank_options)))
     if raw_receipts is not None:
         families.append((RECEIPTS_TABLE, FAM.ranked_receipts(raw_receipts, **rank_options)))
-    return publish_families(store, [stage_family(store, ranked, table, stored_schema(ranked), run_id) for table, ranked in families])
+    return publish_families(store, [stage_family(store, ranked, table, stored_schema(ranked), run_id) for table, ranked in families], label)
 
 
 def load_and_count_opens(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, namespace: str) -> DataFrame:

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptlens.plans import archive_loads as AL
+from receiptlens.plans.sendings import merge_archives, opens_with_receipt_fields
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
 
+from conftest import rows, same_rows
+
 # Made-up export members for the test.
 RECEIPTS_1 = ("id,date,brand_id,trans_amt,email_address\n"
               "1,2021-03-01 09:00:00,10,$5.00,ann@a.example\n"
@@ -168,13 +171,30 @@ def test_scan_from_files_equals_scan_from_table(spark, archives, tmp_path):
 
 
 def test_merged_receipts_take_newest_across_archives(spark, archives):
-    from receiptlens.plans.archive_loads import merged_receipts
-    ranked = merged_receipts(archives)
-    current = {r["id"]: r for r in ranked.where("rank = 0").collect()}
+    store = TableStore(spark, "merged_receipts")
+    merge_archives(store, archives, opens=None)
+    current = {r["id"]: r for r in store.read("receipt_events").collect()}
     # Loaded archives golden and with_bak hold the same receipts; with equal dates the
     # earlier arrival (with_bak) wins, and receipt 1's newer version comes from its second member.
     assert set(current) == {1, 2, 3, 4, 5, 6}
     assert current[1]["path"] == "a/with_bak.zip" and current[1]["member"] == "receipt_events_2.csv"
     assert current[1]["trans_amt"] == 10.0
     # Each loaded archive holds 7 receipt rows (6 ids, id 1 twice): 14 rows, 6 current.
-    assert ranked.where("rank > 0").count() == 2 * 7 - 6
+    assert store.read("receipt_events_historical").count() == 2 * 7 - 6
+
+
+def test_archives_merge_in_any_order_and_only_once(spark, archives):
+    extra = [("receipt_events_1.csv", "id,date,channel\n1,2022-01-01 00:00:00,shop\n"), ("open_events_1.csv", "id,date,receipt_id\n900,2022-01-02 00:00:00,1\n")]
+    late = spark.createDataFrame([("b/late.zip", dt.datetime(2024, 2, 1), make_zip(extra))], archives.schema)
+    every = archives.unionByName(late)
+    at_once = TableStore(spark, "merged_at_once")
+    merge_archives(at_once, every)
+    one_by_one = TableStore(spark, "merged_one_by_one")
+    for path in ("b/late.zip", "a/golden.zip", "a/bad_date.zip", "a/with_bak.zip", "a/golden.zip"):
+        merge_archives(one_by_one, every.where(F.col("path") == path))
+    for table in ("receipt_events", "receipt_events_historical", "open_events", "open_events_historical"):
+        columns = sorted(at_once.read(table).columns)
+        assert same_rows(rows(at_once.read(table).select(columns)), rows(one_by_one.read(table).select(columns)))
+    found = {r.open_id: r for r in opens_with_receipt_fields(one_by_one).collect()}
+    assert (found[900].channel, found[900].matched) == ("shop", True)
+    assert len(found) == one_by_one.read("open_events").count()
