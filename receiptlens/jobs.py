@@ -23,10 +23,11 @@ from receiptlens.operators import month_ends as M
 from receiptlens.operators import quality as Q
 from receiptlens.operators import versions as V
 from receiptlens.plans import archive_loads as AL
-from receiptlens.plans import incremental as INC
 from receiptlens.plans import propensity as PROP
 from receiptlens.plans import report as R
 from receiptlens.plans import sendings as SEND
+from receiptlens.plans.ledger import Ledger
+from receiptlens.plans.ledger import receipt_change_feed as changes_of_receipts
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
 from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
@@ -356,20 +357,35 @@ def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return shared_dir(spark, "receiptlens", job, f"{tag}-{uuid.uuid4().hex}")
 
 
+def _ledger(spark: SparkSession, data_dir: str, job: str, state_root: str | None) -> Ledger:
+    return Ledger(spark, state_root or _state_root(spark, job, data_dir))
+
+
 def upsert_receipt_batches(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or _state_root(spark, "upsert_receipts", data_dir)
-    return INC.upsert_batches(spark, T.raw_receipts(spark, data_dir), "receipt", root)
+    """Apply the receipt files one after another; the current table after the last one."""
+    ledger = _ledger(spark, data_dir, "upsert_receipts", state_root)
+    ledger.apply({"receipt": T.raw_receipts(spark, data_dir)})
+    return ledger.current("receipt")
 
 
 def upsert_open_batches(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or _state_root(spark, "upsert_opens", data_dir)
-    return INC.upsert_batches(spark, T.raw_opens(spark, data_dir), "open", root)
+    ledger = _ledger(spark, data_dir, "upsert_opens", state_root)
+    ledger.apply({"open": T.raw_opens(spark, data_dir)})
+    return ledger.current("open")
 
 
 def incremental_brand_interactions(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    root = state_root or _state_root(spark, "incremental_brands", data_dir)
-    return INC.incremental_interactions(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir),
-                                        "brand_id", root)
+    """Keep count of the opens per brand while the files of both families are applied one after another."""
+    ledger = _ledger(spark, data_dir, "incremental_brands", state_root)
+    ledger.apply({"receipt": T.raw_receipts(spark, data_dir), "open": T.raw_opens(spark, data_dir)}, count_by="brand_id")
+    return ledger.interactions("brand_id")
+
+
+def receipt_change_feed(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """What each receipt file changed in the current receipts."""
+    ledger = _ledger(spark, data_dir, "receipt_changes", state_root)
+    ledger.apply({"receipt": T.raw_receipts(spark, data_dir)})
+    return changes_of_receipts(ledger)
 
 
 # Models ------------------------------------------------------------------------

@@ -154,7 +154,7 @@ def buckets_of(df: DataFrame, key: str, buckets: int) -> list[int]:
     return sorted(r[0] for r in df.select(bucket_of(F.col(key), buckets).alias("b")).distinct().collect())
 
 
-def _clean(family: str, raw: DataFrame) -> DataFrame:
+def clean(family: str, raw: DataFrame) -> DataFrame:
     if family == "receipt":
         return FAM.finish_receipts(FAM.prepare_receipts(raw, strict_dates=False, extra=IDENTITY))
     return FAM.finish_opens(FAM.prepare_opens(raw, strict_dates=False, extra=IDENTITY))
@@ -186,7 +186,7 @@ def merge_family(store: StateStore, state: dict, family: str, raw: DataFrame,
         raise UnreadableDateError(f"unreadable date in {family} rows of {', '.join(rejected)}")
     accepted = raw.where(~F.col("src_file").isin(rejected)) if rejected else raw
     nb = bucket_count(state)
-    cleaned = store.read(store.write(_clean(family, accepted).select(*cols), f"{family}_cleaned"), schema)
+    cleaned = store.read(store.write(clean(family, accepted).select(*cols), f"{family}_cleaned"), schema)
     scope = buckets_of(cleaned, "id", nb)
     current_entry = dict(state.get(f"{family}_current", {}))
     history_entry = {b: list(ps) for b, ps in state.get(f"{family}_history", {}).items()}
@@ -346,59 +346,3 @@ def current_of(store: StateStore, state: dict, family: str) -> DataFrame:
 def counts_of(store: StateStore, state: dict, key: str) -> DataFrame:
     _, key_type = KEYS[key]
     return store.read(state.get(f"counts_{key}"), f"{key} {key_type}, interactions BIGINT")
-
-
-def file_rounds(files: list[str], rounds: int) -> list[list[str]]:
-    """Split an ordered list of source files into consecutive rounds."""
-    if not files:
-        return []
-    size = max(1, -(-len(files) // max(1, rounds)))
-    return [files[i:i + size] for i in range(0, len(files), size)]
-
-
-def upsert_batches(spark: SparkSession, raw: DataFrame, family: str, state_root: str, rounds: int = 4) -> DataFrame:
-    """Apply the source files of ``raw`` in ascending order, in rounds, to the family's tables.
-
-    Files already applied (in the committed state) are skipped, so a rerun or
-    restart continues where the last commit left off.
-    """
-    store = StateStore(spark, state_root)
-    files = sorted(r["src_file"] for r in raw.select("src_file").distinct().collect())
-    _, state = store.latest()
-    done = set(state.get("applied_files", [])) | set(state.get("rejected_files", []))
-    pending = [f for f in files if f not in done]
-    buckets = buckets_for_rows(spark, raw.count()) if pending and "buckets" not in state else None
-    for chunk in file_rounds(pending, rounds):
-        batch = raw.where(F.col("src_file").isin(chunk))
-        run_round(store, batch if family == "receipt" else None, batch if family == "open" else None, files=chunk,
-                  buckets=buckets)
-    _, state = store.latest()
-    return current_of(store, state, family)
-
-
-def incremental_interactions(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, key: str,
-                             state_root: str, rounds: int = 4) -> DataFrame:
-    """Maintain opens-per-key counts as both tables' source files arrive in name order.
-
-    Receipt files sort before open files of the same name.  Counts are
-    committed after every round; a restart resumes after the last committed
-    round.
-    """
-    store = StateStore(spark, state_root)
-    rf = [r["src_file"] for r in raw_receipts.select("src_file").distinct().collect()]
-    of = [r["src_file"] for r in raw_opens.select("src_file").distinct().collect()]
-    order = sorted([(f, 0) for f in rf] + [(f, 1) for f in of])
-    _, state = store.latest()
-    done = set(state.get("applied_files", [])) | set(state.get("rejected_files", []))
-    pending = [(f, k) for f, k in order if f"{k}:{f}" not in done]
-    buckets = (buckets_for_rows(spark, raw_receipts.count() + raw_opens.count())
-               if pending and "buckets" not in state else None)
-    for chunk in file_rounds(pending, rounds):
-        r_files = [f for f, k in chunk if k == 0]
-        o_files = [f for f, k in chunk if k == 1]
-        run_round(store,
-                  raw_receipts.where(F.col("src_file").isin(r_files)) if r_files else None,
-                  raw_opens.where(F.col("src_file").isin(o_files)) if o_files else None,
-                  count_keys=(key,), files=[f"{k}:{f}" for f, k in chunk], buckets=buckets)
-    _, state = store.latest()
-    return counts_of(store, state, key)

@@ -11,16 +11,6 @@ from conftest import rows, same_rows
 from test_loads import O_SCHEMA, OPENS, R_SCHEMA, RECEIPTS
 
 
-def test_upsert_in_rounds_equals_batch(spark, sf0001, tmp_path):
-    cur = INC.upsert_batches(spark, spark.read.parquet(f"{sf0001}/receipt_events.parquet"), "receipt",
-                             str(tmp_path / "state"), rounds=3)
-    assert same_rows(rows(cur), rows(jobs.current_receipts(spark, sf0001)))
-    store = INC.StateStore(spark, str(tmp_path / "state"))
-    _, state = store.latest()
-    hist = INC.history_of(store, state, "receipt")
-    assert same_rows(rows(hist), rows(jobs.receipt_events_history(spark, sf0001).drop("row_num")))
-
-
 def test_batch_applied_twice_has_effect_once(spark, tmp_path):
     store = INC.StateStore(spark, str(tmp_path / "s"))
     r = spark.createDataFrame(RECEIPTS, R_SCHEMA)
@@ -110,12 +100,3 @@ def test_stream_resumes_after_stop_with_new_files(spark, tmp_path):
     store = INC.StateStore(spark, state)
     _, s = store.latest()
     assert len(rows(INC.history_of(store, s, "receipt"))) == 1
-
-
-def test_upsert_resumes_from_committed_state(spark, sf0001, tmp_path):
-    raw = spark.read.parquet(f"{sf0001}/receipt_events.parquet")
-    files = sorted(x[0] for x in raw.select("src_file").distinct().collect())
-    state = str(tmp_path / "state")
-    INC.upsert_batches(spark, raw.where(F.col("src_file").isin(files[: len(files) // 2])), "receipt", state, rounds=2)
-    done = INC.upsert_batches(spark, raw, "receipt", state, rounds=2)
-    assert same_rows(rows(done), rows(jobs.current_receipts(spark, sf0001)))
