@@ -73,7 +73,13 @@ def _sifted(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
 
 def _alike(a: str, b: str) -> Column:
     same = f"filter(zip_with({a}, {b}, (x, y) -> if(x = y, x, NULL)), x -> x IS NOT NULL)"
-    return F.expr(f"size({same}) >= {SIMILAR} * size({a}) AND size(filter({same}, x -> x rlike '\\\\p{{L}}')) >= {SAME_WORDS} * size({a})")
+    return F.expr(f"size({same}) >= {SIMILAR} * size({a}) AND size(filter({same}, x -> x % 2 != 0)) >= {SAME_WORDS} * size({a})")
+
+
+def _tokens() -> Column:
+    """The tokens of a text as numbers, odd for those with a letter, with all numbers alike."""
+    masked = F.split(F.regexp_replace(_spaced(), "[0-9]+", "0"), " ")
+    return F.transform(masked, lambda t: F.hash(t).bitwiseAND(F.lit(-2)) + F.when(t.rlike(r"\p{L}"), 1).otherwise(0))
 
 
 def _shared_parts(lines: DataFrame) -> DataFrame:
@@ -144,8 +150,8 @@ def templates(docs: DataFrame) -> DataFrame:
     wanted = distinct.join(crowded, "leaf").withColumnRenamed("doc_id", "first")
     place = ["first", "text_hash", "place"]
     texts = _lines(known, F.col("doc_id").alias("first"), text_hash).drop("line")
-    masked = F.regexp_replace(_spaced(), "[0-9]+", "0")
-    full = _sifted(texts, wanted, place).join(wanted, place).select("leaf", "line", "first", "last", "n", F.split(masked, " ").alias("tokens")).dropDuplicates(["line"]).checkpoint()
+    found = _sifted(texts, wanted, place).select(*place, _tokens().alias("tokens"))
+    full = found.join(wanted, place).select("leaf", "line", "first", "last", "n", "tokens").dropDuplicates(["line"]).checkpoint()
     usual = full.groupBy("leaf").agg(F.max_by(F.struct("line", "tokens"), F.struct("n", "line")).alias("usual"))
     met = full.join(usual, "leaf").select("leaf", "line", "tokens", "n", F.col("usual.line").alias("template"),
                                           _alike("tokens", "usual.tokens").alias("alike")).checkpoint()
