@@ -30,7 +30,7 @@ from receiptlens.llm.texts import documents, per_text, with_results
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 #: Solved words, and pairs of pieces, kept per worker process.
-REMEMBERED = 1_000_000
+REMEMBERED, REMEMBERED_PAIRS = 500_000, 200_000
 #: Letters after which words may be cut.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
@@ -155,7 +155,7 @@ class Transducer:
         """``_stay_apart``, remembered."""
         found = self.apart.get((left, right))
         if found is None:
-            if len(self.apart) >= REMEMBERED:
+            if len(self.apart) >= REMEMBERED_PAIRS:
                 self.apart.clear()
             found = self.apart[left, right] = self._stay_apart(left, right)
         return found
