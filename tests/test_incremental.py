@@ -2,7 +2,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from receiptlens import jobs
 from receiptlens.functions import cleaning as C
 from receiptlens.plans import incremental as INC
 from receiptlens.streaming import engagement as SE
