@@ -9,6 +9,8 @@ modules; the functions here only wire sources to operators.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import month_ends as M
 from receiptlens.operators import quality as Q
+from receiptlens.operators import readings as READ
 from receiptlens.operators import versions as V
 from receiptlens.plans import archive_loads as AL
 from receiptlens.plans import propensity as PROP
@@ -29,6 +32,7 @@ from receiptlens.plans import sendings as SEND
 from receiptlens.plans.ledger import Ledger
 from receiptlens.plans.ledger import receipt_change_feed as changes_of_receipts
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
+from receiptlens.plans.pseudonyms import write_pseudonymous_tables
 from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.session import shared_dir
@@ -213,6 +217,14 @@ def header_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.header_field_counts(current_opens(spark, data_dir))
 
 
+def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return READ.reading_sessions(current_opens(spark, data_dir))
+
+
+def automatic_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return READ.automatic_opens(current_opens(spark, data_dir))
+
+
 def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.key_quality_report(T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir))
 
@@ -278,6 +290,17 @@ def enriched_opens(spark: SparkSession, data_dir: str, namespace: str = NAMESPAC
     return R.write_enriched_opens(spark, *current_tables(spark, data_dir), namespace)
 
 
+def pseudonymise_tables(spark: SparkSession, data_dir: str, secret: str | None = None, namespace: str = "engagement_shared") -> DataFrame:
+    """Write copies of receipts and opens that do not tell who the recipients are; returns the receipts' copy.
+
+    The secret behind the recipients' tokens comes from the argument or from
+    ``RECEIPTLENS_TOKEN_SECRET``.  Without either a new one is drawn, and the
+    tokens cannot be linked to those of any other run.
+    """
+    secret = secret or os.environ.get("RECEIPTLENS_TOKEN_SECRET") or secrets.token_hex(32)
+    return write_pseudonymous_tables(TableStore(spark, namespace), *current_tables(spark, data_dir), secret)
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, namespace: str = "engagement_checked") -> DataFrame:
     return R.load_with_quarantine(spark, T.raw_receipts(spark, data_dir), T.raw_opens(spark, data_dir), namespace)
 

@@ -59,7 +59,8 @@ def key_sizes(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     return df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias("versions"))
 
 
-def _hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int, max_hot_keys: int) -> list:
+def hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int, max_hot_keys: int) -> list:
+    """The largest keys among those with more than ``hot_key_rows`` rows."""
     rows = (key_sizes(df.select(*keys), keys)
             .where(F.col("versions") > hot_key_rows)
             .orderBy(F.col("versions").desc())
@@ -75,7 +76,7 @@ def ranked_versions(df: DataFrame, key: str | Sequence[str] = "id", date_col: st
     """Every row with ``rank`` (0 = current, 1 = newest superseded, ...) and ``versions`` (group size)."""
     keys = _keys(key)
     order = version_order(date_col, tiebreak)
-    hot = _hot_keys(df, keys, hot_key_rows, max_hot_keys)
+    hot = hot_keys(df, keys, hot_key_rows, max_hot_keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     w_all = Window.partitionBy(*keys)
 
