@@ -315,10 +315,7 @@ def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     arch = T.archives(spark, data_dir)
     headers = ZA.list_headers(arch)
     ZA.report_missing_families(arch, headers)
-    rows = ZA.scan_rows(arch, ZA.discover_columns(headers), members=headers)
-    columns = rows.columns
-    return rows.select("path", "member", "family", "src_row",
-                       *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in SCAN_COLUMNS])
+    return ZA.scan_rows(arch, SCAN_COLUMNS, members=headers).select("path", "member", "family", "src_row", *SCAN_COLUMNS)
 
 
 def scan_file_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A run reads both CSV families of one archive, cleans them, resolves versions
 within the archive and replaces the current and history tables.  A run fails
-when the archive is damaged, a family has no member, or a non-missing date or
-id can't be read; a failed run changes no table.  Columns that the library
-doesn't know are kept as text.
+when the archive is damaged, a family has no member, or a non-missing date
+can't be read; a failed run changes no table.  Columns that the library doesn't
+know are kept as text whatever their names are, and so are keys that are no
+integers.
 
 All runs are computed together as one distributed job: rows carry their
 archive ``path`` and versions are resolved per ``(path, id)``, so archives
@@ -21,19 +22,21 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
 from receiptlens.operators import families as FAM
 from receiptlens.operators import versions as V
 from receiptlens.operators.median import amount_stats
-from receiptlens.plans.load import (OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RECEIPTS_TABLE, StagedFamily, column_names,
-                                    publish_families, quoted, stage_family)
+from receiptlens.plans.load import (KIND, OPEN_SCHEMA, OPENS_TABLE, RECEIPT_SCHEMA, RECEIPTS_TABLE, StagedFamily, column_names,
+                                    publish_families, stage_family)
 from receiptlens.session import shared_dir
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
@@ -46,9 +49,8 @@ OUTCOME_SCHEMA = ("path STRING, status STRING, receipts_current BIGINT, receipts
 INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
-#: Columns that a scan adds to those of the members, and those that ranking adds.
+#: Columns that a scan adds to those of the members.
 SCAN_COLUMNS = ["path", "arrived", "member", "member_index", "src_row"]
-ADDED_COLUMNS = {*SCAN_COLUMNS, "family", "src_file", "rank", "versions", "row_num"}
 NEEDED_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "receipt_id", "headers")
 
 
@@ -60,9 +62,13 @@ class StagedScan:
     shared checkpoint folder cuts the lineage, so every later step (status,
     ranking, counts, final tables) reads columnar files instead of parsing the
     archives again.
+
+    Members may call their own columns whatever they like.  ``rows`` has them
+    under names made here; ``others`` gives the real ones, for each family.
     """
     rows: DataFrame
     headers: DataFrame
+    others: dict[str, dict[str, str]]
 
 
 def stage_scan(archives: DataFrame) -> StagedScan:
@@ -70,133 +76,158 @@ def stage_scan(archives: DataFrame) -> StagedScan:
     base = shared_dir(spark, "receiptlens", "archive-scans", uuid.uuid4().hex)
     ZA.list_headers(archives, skip_damaged=True).write.parquet(f"{base}/headers")
     headers = spark.read.parquet(f"{base}/headers")
-    columns = ZA.discover_columns(headers)
-    columns += [c for c in NEEDED_COLUMNS if c not in columns]
-    ZA.scan_rows(archives, columns, keep_arrived=True, members=headers).write.parquet(f"{base}/rows")
-    return StagedScan(spread_if_narrow(spark.read.parquet(f"{base}/rows")), headers)
-
-
-def scanned_rows(archives: DataFrame) -> DataFrame:
-    """CSV rows of both families of every archive, text values, with ``arrived``."""
-    return stage_scan(archives).rows
-
-
-def _other_columns(names: list[str]) -> list[str]:
-    """The names that are neither known nor made by the scan or the load."""
-    taken = {*NEEDED_COLUMNS, *ADDED_COLUMNS}
-    return [c for c in names if c.lower() not in taken and not c.startswith("_")]
-
-
-def _receipt_rows(rows: DataFrame) -> DataFrame:
-    return FAM.prepare_receipts(rows.where(F.col("family") == "receipt"), strict_dates=False,
-                                extra=SCAN_COLUMNS + [quoted(c) for c in _other_columns(rows.columns)])
-
-
-def _open_rows(rows: DataFrame) -> DataFrame:
-    return FAM.prepare_opens(rows.where(F.col("family") == "open"), strict_dates=False,
-                             extra=SCAN_COLUMNS + [quoted(c) for c in _other_columns(rows.columns)])
+    # The distinct header names: a short list.
+    found = [(r["family"], r["column_name"]) for r in headers.select("family", "column_name").distinct().collect()]
+    unknown = {name: f"_x{i}" for i, name in enumerate(sorted({name for _, name in found} - set(NEEDED_COLUMNS)))}
+    ZA.scan_rows(archives, [*NEEDED_COLUMNS, *unknown], keep_arrived=True, members=headers,
+                 names=[*NEEDED_COLUMNS, *unknown.values()]).write.parquet(f"{base}/rows")
+    others = {family: {unknown[name]: name for name in unknown if (family, name) in found} for family, _ in ZA.FAMILY_TOKENS}
+    return StagedScan(spread_if_narrow(spark.read.parquet(f"{base}/rows")), headers, others)
+
+
+def free_names(others: Mapping[str, str], taken: Collection[str]) -> dict[str, str]:
+    """The members' own columns under the names that tables give them: those that are taken, in any case, get underscores at the end."""
+    used, named = {"", *(name.lower() for name in taken)}, {}
+    for column, name in others.items():
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        named[column] = name
+    return named
 
 
 def run_status(archives: DataFrame, scan: StagedScan) -> DataFrame:
-    """Per archive: whether its run loads ('loaded') or fails ('failed'), with arrival time.
+    """Per archive: whether its run loads ('loaded') or fails ('failed'), with arrival time and the type of its keys.
 
     A run fails when a family has no readable member (a member without even a
     header line counts as missing, and a damaged archive has none) or a present
-    date can't be read.  So does one with an id that is no integer, as such ids
-    would all become NULL and count as versions of one record.
+    date can't be read.  Keys are integers if all of them are; otherwise those
+    of this archive stay text.  Receipt ids and the opens' references to them
+    share one type (``text_receipts``), open ids have their own (``text_opens``).
     """
     rows = scan.rows
     presence = (scan.headers.groupBy("path")
                 .agg(F.count_distinct(F.when(F.col("family") == "receipt", F.col("member"))).alias("receipt_members"),
                      F.count_distinct(F.when(F.col("family") == "open", F.col("member"))).alias("open_members")))
-    bad = (rows.groupBy("path")
-           .agg(F.count_if(C.date_unreadable("date") | (F.col("id").isNotNull() & F.col("id").try_cast("bigint").isNull()))
-                .alias("bad_rows")))
+    is_text = lambda c: F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()
+    of_open = F.col("family") == "open"
+    content = rows.groupBy("path").agg(
+        F.count_if(C.date_unreadable("date")).alias("bad_rows"),
+        F.coalesce(F.bool_or(F.when(of_open, is_text("receipt_id")).otherwise(is_text("id"))), F.lit(False)).alias("text_receipts"),
+        F.coalesce(F.bool_or(of_open & is_text("id")), F.lit(False)).alias("text_opens"))
     # One row per archive, used by every later step: written once to the shared
     # checkpoint folder rather than re-validating all dates for each use.
     return (archives.select("path", "arrived")
             .join(presence, "path", "left")
-            .join(bad, "path", "left")
+            .join(content, "path", "left")
             .select("path", "arrived",
                     F.when((F.coalesce("receipt_members", F.lit(0)) > 0) & (F.coalesce("open_members", F.lit(0)) > 0) &
                            (F.coalesce("bad_rows", F.lit(0)) == 0), F.lit("loaded"))
-                    .otherwise(F.lit("failed")).alias("status"))
+                    .otherwise(F.lit("failed")).alias("status"),
+                    *[F.coalesce(c, F.lit(False)).alias(c) for c in ("text_receipts", "text_opens")])
             .checkpoint(eager=True))
 
 
-def _loaded(df: DataFrame, status: DataFrame) -> DataFrame:
-    ok = status.where(F.col("status") == "loaded").select("path")
-    return df.join(ok, "path", "left_semi")
-
-
-def run_tables(rows: DataFrame, status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranked receipts and opens of every loaded run (versions resolved per archive)."""
-    r = V.ranked_versions(_loaded(_receipt_rows(rows), status), key=RUN_KEY, tiebreak=RUN_ORDER)
-    o = V.ranked_versions(_loaded(_open_rows(rows), status), key=RUN_KEY, tiebreak=RUN_ORDER)
-    return FAM.finish_receipts(r), FAM.finish_opens(o)
+def run_rows(scan: StagedScan, status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Receipts and opens of the runs in ``status`` that load, not yet cleaned.
 
-
-def run_outcomes(status: DataFrame, ranked_r: DataFrame, ranked_o: DataFrame) -> DataFrame:
-    def sizes(ranked: DataFrame, prefix: str) -> DataFrame:
-        return ranked.groupBy("path").agg(
-            F.count_if(F.col("rank") == 0).cast("bigint").alias(f"{prefix}_current"),
-            F.count_if(F.col("rank") > 0).cast("bigint").alias(f"{prefix}_history"))
-    out = (status.join(sizes(ranked_r, "receipts"), "path", "left")
-           .join(sizes(ranked_o, "opens"), "path", "left"))
-    loaded = F.col("status") == "loaded"
+    Keys are text, as archives can differ in their type; integers are written in one way, so that equal ones are equal texts.
+    """
+    runs = status.where(F.col("status") == "loaded").select("path", "text_receipts", "text_opens")
+    rows = scan.rows.join(runs, "path")
+    key = lambda c, as_text: F.when(F.col(as_text), F.col(c)).otherwise(F.col(c).try_cast("bigint").cast("string"))
+    receipts = rows.where(F.col("family") == "receipt").withColumn("id", key("id", "text_receipts"))
+    opens = rows.where(F.col("family") == "open").withColumns({"id": key("id", "text_opens"), "receipt_id": key("receipt_id", "text_receipts")})
+    return (FAM.prepare_receipts(receipts, strict_dates=False, extra=[*SCAN_COLUMNS, *scan.others["receipt"]], text_keys=True),
+            FAM.prepare_opens(opens, strict_dates=False, extra=[*SCAN_COLUMNS, *scan.others["open"]], text_keys=True))
+
+
+def current_by_run(scan: StagedScan, status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current receipts and opens of every loaded run (versions resolved per archive)."""
+    receipts, opens = (V.current_versions(rows, key=RUN_KEY, tiebreak=RUN_ORDER) for rows in run_rows(scan, status))
+    return FAM.finish_receipts(receipts), FAM.finish_opens(opens)
+
+
+def run_outcomes(status: DataFrame, receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Outcome and table sizes of every run, counted by id without ranking any row."""
+    def sizes(rows: DataFrame, prefix: str) -> DataFrame:
+        return V.key_sizes(rows, RUN_KEY).groupBy("path").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_current"), (F.sum("versions") - F.count(F.lit(1))).alias(f"{prefix}_history"))
+    out = status.join(sizes(receipts, "receipts"), "path", "left").join(sizes(opens, "opens"), "path", "left")
     return out.select(
-        "path", "status",
-        *[F.when(loaded, F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
-          for c in ("receipts_current", "receipts_history", "opens_current", "opens_history")])
-
+        "path", "arrived", "status",
+        *[F.when(F.col("status") == "loaded", F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
+          for c in ("receipts_current", "receipts_history", "opens_current", "opens_history")]).checkpoint(eager=True)
 
-def _table_columns(ranked: DataFrame, schema: str) -> DataFrame:
-    src = ranked.withColumnRenamed("member", "src_file") if "src_file" not in ranked.columns else ranked
-    return src.select(*map(quoted, column_names(schema)), "rank")
 
-
-def write_final_tables(store: TableStore, scan: StagedScan, status: DataFrame, ranked_r: DataFrame, ranked_o: DataFrame,
-                       run_id: str) -> list[StagedFamily]:
-    """Stage the tables of the last loaded archive in arrival order (the state after all runs)."""
-    last = (status.where(F.col("status") == "loaded")
-            .orderBy(F.col("arrived").desc(), F.col("path").desc()).limit(1).select("path"))
+def write_final_tables(store: TableStore, scan: StagedScan, status: DataFrame, run_id: str) -> list[StagedFamily]:
+    """Stage the tables of the last loaded archive in arrival order (the state after all runs), if any was loaded."""
+    last = (status.where(F.col("status") == "loaded").orderBy(F.col("arrived").desc(), F.col("path").desc()).first())
+    if last is None:
+        return []
+    own = F.col("path") == last["path"]
     # The header names of one archive: a short list.
-    named = scan.headers.join(last, "path", "left_semi").select("family", "column_name").distinct().collect()
+    named = {(r["family"], r["column_name"]) for r in scan.headers.where(own).select("family", "column_name").distinct().collect()}
+    receipts, opens = run_rows(scan, status.where(own))
+    texts = {"receipt": {"id": last["text_receipts"]}, "open": {"id": last["text_opens"], "receipt_id": last["text_receipts"]}}
     staged = []
-    for ranked, table, schema, family in ((ranked_o, OPENS_TABLE, OPEN_SCHEMA, "open"),
-                                          (ranked_r, RECEIPTS_TABLE, RECEIPT_SCHEMA, "receipt")):
-        others = _other_columns(sorted(r["column_name"] for r in named if r["family"] == family))
-        schema += "".join(f", {quoted(c)} STRING" for c in others)
-        final = _table_columns(ranked.join(last, "path", "left_semi"), schema)
-        staged.append(stage_family(store, final, table, schema, run_id))
+    for rows, finish, table, schema, family in ((opens, FAM.finish_opens, OPENS_TABLE, OPEN_SCHEMA, "open"),
+                                                (receipts, FAM.finish_receipts, RECEIPTS_TABLE, RECEIPT_SCHEMA, "receipt")):
+        keys = texts[family]
+        ranked = finish(V.ranked_versions(rows, key=RUN_KEY, tiebreak=RUN_ORDER)).withColumns(
+            {c: F.col(c).cast("string" if as_text else "bigint") for c, as_text in keys.items()})
+        fields = [T.StructField(f.name, T.StringType() if keys.get(f.name) else f.dataType) for f in T.StructType.fromDDL(schema)]
+        own_columns = {c: name for c, name in scan.others[family].items() if (family, name) in named}
+        stored = free_names(own_columns, [*column_names(schema), "row_num", KIND])
+        fields += [T.StructField(name, T.StringType()) for name in stored.values()]
+        staged.append(stage_family(store, ranked, table, T.StructType(fields).toDDL(), run_id,
+                                   sources={"src_file": "member"} | {name: c for c, name in stored.items()}))
     return staged
 
 
-def load_archives(spark: SparkSession, archives: DataFrame, namespace: str, root: str | None = None) -> DataFrame:
-    """Run every archive as its own load; returns one outcome row per archive."""
+def run_loads(store: TableStore, archives: DataFrame) -> tuple[StagedScan, DataFrame, DataFrame, list[StagedFamily]]:
+    """Run every archive as its own load; returns the scan, the status and the outcome of each run, and the tables published."""
     scan = stage_scan(archives)
     status = run_status(archives, scan)
-    ranked_r, ranked_o = run_tables(scan.rows, status)
-    outcomes = run_outcomes(status, ranked_r, ranked_o)
+    outcomes = run_outcomes(status, *run_rows(scan, status))
+    staged = write_final_tables(store, scan, status, store.new_run_id())
+    if staged:
+        # A run that had superseded rows made a history table, which later runs empty.
+        most = outcomes.agg(F.max("receipts_history").alias(RECEIPTS_TABLE), F.max("opens_history").alias(OPENS_TABLE)).first()
+        publish_families(store, staged, histories=[table for table, rows in most.asDict().items() if rows])
+    return scan, status, outcomes, staged
+
+
+def load_archives(spark: SparkSession, archives: DataFrame, namespace: str, root: str | None = None) -> DataFrame:
+    """Run every archive as its own load; returns one outcome row per archive."""
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
-    if status.where(F.col("status") == "loaded").limit(1).count() > 0:
-        publish_families(store, write_final_tables(store, scan, status, ranked_r, ranked_o, store.new_run_id()))
-    return outcomes
+    return run_loads(store, archives)[2].drop("arrived")
 
 
-def _current(ranked: DataFrame) -> DataFrame:
-    return ranked.where(F.col("rank") == 0)
+def load_and_count_archive_opens(spark: SparkSession, archives: DataFrame, namespace: str) -> DataFrame:
+    """Load every archive, then give the current receipts of every run with all their columns and their number of ``opens``.
+
+    Ids are text.  The run's path is in ``archive``.
+    """
+    store = TableStore(spark, namespace)
+    store.ensure_namespace()
+    scan, status, _, _ = run_loads(store, archives)
+    receipts, opens = current_by_run(scan, status)
+    known = ["id", "date", "brand_id", "trans_amt", "email_address"]
+    named = free_names(scan.others["receipt"], ["archive", *known, "src_file", "src_row", "opens"])
+    return E.with_open_counts(receipts, opens, ["path"]).select(
+        F.col("path").alias("archive"), *known, F.col("member").alias("src_file"), "src_row",
+        *[F.col(c).alias(name) for c, name in named.items()], F.col("n_open_ids").alias("opens"))
 
 
 def archive_brand_interactions(archives: DataFrame) -> DataFrame:
     """Opens per brand within each loaded archive's own run."""
     scan = stage_scan(archives)
-    status = run_status(archives, scan)
-    r, o = run_tables(scan.rows, status)
-    per = E.opens_by_receipt(_current(o), ["path"]).select(
+    r, o = current_by_run(scan, run_status(archives, scan))
+    per = E.opens_by_receipt(o, ["path"]).select(
         F.col("path").alias("_opath"), "receipt_id", "n_opens")
-    rec = _current(r).select("path", "id", "brand_id")
+    rec = r.select("path", "id", "brand_id")
     paired = rec.join(per, (F.col("path") == F.col("_opath")) & (F.col("id") == F.col("receipt_id")), "inner")
     return (paired.groupBy("path", "brand_id")
             .agg(F.sum("n_opens").cast("bigint").alias("interactions"))
@@ -207,8 +238,7 @@ def archive_engagement_report(archives: DataFrame) -> DataFrame:
     """The engagement questions answered within each loaded archive's own run."""
     scan = stage_scan(archives)
     status = run_status(archives, scan)
-    r, o = run_tables(scan.rows, status)
-    rec, opn = _current(r).drop("rank", "versions"), _current(o).drop("rank", "versions")
+    rec, opn = current_by_run(scan, status)
     g = ["path"]
     loaded = status.where(F.col("status") == "loaded").select("path")
     all_avg = E.avg_opens_all_receipts(rec, opn, g).withColumnRenamed("avg_opens", "avg_opens_all")
@@ -227,11 +257,19 @@ def archive_engagement_report(archives: DataFrame) -> DataFrame:
 
 
 def loaded_rows(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The archives that can be loaded (``path``), and all their cleaned receipts and opens."""
+    """The archives that can be merged (``path``), and all their cleaned receipts and opens.
+
+    Tables over all exports have integer keys, so archives with text keys are left out.
+    """
     scan = stage_scan(archives)
-    status = run_status(archives, scan)
-    return (status.where("status = 'loaded'").select("path"), FAM.finish_receipts(_loaded(_receipt_rows(scan.rows), status)),
-            FAM.finish_opens(_loaded(_open_rows(scan.rows), status)))
+    status = run_status(archives, scan).where("status = 'loaded' AND NOT text_receipts AND NOT text_opens")
+    merged = []
+    for rows, finish, family in zip(run_rows(scan, status), (FAM.finish_receipts, FAM.finish_opens), ("receipt", "open")):
+        cleaned = finish(rows)
+        keys = [c for c in ("id", "receipt_id") if c in cleaned.columns]
+        named = free_names(scan.others[family], [*cleaned.columns, *FAM.VERSION_COLUMNS])
+        merged.append(cleaned.withColumns({c: F.col(c).cast("bigint") for c in keys}).withColumnsRenamed(named))
+    return status.select("path"), *merged
 
 
 # Resumable runs -----------------------------------------------------------------
@@ -241,7 +279,7 @@ def _chunk_name(paths: list[str]) -> str:
 
 
 def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: str, state_dir: str,
-                         root: str | None = None, chunk_size: int = 64) -> DataFrame:
+                         root: str | None = None, chunk_size: int = 1) -> DataFrame:
     """Load archives in arrival order, chunk by chunk, resuming after the last completed chunk.
 
     Each completed chunk appends its outcome rows and the locations of the
@@ -249,7 +287,8 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
     written after the tables).  A restart reads the log, re-points the tables
     at the last completed chunk's files, skips the archives already done and
     redoes an interrupted chunk from its start.  Re-running a chunk gives the
-    same outcome rows, so nothing is counted twice.
+    same outcome rows, so nothing is counted twice.  By default each run is
+    logged on its own; larger chunks save time where there are many small archives.
     """
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
@@ -272,15 +311,8 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
 
 def load_chunk(spark: SparkSession, store: TableStore, part: DataFrame, log_dir: str, name: str) -> None:
     """Run the archives of ``part`` as load runs, publish the resulting tables, then log the outcomes."""
-    scan = stage_scan(part)
-    status = run_status(part, scan)
-    ranked_r, ranked_o = run_tables(scan.rows, status)
-    outcomes = run_outcomes(status, ranked_r, ranked_o).join(status.select("path", "arrived"), "path")
-    published = {}
-    if status.where(F.col("status") == "loaded").limit(1).count() > 0:
-        staged = write_final_tables(store, scan, status, ranked_r, ranked_o, store.new_run_id())
-        publish_families(store, staged)
-        published = {s.table: [s.schema, s.current_location, s.history_location, s.history_rows] for s in staged}
+    _, _, outcomes, staged = run_loads(store, part)
+    published = {s.table: [s.schema, s.current_location, s.history_location, s.history_rows] for s in staged}
     (outcomes.withColumn("tables", F.lit(json.dumps(published)))
      .coalesce(1).write.mode("overwrite").parquet(f"{log_dir}/chunk={name}"))
 
@@ -328,8 +360,10 @@ def inferred_types(archives: DataFrame) -> DataFrame:
     """
     headers = ZA.list_headers(archives)
     columns = ZA.discover_columns(headers)
-    rows = ZA.scan_rows(archives, columns, members=headers)
-    cells = rows.unpivot(["path", "family"], columns, "column_name", "value")
+    numbers = [f"_x{i}" for i in range(len(columns))]
+    rows = ZA.scan_rows(archives, columns, members=headers, names=numbers)
+    name = F.element_at(F.array(*map(F.lit, columns)), F.substring("number", 3, 9).cast("int") + 1)
+    cells = rows.unpivot(["path", "family"], numbers, "number", "value").withColumn("column_name", name)
     stats = cells.groupBy("path", "family", "column_name").agg(
         F.count("value").alias("n"),
         F.count_if(F.col("value").rlike(INTEGER_TEXT) & F.col("value").try_cast("bigint").isNotNull()).alias("ints"),

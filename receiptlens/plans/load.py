@@ -9,6 +9,7 @@ tables untouched.  Row counts come from the written files.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +52,22 @@ def stored_schema(ranked: DataFrame) -> str:
     return T.StructType(fields).toDDL()
 
 
-def _split_by_kind(ranked: DataFrame, columns: list[str]) -> DataFrame:
+def _split_by_kind(ranked: DataFrame, columns: list[str], sources: Mapping[str, str]) -> DataFrame:
     return ranked.select(
-        *map(quoted, columns),
+        *[F.col(quoted(sources.get(c, c))).alias(c) for c in columns],
         F.when(F.col("rank") > 0, F.col("rank")).cast("bigint").alias("row_num"),
         F.when(F.col("rank") == 0, F.lit(CURRENT)).otherwise(F.lit(HISTORY)).alias(KIND))
 
 
-def stage_family(store: TableStore, ranked: DataFrame, table: str, schema: str, run_id: str) -> StagedFamily:
-    """Write current and superseded rows of one family to a new run folder, in one pass."""
+def stage_family(store: TableStore, ranked: DataFrame, table: str, schema: str, run_id: str,
+                 sources: Mapping[str, str] = {}) -> StagedFamily:
+    """Write current and superseded rows of one family to a new run folder, in one pass.
+
+    ``sources`` tells which columns of ``ranked`` hold those of the schema that have another name there.
+    """
     columns = column_names(schema)
     base = store.new_run_dir(table, run_id)
-    store.write_files(_split_by_kind(ranked, columns), base, partition_by=KIND)
+    store.write_files(_split_by_kind(ranked, columns, sources), base, partition_by=KIND)
     current_loc, history_loc = f"{base}/{KIND}={CURRENT}", f"{base}/{KIND}={HISTORY}"
     spark = store.spark
     empty_schema = T.StructType.fromDDL(schema + ", row_num BIGINT")
@@ -75,15 +80,15 @@ def stage_family(store: TableStore, ranked: DataFrame, table: str, schema: str,
                         int(counts.get(CURRENT, 0)), int(counts.get(HISTORY, 0)))
 
 
-def publish_families(store: TableStore, staged: list[StagedFamily], label: str | None = None) -> DataFrame:
-    """Point the catalog at staged families; a history table only when it has rows or existed."""
+def publish_families(store: TableStore, staged: list[StagedFamily], label: str | None = None, histories: Collection[str] = ()) -> DataFrame:
+    """Point the catalog at staged families; a history table only when it has rows, existed or belongs to a table in ``histories``."""
     locations, schemas, counts = {}, {}, []
     for s in staged:
         locations[s.table] = s.current_location
         schemas[s.table] = s.schema
         counts.append((s.table, s.current_rows))
         hist = s.table + HISTORY_SUFFIX
-        if s.history_rows > 0 or store.exists(hist):
+        if s.history_rows > 0 or s.table in histories or store.exists(hist):
             locations[hist] = s.history_location
             schemas[hist] = s.schema + ", row_num BIGINT"
             counts.append((hist, s.history_rows))

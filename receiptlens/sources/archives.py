@@ -158,9 +158,11 @@ def discover_columns(headers: DataFrame) -> list[str]:
 
 
 def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool = False,
-              members: DataFrame | None = None) -> DataFrame:
+              members: DataFrame | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """CSV data rows of both families straight out of the archives, values as text.
 
+    The result calls ``columns`` by ``names``, if given, so that members may have columns named like those that the scan adds.
+
     Work is spread per member: the family members (from ``list_headers``
     unless given) are joined to their archive's bytes and hashed on
     (path, member), so one large archive is parsed by as many tasks as it has
@@ -168,7 +170,8 @@ def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool =
     """
     cols = list(columns)
     passthrough = "arrived TIMESTAMP" if keep_arrived else ""
-    names = ["path", "member", "member_index", "family", "src_row"] + (["arrived"] if keep_arrived else []) + cols
+    names = list(names or cols)
+    result = ["path", "member", "member_index", "family", "src_row"] + (["arrived"] if keep_arrived else []) + names
     if members is None:
         members = list_headers(archives)
     spark = archives.sparkSession
@@ -191,11 +194,11 @@ def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool =
                             head = [path, info.filename, int(idx), fam, rec[0]] + ([arr] if keep_arrived else [])
                             buf.append(head + rec[1:])
                             if len(buf) >= ROWS_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=names)
+                                yield pd.DataFrame(buf, columns=result)
                                 buf = []
                 if buf:
-                    yield pd.DataFrame(buf, columns=names)
-    return tasks.mapInPandas(fn, _rows_schema(cols, passthrough))
+                    yield pd.DataFrame(buf, columns=result)
+    return tasks.mapInPandas(fn, _rows_schema(names, passthrough))
 
 
 def family_presence(archives: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _root_prefix(folder: str) -> str:
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, namespace: str, state_root: str, checkpoint: str,
-                          glob: str = "*.zip", archives_per_trigger: int = 4) -> DataFrame:
+                          glob: str = "*.zip", archives_per_trigger: int = 1) -> DataFrame:
     """Load every new archive under ``folder`` exactly once; returns the outcome rows so far."""
     stream = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
               .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")

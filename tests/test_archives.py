@@ -108,23 +108,47 @@ def test_load_archives_outcomes_and_final_tables(spark, archives):
 
 
 def test_loads_keep_unknown_columns_and_fail_damaged_archives(spark):
-    # Made-up exports: one with a column of its own, one with text ids, one cut short and one with a flipped byte.
+    # Made-up exports: one with text ids, one with a column of its own, one cut short and one with a flipped byte.
     own = [("receipt_events_1.csv", "id,date,brand_id,trans_amt,email_address,sales channel\n1,2021-03-01 09:00:00,10,$5.00,a@a.example,web\n"),
            ("open_events_1.csv", OPENS_1)]
     text_ids = [("receipt_events_1.csv", RECEIPTS_1.replace("\n1,", "\na1,")), ("open_events_1.csv", OPENS_1)]
     whole = make_zip(GOLDEN)
     flipped = bytearray(whole)
     flipped[80] ^= 0xFF
-    contents = {"own": make_zip(own), "text_ids": make_zip(text_ids), "short": whole[:200], "flipped": bytes(flipped)}
+    contents = {"text_ids": make_zip(text_ids), "own": make_zip(own), "short": whole[:200], "flipped": bytes(flipped)}
     data = [(name, dt.datetime(2024, 1, 1 + i), content) for i, (name, content) in enumerate(contents.items())]
     archives = spark.createDataFrame(data, "path string, arrived timestamp, content binary")
     out = {r["path"]: r["status"] for r in AL.load_archives(spark, archives, "arch_own").collect()}
-    assert out == {"own": "loaded", "text_ids": "failed", "short": "failed", "flipped": "failed"}
+    assert out == {"own": "loaded", "text_ids": "loaded", "short": "failed", "flipped": "failed"}
     store = TableStore(spark, "arch_own")
     assert [r["sales channel"] for r in store.read("receipt_events").collect()] == ["web"]
     assert "sales channel" not in store.read("open_events").columns
 
 
+def test_text_keys_and_columns_of_any_name_survive_a_load(spark):
+    # Made-up exports: keys that differ in case only, and columns named like those that loads add themselves.
+    names = ["path", "rank", "_note", "row_num", "src_file", "Path", "family", "we`ird"]
+    receipts = (f"id,date,brand_id,trans_amt,email_address,{','.join(names)}\n"
+                "a1,2021-03-01 09:00:00,10,$5.00,a@a.example,p,r,n,1,s,P,f,w\nA1,2021-03-01 09:00:00,10,$6.00,a@a.example,NA,r,n,1,s,P,f,w\n"
+                "a1,2021-03-02 09:00:00,10,$7.00,a@a.example,q,r,n,1,s,P,f,w\n007,2021-03-02 09:00:00,,,,,,,,,,,\n")
+    opens = "id,date,receipt_id,rank\no1,2021-03-03 08:00:00,a1,x\no2,2021-03-03 08:00:00,a1,x\no3,2021-03-03 08:00:00,7,x\n"
+    data = [("old", dt.datetime(2024, 1, 1), make_zip(GOLDEN)), ("text", dt.datetime(2024, 1, 2), make_zip([("receipt_events.csv", receipts), ("open_events.csv", opens)]))]
+    archives = spark.createDataFrame(data, "path string, arrived timestamp, content binary")
+    found = {(r.archive, r.id): r for r in AL.load_and_count_archive_opens(spark, archives, "arch_text").collect()}
+    assert {key[1]: r.opens for key, r in found.items() if key[0] == "text"} == {"a1": 2, "A1": 0, "007": 0}
+    assert {key[1]: r.opens for key, r in found.items() if key[0] == "old"} == {"1": 3, "2": 1, "3": 0, "4": 1, "5": 1, "6": 0}
+    store = TableStore(spark, "arch_text")
+    stored = {r["id"]: r.asDict() for r in store.read("receipt_events").collect()}
+    own = ("Path", "path_", "rank", "_note", "row_num_", "src_file_", "family", "we`ird")
+    assert [stored["a1"][c] for c in own] == ["P", "q", "r", "n", "1", "s", "f", "w"]
+    assert stored["a1"]["src_file"] == "receipt_events.csv" and stored["A1"]["trans_amt"] == 6.0
+    # The first run had superseded opens, so their history table exists, though the last run has none.
+    assert store.read("receipt_events_historical").count() == 1 and store.read("open_events_historical").count() == 0
+    assert store.read("open_events").where("rank = 'x'").count() == 3
+    types = {r.column_name: r.inferred_type for r in AL.inferred_types(archives.where("path = 'text'")).where("family = 'receipt'").collect()}
+    assert (types["path"], types["row_num"], types["brand_id"]) == ("string", "bigint", "bigint")
+
+
 def test_per_archive_questions(spark, archives):
     rep = {r["path"]: r for r in AL.archive_engagement_report(archives).collect()}
     g = rep["a/golden.zip"]
