@@ -313,9 +313,8 @@ SCAN_COLUMNS = ("id", "date", "brand_id", "trans_amt", "email_address", "channel
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV rows of both families from every archive; archives lacking a family are reported in the log."""
     arch = T.archives(spark, data_dir)
-    headers = ZA.list_headers(arch)
-    ZA.report_missing_families(arch, headers)
-    return ZA.scan_rows(arch, SCAN_COLUMNS, members=headers).select("path", "member", "family", "src_row", *SCAN_COLUMNS)
+    ZA.report_missing_families(arch, ZA.list_headers(arch))
+    return ZA.scan_rows(arch, SCAN_COLUMNS).select("path", "member", "family", "src_row", *SCAN_COLUMNS)
 
 
 def scan_file_family(spark: SparkSession, data_dir: str) -> DataFrame:

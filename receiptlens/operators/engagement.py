@@ -93,20 +93,21 @@ def unopened_receipts(receipts: DataFrame, opens: DataFrame, group_cols: Sequenc
     One NULL receipt id among the opens empties the result; a NULL receipt id
     passes only when there are no opens.  Expressed as an anti join on the
     de-duplicated ids plus a guard (opens and NULL references per group), so
-    it shuffles instead of broadcasting the opens.  Without groups the guard
-    is one aggregate row, read on the driver.
+    it shuffles instead of broadcasting the opens.  Without groups the ids are
+    found once and checkpointed: the guard, one row read on the driver, and
+    the join both come from them.
     """
     g = list(group_cols)
-    unmatched = _keyed_join(receipts, opened_ids(opens, g), g, "id", "receipt_id", "left_anti")
     counts = [F.count(F.lit(1)).alias("_opens"), F.count_if(F.col("receipt_id").isNull()).alias("_null_refs")]
     if not g:
-        # One aggregate row, read on the driver: the filter below then uses constants.
-        guard = opens.agg(*counts).collect()[0]
+        ids = distinct_opened_ids(opens).checkpoint()
+        guard = ids.agg(*counts).first()
         if guard["_opens"] == 0:
             return receipts
         if guard["_null_refs"] > 0:
-            return unmatched.where(F.lit(False))
-        return unmatched.where(F.col("id").isNotNull())
+            return receipts.where(F.lit(False))
+        return _keyed_join(receipts.where(F.col("id").isNotNull()), ids, g, "id", "receipt_id", "left_anti")
+    unmatched = _keyed_join(receipts, opened_ids(opens, g), g, "id", "receipt_id", "left_anti")
     guard = opens.select(*g, "receipt_id").groupBy(*g).agg(*counts)
     guard = guard.select(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(g)], "_opens", "_null_refs")
     gcond = [unmatched[c] == guard[f"_q{i}"] for i, c in enumerate(g)]

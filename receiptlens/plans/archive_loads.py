@@ -79,7 +79,7 @@ def stage_scan(archives: DataFrame) -> StagedScan:
     # The distinct header names: a short list.
     found = [(r["family"], r["column_name"]) for r in headers.select("family", "column_name").distinct().collect()]
     unknown = {name: f"_x{i}" for i, name in enumerate(sorted({name for _, name in found} - set(NEEDED_COLUMNS)))}
-    ZA.scan_rows(archives, [*NEEDED_COLUMNS, *unknown], keep_arrived=True, members=headers,
+    ZA.scan_rows(archives, [*NEEDED_COLUMNS, *unknown], keep_arrived=True, skip_damaged=True,
                  names=[*NEEDED_COLUMNS, *unknown.values()]).write.parquet(f"{base}/rows")
     others = {family: {unknown[name]: name for name in unknown if (family, name) in found} for family, _ in ZA.FAMILY_TOKENS}
     return StagedScan(spread_if_narrow(spark.read.parquet(f"{base}/rows")), headers, others)
@@ -361,7 +361,7 @@ def inferred_types(archives: DataFrame) -> DataFrame:
     headers = ZA.list_headers(archives)
     columns = ZA.discover_columns(headers)
     numbers = [f"_x{i}" for i in range(len(columns))]
-    rows = ZA.scan_rows(archives, columns, members=headers, names=numbers)
+    rows = ZA.scan_rows(archives, columns, names=numbers)
     name = F.element_at(F.array(*map(F.lit, columns)), F.substring("number", 3, 9).cast("int") + 1)
     cells = rows.unpivot(["path", "family"], numbers, "number", "value").withColumn("column_name", name)
     stats = cells.groupBy("path", "family", "column_name").agg(

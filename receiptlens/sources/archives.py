@@ -7,7 +7,8 @@ returned as text (missing-value tokens as NULL); typing and cleaning happen
 afterwards in Spark expressions.
 
 Archives come either as rows of a table (``path``, ``arrived``, ``content``)
-or as files under a folder or object-store prefix.  For files, one task lists
+or as files under a folder or object-store prefix.  Rows are parsed by the task
+that reads them, so an archive's bytes are never shuffled or copied.  For files, one task lists
 each archive's members from its central directory and the members are then
 spread over tasks, each reading only its own member with ranged reads, so a
 large archive is read by many tasks.
@@ -26,6 +27,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.cleaning import NA_TOKENS
 from receiptlens.session import ship_package
+from receiptlens.sources.tables import spread_if_narrow
 
 # Family name -> token its member paths contain.
 FAMILY_TOKENS = (("receipt", "receipt_events"), ("open", "open_events"))
@@ -66,6 +69,15 @@ def is_sound(content: bytes) -> bool:
         return False
 
 
+def _until_damage(rows: Iterator[list], content: bytes) -> Iterator[list]:
+    """The rows that can be read before an archive turns out to be damaged; anything wrong with a whole archive is an error."""
+    try:
+        yield from rows
+    except Exception:
+        if is_sound(content):
+            raise
+
+
 def _text(v: str) -> str | None:
     return None if v in _NA else v
 
@@ -107,13 +119,6 @@ def _rows_schema(columns: Sequence[str], passthrough: str = "") -> str:
 
 # Archives given as table rows ------------------------------------------------
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One archive per task where possible: archives are few and large."""
-    ship_package(archives.sparkSession)
-    n = max(1, int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return archives.repartition(n, "path")
-
-
 def list_members(archives: DataFrame) -> DataFrame:
     """Every member of every archive: path, member, member_index, family (first match) and uncompressed bytes."""
     def fn(batches):
@@ -125,7 +130,8 @@ def list_members(archives: DataFrame) -> DataFrame:
                         if not info.is_dir():
                             out.append((path, info.filename, i, member_family(info.filename), info.file_size))
             yield pd.DataFrame(out, columns=["path", "member", "member_index", "family", "bytes"])
-    return _spread(archives.select("path", "content")).mapInPandas(fn, MEMBER_SCHEMA)
+    ship_package(archives.sparkSession)
+    return spread_if_narrow(archives.select("path", "content")).mapInPandas(fn, MEMBER_SCHEMA)
 
 
 def list_headers(archives: DataFrame, skip_damaged: bool = False) -> DataFrame:
@@ -148,7 +154,8 @@ def list_headers(archives: DataFrame, skip_damaged: bool = False) -> DataFrame:
                         for fam in fams:
                             out.extend((path, info.filename, i, fam, j, name) for j, name in enumerate(header))
             yield pd.DataFrame(out, columns=["path", "member", "member_index", "family", "column_index", "column_name"])
-    return _spread(archives.select("path", "content")).mapInPandas(fn, HEADER_SCHEMA)
+    ship_package(archives.sparkSession)
+    return spread_if_narrow(archives.select("path", "content")).mapInPandas(fn, HEADER_SCHEMA)
 
 
 def discover_columns(headers: DataFrame) -> list[str]:
@@ -158,47 +165,36 @@ def discover_columns(headers: DataFrame) -> list[str]:
 
 
 def scan_rows(archives: DataFrame, columns: Sequence[str], keep_arrived: bool = False,
-              members: DataFrame | None = None, names: Sequence[str] | None = None) -> DataFrame:
+              names: Sequence[str] | None = None, skip_damaged: bool = False) -> DataFrame:
     """CSV data rows of both families straight out of the archives, values as text.
 
     The result calls ``columns`` by ``names``, if given, so that members may have columns named like those that the scan adds.
-
-    Work is spread per member: the family members (from ``list_headers``
-    unless given) are joined to their archive's bytes and hashed on
-    (path, member), so one large archive is parsed by as many tasks as it has
-    family members.
+    A damaged archive is an error; with ``skip_damaged`` its rows end where the damage is found, and ``list_headers`` tells
+    which archives are whole.
     """
     cols = list(columns)
-    passthrough = "arrived TIMESTAMP" if keep_arrived else ""
     names = list(names or cols)
     result = ["path", "member", "member_index", "family", "src_row"] + (["arrived"] if keep_arrived else []) + names
-    if members is None:
-        members = list_headers(archives)
-    spark = archives.sparkSession
-    ship_package(spark)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = (members.select("path", "member", "member_index").distinct()
-             .join(archives.select("path", "content", *(["arrived"] if keep_arrived else [])), "path")
-             .repartition(n, "path", "member"))
+
+    def parsed(path: str, arrived: list, content: bytes) -> Iterator[list]:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for i, info in enumerate(zf.infolist()):
+                for family in [] if info.is_dir() else member_families(info.filename):
+                    for number, *values in _member_rows(zf, info, cols):
+                        yield [path, info.filename, i, family, number, *arrived, *values]
 
     def fn(batches):
         for pdf in batches:
-            arrived = pdf["arrived"] if keep_arrived else [None] * len(pdf)
-            for path, member, idx, content, arr in zip(pdf["path"], pdf["member"], pdf["member_index"],
-                                                       pdf["content"], arrived):
-                buf = []
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    info = zf.infolist()[int(idx)]
-                    for fam in member_families(info.filename):
-                        for rec in _member_rows(zf, info, cols):
-                            head = [path, info.filename, int(idx), fam, rec[0]] + ([arr] if keep_arrived else [])
-                            buf.append(head + rec[1:])
-                            if len(buf) >= ROWS_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=result)
-                                buf = []
-                if buf:
-                    yield pd.DataFrame(buf, columns=result)
-    return tasks.mapInPandas(fn, _rows_schema(names, passthrough))
+            for row in pdf.itertuples(index=False):
+                rows = parsed(row.path, [row.arrived] if keep_arrived else [], row.content)
+                if skip_damaged:
+                    rows = _until_damage(rows, row.content)
+                while part := list(islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(part, columns=result)
+
+    ship_package(archives.sparkSession)
+    wanted = archives.select("path", "content", *(["arrived"] if keep_arrived else []))
+    return spread_if_narrow(wanted).mapInPandas(fn, _rows_schema(names, "arrived TIMESTAMP" if keep_arrived else ""))
 
 
 def family_presence(archives: DataFrame) -> DataFrame:

@@ -222,3 +222,23 @@ def test_archives_merge_in_any_order_and_only_once(spark, archives):
     found = {r.open_id: r for r in opens_with_receipt_fields(one_by_one).collect()}
     assert (found[900].channel, found[900].matched) == ("shop", True)
     assert len(found) == one_by_one.read("open_events").count()
+
+
+def test_archives_are_parsed_where_they_are_read(spark, archives, tmp_path):
+    # At least as many scan partitions as the session has cores, as large tables have.
+    archives.crossJoin(spark.range(8)).drop("id").repartition(8).write.parquet(str(tmp_path / "archives"))
+    stored = spark.read.parquet(str(tmp_path / "archives"))
+    assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    for scan in (ZA.list_headers(stored), ZA.scan_rows(stored, ["id"])):
+        assert "Exchange" not in scan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_damage_ends_a_scan_early(spark):
+    # Made-up members: one whole archive whose text is not UTF-8, one archive cut short.
+    latin = io.BytesIO()
+    with zipfile.ZipFile(latin, "w") as zf:
+        zf.writestr("receipt_events.csv", "id\n1\n\xe9\n".encode("latin-1"))
+    table = lambda content: spark.createDataFrame([("a", dt.datetime(2024, 1, 1), content)], "path string, arrived timestamp, content binary")
+    assert ZA.scan_rows(table(make_zip(GOLDEN)[:300]), ["id"], skip_damaged=True).count() == 0
+    with pytest.raises(Exception, match="UnicodeDecodeError"):
+        ZA.scan_rows(table(latin.getvalue()), ["id"], skip_damaged=True).count()
