@@ -33,6 +33,7 @@ from receiptlens.plans.ledger import Ledger
 from receiptlens.plans.ledger import receipt_change_feed as changes_of_receipts
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
 from receiptlens.plans.pseudonyms import write_pseudonymous_tables
+from receiptlens.sinks import brand_archives as BRANDS
 from receiptlens.sinks import jdbc as JDBC
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.session import shared_dir
@@ -356,6 +357,11 @@ def accumulate_archives(spark: SparkSession, data_dir: str, namespace: str | Non
     return SEND.opens_with_receipt_fields(store)
 
 
+def export_brand_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each brand's receipts and their opens as a ZIP export of its own under ``root``, or in the shared checkpoint folder."""
+    return BRANDS.export_brand_archives(*current_tables(spark, data_dir), root or _state_root(spark, "brand-archives", data_dir))
+
+
 def resume_archive_loads(spark: SparkSession, data_dir: str, namespace: str = "engagement_resumed",
                          state_dir: str | None = None) -> DataFrame:
     """Resumable archive loads; the run log lives in the shared checkpoint folder unless given."""

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.cleaning import NA_TOKENS
 from receiptlens.session import ship_package
+from receiptlens.sources.stores import open_file, store_settings
 from receiptlens.sources.tables import spread_if_narrow
 
 # Family name -> token its member paths contain.
@@ -228,34 +229,20 @@ def report_missing_families(archives: DataFrame, headers: DataFrame) -> list[tup
 
 # Archives given as files -------------------------------------------------------
 
-def _arrow_uri(path: str) -> str:
-    if path.startswith("file:") and not path.startswith("file:///"):
-        return "file:///" + path[len("file:"):].lstrip("/")
-    if path.startswith("s3a://") or path.startswith("s3n://"):
-        return "s3://" + path.split("://", 1)[1]
-    return path
-
-
-def _open_archive(path: str):
-    from pyarrow import fs as pafs
-    filesystem, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
-    return filesystem.open_input_file(inner)
-
-
 def list_archive_files(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
     """Archive files under ``root`` whose file name matches ``glob``; contents are not read."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", "true").load(root).select("path", "length"))
 
 
-def list_file_members(files: DataFrame) -> DataFrame:
-    """Members of archive files, read from each file's central directory only."""
+def list_file_members(files: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """Members of archive files, read from each file's central directory only; ``settings`` tell how to reach the files' store."""
     ship_package(files.sparkSession)
     def fn(batches):
         for pdf in batches:
             out = []
             for path in pdf["path"]:
-                with _open_archive(path) as fh, zipfile.ZipFile(fh) as zf:
+                with open_file(path, settings) as fh, zipfile.ZipFile(fh) as zf:
                     for i, info in enumerate(zf.infolist()):
                         if not info.is_dir():
                             out.append((path, info.filename, i, member_family(info.filename), info.file_size))
@@ -264,7 +251,7 @@ def list_file_members(files: DataFrame) -> DataFrame:
         "spark.sql.shuffle.partitions"))), "path").mapInPandas(fn, MEMBER_SCHEMA)
 
 
-def scan_file_members(members: DataFrame, columns: Sequence[str]) -> DataFrame:
+def scan_file_members(members: DataFrame, columns: Sequence[str], settings: dict[str, str]) -> DataFrame:
     """CSV rows of family members; each task opens only the members it was given."""
     cols = list(columns)
     names = ["path", "member", "member_index", "family", "src_row"] + cols
@@ -276,7 +263,7 @@ def scan_file_members(members: DataFrame, columns: Sequence[str]) -> DataFrame:
                 if not fams:
                     continue
                 buf = []
-                with _open_archive(path) as fh, zipfile.ZipFile(fh) as zf:
+                with open_file(path, settings) as fh, zipfile.ZipFile(fh) as zf:
                     info = zf.infolist()[int(idx)]
                     for fam in fams:
                         for rec in _member_rows(zf, info, cols):
@@ -293,12 +280,12 @@ def scan_file_members(members: DataFrame, columns: Sequence[str]) -> DataFrame:
             .repartition(n, "path", "member").mapInPandas(fn, _rows_schema(cols)))
 
 
-def file_headers(members: DataFrame) -> DataFrame:
+def file_headers(members: DataFrame, settings: dict[str, str]) -> DataFrame:
     def fn(batches):
         for pdf in batches:
             out = []
             for path, member, idx in zip(pdf["path"], pdf["member"], pdf["member_index"]):
-                with _open_archive(path) as fh, zipfile.ZipFile(fh) as zf:
+                with open_file(path, settings) as fh, zipfile.ZipFile(fh) as zf:
                     info = zf.infolist()[int(idx)]
                     header = _member_header(zf, info)
                 for fam in member_families(member):
@@ -314,13 +301,13 @@ def scan_archive_folder(spark: SparkSession, root: str, glob: str = "*.zip",
     """CSV rows of both families from every archive file under ``root`` matching ``glob``.
 
     ``path`` is the file's path relative to ``root``.  Members are read in
-    place with ranged reads (``pyarrow.fs``; object stores take their
-    credentials from the usual environment or instance configuration).
+    place with ranged reads; object stores take their credentials from the
+    session's Hadoop settings, or else from the usual environment.
     """
-    files = list_archive_files(spark, root, glob)
-    members = list_file_members(files)
-    cols = list(columns) if columns else discover_columns(file_headers(members))
-    rows = scan_file_members(members, cols)
+    settings = store_settings(spark, root)
+    members = list_file_members(list_archive_files(spark, root, glob), settings)
+    cols = list(columns) if columns else discover_columns(file_headers(members, settings))
+    rows = scan_file_members(members, cols, settings)
     prefix = root.rstrip("/") + "/"
     prefix = ("file:" + prefix) if prefix.startswith("/") else prefix
     rel = F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(

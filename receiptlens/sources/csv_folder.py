@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.cleaning import na_null
 from receiptlens.session import ship_package
+from receiptlens.sources.stores import open_file, store_settings
 
 
-def _first_line(path: str) -> str:
-    from receiptlens.sources.archives import _open_archive
-    with _open_archive(path) as fh:
+def _first_line(path: str, settings: dict[str, str]) -> str:
+    with open_file(path, settings) as fh:
         head = bytearray()
         while chunk := fh.read(65536):
             head += chunk
@@ -33,10 +33,11 @@ def file_headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path"))
     ship_package(spark)
+    settings = store_settings(spark, folder)
 
     def fn(batches):
         for pdf in batches:
-            yield pd.DataFrame({"path": pdf["path"], "header": [_first_line(p) for p in pdf["path"]]})
+            yield pd.DataFrame({"path": pdf["path"], "header": [_first_line(p, settings) for p in pdf["path"]]})
     return files.mapInPandas(fn, "path STRING, header STRING")
 
 
