@@ -31,7 +31,7 @@ from receiptlens.plans import report as R
 from receiptlens.plans import sendings as SEND
 from receiptlens.plans.ledger import Ledger
 from receiptlens.plans.ledger import receipt_change_feed as changes_of_receipts
-from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families, reconcile
+from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, all_tables, load_families, reconcile
 from receiptlens.plans.pseudonyms import write_pseudonymous_tables
 from receiptlens.sinks import brand_archives as BRANDS
 from receiptlens.sinks import jdbc as JDBC
@@ -430,10 +430,7 @@ def export_jdbc(spark: SparkSession, data_dir: str, url: str | None = None, sche
     """
     target = JDBC.JdbcTarget.from_env(url=url, schema=schema, user=user, password=password)
     load_families(spark, T.raw_receipts(spark, data_dir, every_column=True), T.raw_opens(spark, data_dir, every_column=True), namespace)
-    store = TableStore(spark, namespace)
-    names = ["receipt_events", "receipt_events_historical", "open_events", "open_events_historical"]
-    tables = {n: store.read(n) for n in names if store.exists(n)}
-    return JDBC.export_tables(spark, tables, target)
+    return JDBC.export_tables(spark, all_tables(TableStore(spark, namespace)), target)
 
 
 def opens_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,17 +134,19 @@ def _ordered(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.col("interactions").desc(), F.col(key).asc_nulls_last())
 
 
+def interactions_by(counted: DataFrame, key: str) -> DataFrame:
+    """Opens per value of ``key``, most first, from receipts with their ``n_opens`` (NULL if unopened)."""
+    paired = counted.where(F.col("n_opens").isNotNull())
+    return _ordered(paired.groupBy(key).agg(F.sum("n_opens").cast("bigint").alias("interactions")), key)
+
+
 def brand_interactions(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    paired = _pair_counts(receipts.select("id", "brand_id"), opens, "inner")
-    out = paired.groupBy("brand_id").agg(F.sum("n_opens").cast("bigint").alias("interactions"))
-    return _ordered(out, "brand_id")
+    return interactions_by(_pair_counts(receipts.select("id", "brand_id"), opens, "inner"), "brand_id")
 
 
 def domain_interactions(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     doms = receipts.select("id", C.email_domain("email_address").alias("email_domain"))
-    paired = _pair_counts(doms, opens, "inner")
-    out = paired.groupBy("email_domain").agg(F.sum("n_opens").cast("bigint").alias("interactions"))
-    return _ordered(out, "email_domain")
+    return interactions_by(_pair_counts(doms, opens, "inner"), "email_domain")
 
 
 def distinct_opened_ids(opens: DataFrame) -> DataFrame:

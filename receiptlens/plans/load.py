@@ -110,6 +110,16 @@ def load_families(spark: SparkSession, raw_receipts: DataFrame | None, raw_opens
     return publish_families(store, [stage_family(store, ranked, table, stored_schema(ranked), run_id) for table, ranked in families], label)
 
 
+def all_tables(store: TableStore) -> dict[str, DataFrame]:
+    """Current and history tables of both families; a history that no load had to write is an empty table."""
+    tables = {}
+    for table in (RECEIPTS_TABLE, OPENS_TABLE):
+        tables[table] = store.read(table)
+        tables[table + HISTORY_SUFFIX] = (store.read(table + HISTORY_SUFFIX) if store.exists(table + HISTORY_SUFFIX) else
+                                          tables[table].withColumn("row_num", F.lit(None).cast("bigint")).where(F.lit(False)))
+    return tables
+
+
 def load_and_count_opens(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame, namespace: str) -> DataFrame:
     """Load both families, then give every current receipt, with all its columns, and its number of ``opens``."""
     load_families(spark, raw_receipts, raw_opens, namespace)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
+from receiptlens.operators.median import amount_stats
 from receiptlens.operators.quality import quarantined_rows
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE, load_families
 from receiptlens.sinks.catalog import TableStore
@@ -22,25 +23,27 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 
 def engagement_summary(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    """All engagement questions on current tables, as one row."""
-    top_brand = (E.brand_interactions(receipts, opens).limit(1)
-                 .select(F.col("brand_id").alias("top_brand_id"),
-                         F.col("interactions").alias("top_brand_interactions")))
-    top_domain = (E.domain_interactions(receipts, opens).limit(1)
-                  .select(F.col("email_domain").alias("top_domain"),
-                          F.col("interactions").alias("top_domain_interactions")))
-    # A constant row keeps the tops NULL (rather than dropping the row) when nothing is paired.
-    base = receipts.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    """All engagement questions on current tables, as one row.
+
+    Opens are counted per receipt once and joined to the receipts once; both
+    results are checkpointed, as every question reads them.
+    """
+    per_receipt = opens.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("n_opens"), F.count("id").alias("n_open_ids")).checkpoint()
+    references = per_receipt.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("receipt_id").isNull()).alias("without_id")).first()
+    counted = (receipts.select("id", "brand_id", "trans_amt", C.email_domain("email_address").alias("email_domain"))
+               .join(per_receipt, F.col("id") == F.col("receipt_id"), "left").drop("receipt_id").checkpoint())
+    # As in NOT IN, no receipt is known to be unopened if an open lacks its receipt id, nor is one without an id if there are opens.
+    unopened = F.lit(references["without_id"] == 0) & (F.col("id").isNotNull() | F.lit(references["all"] == 0))
+    kind = F.when(F.col("n_opens").isNotNull(), "opened").when(unopened, "unopened")
+    amounts = amount_stats(counted.select(kind.alias("kind"), "trans_amt").where("kind IS NOT NULL"), "trans_amt", ["kind"])
+    tops = [E.interactions_by(counted, key).limit(1).select(F.col(key).alias(name), F.col("interactions").alias(f"{top}_interactions"))
+            for key, name, top in (("brand_id", "top_brand_id", "top_brand"), ("email_domain", "top_domain", "top_domain"))]
     return _one_row(
-        base,
-        E.avg_opens_all_receipts(receipts, opens).select(F.col("avg_opens").alias("avg_opens_all")),
-        E.avg_opens_opened_receipts(opens).select(F.col("avg_opens").alias("avg_opens_opened")),
-        E.opened_amount_stats(receipts, opens).select(F.col("trans_amt_avg").alias("opened_avg"),
-                                                      F.col("trans_amt_median").alias("opened_median")),
-        E.unopened_amount_stats(receipts, opens).select(F.col("trans_amt_avg").alias("unopened_avg"),
-                                                        F.col("trans_amt_median").alias("unopened_median")),
-        top_brand, top_domain,
-    ).drop("_k")
+        counted.agg(F.avg(F.coalesce("n_open_ids", F.lit(0))).alias("avg_opens_all")),
+        per_receipt.agg(F.avg("n_open_ids").alias("avg_opens_opened")),
+        amounts.agg(*[F.max(F.when(F.col("kind") == of, F.col(value))).alias(f"{of}_{value}")
+                      for of in ("opened", "unopened") for value in ("avg", "median")]),
+        *tops)
 
 
 def engagement_report(spark: SparkSession, raw_receipts: DataFrame, raw_opens: DataFrame,

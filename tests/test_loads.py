@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from receiptlens.plans.load import load_families
+from receiptlens.plans.load import all_tables, load_families
 from receiptlens.plans.report import engagement_report, load_with_quarantine
 from receiptlens.sinks.catalog import TableStore
 
@@ -114,3 +114,12 @@ def test_questions_without_any_open(spark):
     assert unopened.count() == receipts.count() == 7
     assert unopened.where("id IS NULL").count() == 1
     assert E.brand_interactions(receipts, opens).count() == 0
+
+
+def test_all_tables_has_a_history_even_if_none_was_written(spark):
+    receipts, opens = raw(spark)
+    load_families(spark, receipts.where("src_file = 'r1.csv'"), opens, "load_all")
+    tables = all_tables(TableStore(spark, "load_all"))
+    assert {name: df.count() for name, df in tables.items()} == {
+        "receipt_events": 3, "receipt_events_historical": 0, "open_events": 7, "open_events_historical": 1}
+    assert tables["receipt_events_historical"].columns == [*tables["receipt_events"].columns, "row_num"]

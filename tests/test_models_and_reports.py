@@ -10,6 +10,7 @@ from receiptlens import jobs
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
 from receiptlens.plans import propensity as P
+from receiptlens.plans.report import engagement_summary
 from receiptlens.sources import tables as T
 
 
@@ -77,3 +78,15 @@ def test_header_fields_keep_only_string_values(spark):
         key = tuple(v if isinstance(v, str) else None for v in (obj.get("client"), obj.get("user_agent")))
         expected[key] = expected.get(key, 0) + 1
     assert got == expected
+
+
+def test_summary_equals_the_single_questions(spark, sf0001):
+    receipts, opens = (df.checkpoint() for df in jobs.current_tables(spark, sf0001))
+    whole = receipts.unionByName(receipts.limit(1).withColumn("id", F.lit(None).cast("long")))
+    keyed = opens.where("receipt_id IS NOT NULL")
+    parts = [E.avg_opens_all_receipts(whole, keyed), E.avg_opens_opened_receipts(keyed), E.opened_amount_stats(whole, keyed),
+             E.unopened_amount_stats(whole, keyed), E.brand_interactions(whole, keyed), E.domain_interactions(whole, keyed)]
+    assert list(engagement_summary(whole, keyed).first()) == pytest.approx([value for part in parts for value in part.first()])
+    # An open without a receipt id leaves no receipt that is known to be unopened.
+    unsure = engagement_summary(whole, keyed.unionByName(keyed.limit(1).withColumn("receipt_id", F.lit(None).cast("long")))).first()
+    assert (unsure.unopened_avg, unsure.unopened_median) == (None, None) and unsure.opened_avg is not None
