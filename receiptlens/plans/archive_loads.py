@@ -14,7 +14,7 @@ archives.  Because every run replaces the tables completely, the tables after
 a sequence of runs are those of the last loaded archive in arrival order; only
 that run's tables are written.  ``resume_archive_loads`` processes archives in
 arrival-ordered chunks with a durable run log, so a stopped job restarts where
-it left off.
+it left off.  The chunks grow, so their number stays small.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -278,6 +278,15 @@ def _chunk_name(paths: list[str]) -> str:
     return hashlib.sha1(json.dumps(paths).encode()).hexdigest()[:16]
 
 
+def growing_chunks(paths: list[str], done: int, least: int = 1) -> Iterator[list[str]]:
+    """Split ``paths`` in order; each chunk is as large as all that was done before it, and holds ``least`` paths at least."""
+    start = 0
+    while start < len(paths):
+        chunk = paths[start:start + max(least, done + start)]
+        yield chunk
+        start += len(chunk)
+
+
 def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: str, state_dir: str,
                          root: str | None = None, chunk_size: int = 1) -> DataFrame:
     """Load archives in arrival order, chunk by chunk, resuming after the last completed chunk.
@@ -287,8 +296,10 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
     written after the tables).  A restart reads the log, re-points the tables
     at the last completed chunk's files, skips the archives already done and
     redoes an interrupted chunk from its start.  Re-running a chunk gives the
-    same outcome rows, so nothing is counted twice.  By default each run is
-    logged on its own; larger chunks save time where there are many small archives.
+    same outcome rows, so nothing is counted twice.  The runs of a chunk are
+    computed together and end together.  A chunk is as large as all chunks before
+    it (``chunk_size`` archives at least), so a stop never costs more work than was
+    already logged, and many small archives don't need a job each.
     """
     store = TableStore(spark, namespace, root)
     store.ensure_namespace()
@@ -300,8 +311,7 @@ def resume_archive_loads(spark: SparkSession, archives: DataFrame, namespace: st
     # The archive list (path and arrival time only) is metadata: one short row per archive.
     order = [r["path"] for r in archives.select("path", "arrived").orderBy("arrived", "path").collect()]
     todo = [p for p in order if p not in done_paths]
-    for start in range(0, len(todo), chunk_size):
-        chunk = todo[start:start + chunk_size]
+    for chunk in growing_chunks(todo, len(done_paths), chunk_size):
         load_chunk(spark, store, archives.where(F.col("path").isin(chunk)), log_dir, _chunk_name(chunk))
     final = _read_log(spark, log_dir)
     if final is None:

@@ -180,6 +180,14 @@ def test_resume_skips_completed_runs(spark, archives, tmp_path):
     assert TableStore(spark, "arch_t2").read("open_events").count() == 7
 
 
+def test_many_archives_need_few_chunks():
+    paths = [str(n) for n in range(1000)]
+    chunks = list(AL.growing_chunks(paths, done=0))
+    assert sum(chunks, []) == paths and [len(c) for c in chunks[:4]] == [1, 1, 2, 4]
+    assert len(chunks) == 11
+    assert [len(c) for c in AL.growing_chunks(paths, done=600)] == [600, 400]
+
+
 def test_scan_from_files_equals_scan_from_table(spark, archives, tmp_path):
     root = tmp_path / "landing"
     for r in archives.collect():
