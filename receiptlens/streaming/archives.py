@@ -29,8 +29,11 @@ def _root_prefix(folder: str) -> str:
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, namespace: str, state_root: str, checkpoint: str,
-                          glob: str = "*.zip", archives_per_trigger: int = 1) -> DataFrame:
-    """Load every new archive under ``folder`` exactly once; returns the outcome rows so far."""
+                          glob: str = "*.zip", archives_per_trigger: int = 64) -> DataFrame:
+    """Load every new archive under ``folder`` exactly once; returns the outcome rows so far.
+
+    Archives that wait already are loaded together, up to ``archives_per_trigger`` of them; one that lands alone is loaded at once.
+    """
     stream = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
               .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", archives_per_trigger).load(folder))

@@ -10,6 +10,7 @@ from receiptlens.plans import archive_loads as AL
 from receiptlens.plans.sendings import merge_archives, opens_with_receipt_fields
 from receiptlens.sinks.catalog import TableStore
 from receiptlens.sources import archives as ZA
+from receiptlens.streaming.archives import stream_archive_ingest
 
 from conftest import rows, same_rows
 
@@ -188,6 +189,17 @@ def test_many_archives_need_few_chunks():
     assert [len(c) for c in AL.growing_chunks(paths, done=600)] == [600, 400]
 
 
+def test_waiting_archives_are_loaded_together(spark, archives, tmp_path):
+    for r in archives.collect():
+        target = tmp_path / "landing" / r["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r["content"])
+    state = tmp_path / "state"
+    got = stream_archive_ingest(spark, str(tmp_path / "landing"), "arch_streamed", str(state), str(tmp_path / "checkpoint"))
+    assert same_rows(rows(got), rows(AL.load_archives(spark, archives, "arch_at_once")))
+    assert len(list((state / "run_log").glob("chunk=*"))) == 1
+
+
 def test_scan_from_files_equals_scan_from_table(spark, archives, tmp_path):
     root = tmp_path / "landing"
     for r in archives.collect():
