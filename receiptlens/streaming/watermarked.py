@@ -1,92 +1,66 @@
 """Open de-duplication with bounded state.
 
-Each open id keeps one state entry: its newest version so far (newest event
-time, then source file and row).  When the event-time watermark passes that
-version's time plus the allowed delay, the version is emitted and the state
-entry dropped, so state holds only ids seen within the delay.  A version whose
-event time is already behind the watermark when it arrives is dropped: this
-is the price of bounded state, traded against ``stream_dedup``, which keeps
-every id forever and never drops a late row.
+The newest version of each open id is held until the watermark (the newest event
+time seen in earlier micro-batches, less the allowed delay) passes that version's
+time plus the delay.  Then it is emitted and forgotten, so only ids seen within
+the delay are held.  A version whose event time is already behind the watermark
+when it arrives is dropped: this is the price of bounded state, traded against
+``stream_dedup``, which keeps every id forever and never drops a late row.
+
+Held versions are stored as files between micro-batches, so they take no memory.
+Each micro-batch writes one part with those that it emits and those that it
+still holds, and commits it with its number; a micro-batch that is replayed
+after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from receiptlens.operators import families as FAM
-from receiptlens.session import ship_package
-from receiptlens.streaming.engagement import OPEN_RAW_COLS, raw_stream
-
-OUTPUT_SCHEMA = "id BIGINT, date TIMESTAMP_NTZ, receipt_id BIGINT, headers STRING, src_file STRING, src_row BIGINT"
-STATE_SCHEMA = "id BIGINT, event_us BIGINT, receipt_id BIGINT, headers STRING, src_file STRING, src_row BIGINT"
-
-
-def _newer(a: tuple, b: tuple | None) -> bool:
-    """Version order: newer event time first (missing last), then smaller (src_file, src_row)."""
-    if b is None:
-        return True
-    ta, tb = a[1], b[1]
-    if ta is not None and (tb is None or ta > tb):
-        return True
-    if ta == tb or (ta is None and tb is None):
-        return (a[4], a[5]) < (b[4], b[5])
-    return False
+from receiptlens.operators import versions as V
+from receiptlens.plans.incremental import IDENTITY, StateStore, columns_of
+from receiptlens.plans.load import OPEN_SCHEMA
+from receiptlens.streaming.engagement import OPEN_RAW_COLS, drain, raw_stream
 
+# ``due``: when the watermark passes this, the version is emitted.
+PART_SCHEMA = OPEN_SCHEMA + ", due TIMESTAMP_NTZ, emitted BOOLEAN"
 
-def _nullable(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
-
-def _keep_newest(delay_ms: int):
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            row = state.get
-            state.remove()
-            ts = pd.to_datetime(row[1], unit="us") if row[1] is not None else None
-            yield pd.DataFrame([(row[0], ts, row[2], row[3], row[4], row[5])],
-                               columns=["id", "date", "receipt_id", "headers", "src_file", "src_row"])
-            return
-        best = tuple(state.get) if state.exists else None
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in pdfs:
-            for rec in pdf.itertuples(index=False):
-                ev = _nullable(rec.event_us)
-                ev = int(ev) if ev is not None else None
-                if ev is not None and watermark_us > 0 and ev < watermark_us:
-                    continue
-                cand = (_nullable(rec.id), ev, _nullable(rec.receipt_id), _nullable(rec.headers),
-                        rec.src_file, int(rec.src_row))
-                if _newer(cand, best):
-                    best = cand
-        if best is not None:
-            state.update(best)
-            base_ms = best[1] // 1000 if best[1] is not None else state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(max(base_ms, state.getCurrentWatermarkMs()) + delay_ms)
-        yield pd.DataFrame(columns=["id", "date", "receipt_id", "headers", "src_file", "src_row"])
-    return fn
+def _advance(store: StateStore, rows: DataFrame | None, epoch: int, delay: timedelta) -> None:
+    """Merge arriving rows into the held versions and emit those that the watermark has passed."""
+    number, state = store.latest()
+    parts = state.get("parts", [])
+    watermark = datetime.fromisoformat(state["newest"]) - delay if state.get("newest") else None
+    passed = F.lit(watermark or datetime(1970, 1, 1)).cast("timestamp_ntz")
+    held = store.read_many(parts[-1:], PART_SCHEMA).where("NOT emitted").drop("emitted")
+    if rows is not None:
+        # Opens without a date are held for the delay from now on.
+        arrived = rows.withColumn("due", F.coalesce("date", passed) + F.make_dt_interval(secs=F.lit(delay.total_seconds())))
+        if watermark:
+            arrived = arrived.where(F.col("date").isNull() | (F.col("date") >= passed))
+        held = V.current_versions(held.unionByName(arrived))
+    part = store.write(held.withColumn("emitted", F.col("due") < passed).select(*columns_of(PART_SCHEMA)), "versions")
+    newest = store.read(part, PART_SCHEMA).agg(F.max("date")).first()[0]
+    known = [state["newest"]] if state.get("newest") else []
+    state = {"epoch": epoch, "parts": [*parts, part], "newest": max([*known, *([newest.isoformat(timespec="microseconds")] if newest else [])], default=None)}
+    store.commit(number + 1, state)
 
 
 def stream_open_dedup_watermarked(spark: SparkSession, opens_folder: str, output: str, checkpoint: str,
-                                  delay: str = "1 day", delay_ms: int = 86_400_000) -> DataFrame:
+                                  delay: timedelta = timedelta(days=1)) -> DataFrame:
     """Emit the newest version of each open id once the watermark passes it; returns what was emitted."""
-    ship_package(spark)
-    raw = raw_stream(spark, None, opens_folder).select(*OPEN_RAW_COLS)
-    prepared = FAM.prepare_opens(raw, extra=["src_file", "src_row"])
-    # Event time as an instant: the UTC wall-clock date read as UTC, whatever the session zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    timed = prepared.withColumn("event_us", F.timestamp_diff("MICROSECOND", epoch, F.col("date"))).withColumn(
-        "event_time", F.timestamp_micros("event_us"))
-    deduped = (timed.withWatermark("event_time", delay)
-               .select("id", "event_us", "receipt_id", "headers", "src_file", "src_row", "event_time")
-               .groupBy("id")
-               .applyInPandasWithState(_keep_newest(delay_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
-    q = (deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
+    store = StateStore(spark, output)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if epoch > store.latest()[1].get("epoch", -1):
+            _advance(store, FAM.finish_opens(FAM.prepare_opens(batch.select(*OPEN_RAW_COLS), extra=IDENTITY)), epoch, delay)
+
+    drain(raw_stream(spark, None, opens_folder), handle, checkpoint)
+    state = store.latest()[1]
+    if state:  # the last micro-batch has moved the watermark
+        _advance(store, None, state["epoch"], delay)
+    return store.read_many(store.latest()[1].get("parts", []), PART_SCHEMA).where("emitted").select(*columns_of(OPEN_SCHEMA))
