@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
+from receiptlens.operators.families import quoted
+from receiptlens.operators.lookups import look_up
 from receiptlens.plans.load import HISTORY_SUFFIX, OPENS_TABLE, RECEIPTS_TABLE
 from receiptlens.session import ensure_checkpoint_dir
 from receiptlens.sinks.catalog import TableStore
@@ -22,6 +24,16 @@ from receiptlens.sinks.catalog import TableStore
 LOG = logging.getLogger(__name__)
 
 
+def _marked(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """``rows`` with ``_erased``: whether ``key`` is among the values of ``listed``, a frame of one column without repeats.
+
+    Rows without a key stay where they are, and those of a key that very many share are not gathered in one task.
+    """
+    table = listed.toDF("_key").withColumn("_found", F.lit(True))
+    found = look_up(rows.withColumn("_key", key), table, "_key")
+    return found.withColumn("_erased", F.coalesce("_found", F.lit(False))).drop("_key", "_found")
+
+
 def erase_recipients(store: TableStore, requests: DataFrame) -> DataFrame:
     """Erase the ``recipient`` addresses in ``requests``, in any case, from receipts and opens and their histories.
 
@@ -42,23 +54,21 @@ def erase_recipients(store: TableStore, requests: DataFrame) -> DataFrame:
     log, marked = None, {}
     for table in receipts + opens:
         rows = store.read(table)
-        rows = rows.join(gone, F.col("id" if table in receipts else "receipt_id") == F.col("gone_id"), "left")
-        erased = F.col("gone_id").isNotNull()
         if table in receipts:
-            without_id = F.when(F.col("id").isNull(), C.recipient("email_address"))
-            rows = rows.join(asked, without_id == F.col("asked"), "left")
-            erased = erased | F.col("asked").isNotNull()
-        marked[table] = (rows, erased)
-        places = rows.where(erased).select(F.lit(table).alias("table_name"), "src_file", "src_row")
+            marked[table] = _marked(rows.where("id IS NOT NULL"), F.col("id"), gone).unionByName(
+                _marked(rows.where("id IS NULL"), C.recipient("email_address"), asked))
+        else:
+            marked[table] = _marked(rows, F.col("receipt_id"), gone)
+        places = marked[table].where("_erased").select(F.lit(table).alias("table_name"), "src_file", "src_row")
         log = places if log is None else log.unionByName(places)
     log = log.checkpoint()
     if log.isEmpty():
         return log
     run_id, locations, schemas = store.new_run_id(), {}, {}
-    for table, (rows, erased) in marked.items():
+    for table, rows in marked.items():
         before = store.read(table)
         locations[table], schemas[table] = store.new_run_dir(table, run_id), before.schema.toDDL()
-        store.write_files(rows.where(~erased).select(*[rows[f"`{c}`"] for c in before.columns]), locations[table])
+        store.write_files(rows.where("NOT _erased").select(*map(quoted, before.columns)), locations[table])
     store.publish(locations, schemas)
     for folder in store.clear(versions=1):
         LOG.warning("files of an earlier run still hold erased rows; delete %s", folder)

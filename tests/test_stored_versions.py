@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from receiptlens.plans import erasure
 from receiptlens.plans.erasure import erase_recipients
 from receiptlens.plans.load import load_families
 from receiptlens.plans.sendings import receive_files
@@ -75,6 +76,13 @@ def test_erased_people_are_in_no_table_and_no_file(spark):
     assert erase_recipients(store, spark.createDataFrame([("bo@b.example",)], "recipient string")).count() == 0
 
 
+def test_rows_without_a_listed_key_are_not_gathered_in_one_task(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "CAST(NULL AS STRING) AS address")
+    marked = erasure._marked(rows, F.col("address"), spark.createDataFrame([("bo@b.example",)], "asked string"))
+    spread = marked.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in spread) == 4000 and max(r["count"] for r in spread) == 1000
+
+
 def test_a_load_is_taken_back_and_old_versions_are_cleared(spark):
     raw = spark.createDataFrame(RECEIPTS, R_SCHEMA), spark.createDataFrame(OPENS, O_SCHEMA)
     held = []
