@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from receiptlens.functions import cleaning as C
 from receiptlens.operators.engagement import header_field
 from receiptlens.operators.lookups import look_up
 from receiptlens.plans.load import OPENS_TABLE, RECEIPTS_TABLE
+from receiptlens.session import shared_dir
 from receiptlens.sinks.catalog import TableStore
 
 #: After the '@' of a bare address: a literal in brackets, which may hold an '@' itself, or a name.
@@ -45,11 +47,15 @@ def token(column: str, secret: str) -> Column:
 def pseudonymous_receipts(receipts: DataFrame, secret: str, least_recipients: int = 5) -> DataFrame:
     """Receipts with a token for their recipient, and the recipient's domain if ``least_recipients`` share it."""
     known = receipts.select("id", "date", "brand_id", "trans_amt", C.recipient("email_address").alias("recipient"))
-    known = known.withColumn("email_domain", F.regexp_extract("recipient", DOMAIN, 1))
-    shared = (known.where("recipient IS NOT NULL").select("email_domain", "recipient").distinct()
+    # Four steps below read the rows. They are resolved once and kept with tokens, not addresses.
+    folder = shared_dir(receipts.sparkSession, "receiptlens", "pseudonyms", uuid.uuid4().hex)
+    known.select("id", "date", "brand_id", "trans_amt", token("recipient", secret).alias("recipient_token"),
+                 F.regexp_extract("recipient", DOMAIN, 1).alias("email_domain")).write.parquet(folder)
+    known = receipts.sparkSession.read.parquet(folder)
+    shared = (known.where("recipient_token IS NOT NULL").select("email_domain", "recipient_token").distinct()
               .groupBy("email_domain").agg(F.count(F.lit(1)).alias("recipients")).where(F.col("recipients") >= least_recipients))
     return look_up(known, shared, "email_domain").select(
-        "id", "date", "brand_id", "trans_amt", token("recipient", secret).alias("recipient_token"),
+        "id", "date", "brand_id", "trans_amt", "recipient_token",
         F.when(F.col("recipients").isNotNull(), F.col("email_domain")).alias("email_domain"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from receiptlens.operators import engagement as E
 from receiptlens.operators.lookups import look_up
 from receiptlens.operators.readings import automatic_opens, reading_sessions
-from receiptlens.plans.pseudonyms import write_pseudonymous_tables
+from receiptlens.plans.pseudonyms import pseudonymous_receipts, write_pseudonymous_tables
 from receiptlens.sinks.catalog import TableStore
 
 from conftest import rows, same_rows
@@ -78,3 +78,12 @@ def test_shared_copies_hide_recipients_but_keep_the_answers(spark):
     assert rows(E.brand_interactions(store.read("receipt_events"), copied)) == rows(E.brand_interactions(receipts, opens))
     with pytest.raises(ValueError):
         write_pseudonymous_tables(store, receipts, opens, "")
+
+
+def test_recipients_are_worked_out_once(spark):
+    # Made-up receipts.
+    receipts = spark.createDataFrame([(1, None, 1, 2.0, "ann@a.example")], "id long, date timestamp_ntz, brand_id long, trans_amt double, email_address string")
+    shared = pseudonymous_receipts(receipts, "made-up secret", least_recipients=1)
+    assert shared.first().email_domain == "a.example"
+    files = shared.inputFiles()
+    assert files and not any(b"ann@" in open(f.removeprefix("file://"), "rb").read() for f in files)
