@@ -9,6 +9,8 @@ distributed like any other job, and its predicted probability is the score.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
+from receiptlens.session import shared_dir
+
+FEATURES = ("f_brand", "f_domain", "f_hour", "f_weekday", "f_log_amount", "f_amount_missing")
 
 
 def labelled_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
@@ -51,7 +56,10 @@ def propensity_pipeline(reg: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 def fit_and_score(receipts: DataFrame, opens: DataFrame, model_path: str, holdout_every: int = 5) -> DataFrame:
     """Fit on receipts whose id is not a multiple of ``holdout_every``, save the model, score the others."""
-    data = labelled_receipts(receipts, opens)
+    # Indexing, fitting and scoring each read the features, which are therefore worked out once.
+    folder = shared_dir(receipts.sparkSession, "receiptlens", "propensity", uuid.uuid4().hex)
+    labelled_receipts(receipts, opens).select("id", *FEATURES, "label").write.parquet(folder)
+    data = receipts.sparkSession.read.parquet(folder)
     held = F.pmod(F.col("id"), F.lit(holdout_every)) == 0
     model = propensity_pipeline().fit(data.where(~held))
     model.write().overwrite().save(model_path)

@@ -20,6 +20,7 @@ def test_propensity_held_out_accuracy_and_saved_model(spark, data_root, tmp_path
     scores = P.fit_and_score(r, o, str(tmp_path / "model"))
     labels = E.with_open_counts(r.where(F.col("id").isNotNull()), o).select(
         "id", F.col("opened").cast("double").alias("label"))
+    assert scores.inputFiles() and not any(d in f for f in scores.inputFiles())  # features are worked out once and kept
     held = scores.join(labels, "id")
     assert held.count() >= 1000
     assert held.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
