@@ -3,7 +3,7 @@
 Raw rows arrive as files in a folder per family; both folders are read as one
 stream (a ``family`` column tells them apart).  Every micro-batch is handed to
 ``foreachBatch``, which runs one committed round of the incremental
-maintenance in ``receiptlens.plans.incremental``: versions are merged, then the
+maintenance in ``receiptlens.plans.incremental``: rows are added, then the
 maintained results (interaction counts, hourly counts, the denormalised opens
 table) are updated from the round's changes and everything is committed
 together.  Rows count however late they arrive, because versions are resolved
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
 from receiptlens.operators import engagement as E
+from receiptlens.operators import versions as V
 from receiptlens.plans import incremental as INC
 
 RAW_RECEIPT_SCHEMA = ("id BIGINT, date STRING, brand_id BIGINT, trans_amt STRING, email_address STRING, "
@@ -73,13 +74,8 @@ def _family_rows(batch: DataFrame, family: str) -> DataFrame | None:
 
 
 def maintain(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
-             count_keys: tuple[str, ...] = (), extras: tuple = (), fail_on_bad_date: bool = True,
-             buckets: int | None = None) -> INC.StateStore:
-    """Run the incremental maintenance on every micro-batch of ``stream``.
-
-    ``buckets`` fixes the state's bucket count when the state is new (default:
-    the session's shuffle partitions); size it to the expected table size.
-    """
+             count_keys: tuple[str, ...] = (), extras: tuple = (), fail_on_bad_date: bool = True) -> INC.StateStore:
+    """Run the incremental maintenance on every micro-batch of ``stream``."""
     store = INC.StateStore(spark, state_root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -87,7 +83,7 @@ def maintain(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint
         if r is None and o is None:
             return
         INC.run_round(store, r, o, count_keys=count_keys, files=[f"epoch:{epoch}"],
-                      fail_on_bad_date=fail_on_bad_date, extras=extras, buckets=buckets)
+                      fail_on_bad_date=fail_on_bad_date, extras=extras)
 
     drain(stream, handle, checkpoint)
     return store
@@ -98,106 +94,67 @@ def maintain(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint
 HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, receipt_id BIGINT, n BIGINT"
 
 
-def _hour(ts):
-    return C.hour_start(ts)
-
-
-def _replace_buckets(entry: dict, scope: list[int], written: dict) -> dict:
-    out = {b: p for b, p in entry.items() if int(b) not in scope}
-    out.update(written)
-    return out
-
-
-def hourly_changes(store: INC.StateStore, state: dict, receipt_changes: DataFrame, open_changes: DataFrame) -> dict:
-    """Opens per (hour, receipt id) updated from changed opens: old hour -1, new hour +1.
-
-    Only the hour buckets that changed opens fall into are read and rewritten.
-    """
-    minus = (open_changes.where(F.col("old").isNotNull() & F.col("old.date").isNotNull())
-             .select(_hour(F.col("old.date")).alias("window_start"), F.col("old.receipt_id").alias("receipt_id"),
-                     F.lit(-1).cast("bigint").alias("n")))
-    plus = (open_changes.where(F.col("new.date").isNotNull())
-            .select(_hour(F.col("new.date")).alias("window_start"), F.col("new.receipt_id").alias("receipt_id"),
-                    F.lit(1).cast("bigint").alias("n")))
-    delta = minus.unionByName(plus)
-    entry = dict(state.get("hourly", {}))
-    nb = INC.bucket_count(state)
-    scope = INC.buckets_of(delta, "window_start", nb)
-    old = store.read_bucketed(entry, HOURLY_SCHEMA, scope)
-    new = (old.unionByName(delta).groupBy("window_start", "receipt_id")
-           .agg(F.sum("n").cast("bigint").alias("n")).where("n != 0"))
-    return {"hourly": _replace_buckets(entry, scope, store.write_bucketed(new, "hourly", "window_start", nb))}
+def hourly_changes(store: INC.StateStore, state: dict) -> None:
+    """Add how the opens per (hour, receipt id) moved: one less in an open's old hour, one more in its new one."""
+    moved = INC.changed_opens(store, state).where("date IS NOT NULL").groupBy(C.hour_start("date").alias("window_start"), "receipt_id")
+    store.append(state, "hourly", moved.agg(F.sum("n").alias("n")).where("n != 0"), HOURLY_SCHEMA)
 
 
 def hourly_of(store: INC.StateStore, state: dict) -> DataFrame:
-    h = store.read_bucketed(state.get("hourly"), HOURLY_SCHEMA)
-    return h.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("opens"),
-                                         F.count("receipt_id").cast("bigint").alias("receipts"))
+    held = store.read_many(state.get("hourly", []), HOURLY_SCHEMA).groupBy("window_start", "receipt_id").agg(F.sum("n").alias("n")).where("n != 0")
+    return held.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("opens"),
+                                            F.count("receipt_id").cast("bigint").alias("receipts"))
 
 
 ENRICHED_SCHEMA = ("open_id BIGINT, open_date TIMESTAMP_NTZ, receipt_id BIGINT, headers STRING, "
                    "receipt_date TIMESTAMP_NTZ, brand_id BIGINT, trans_amt DOUBLE, email_address STRING, "
-                   "email_domain STRING, matched BOOLEAN")
-
-
-def enriched_changes(store: INC.StateStore, state: dict, receipt_changes: DataFrame, open_changes: DataFrame) -> dict:
-    """Rewrite the denormalised rows of opens that changed or whose receipt changed.
-
-    Finding the opens of a changed receipt scans the current opens' receipt ids;
-    only the open-id buckets holding affected rows are rewritten.
-    """
-    receipts = INC.current_of(store, state, "receipt")
-    opens = INC.current_of(store, state, "open")
-    changed_receipts = receipt_changes.where(F.col("id").isNotNull()).select(F.col("id").alias("_rid"))
-    via_receipt = opens.join(changed_receipts, F.col("receipt_id") == F.col("_rid"), "left_semi").select(
-        F.col("id").alias("_aid"))
-    affected = open_changes.select(F.col("id").alias("_aid")).unionByName(via_receipt).distinct()
-    entry = dict(state.get("enriched", {}))
-    nb = INC.bucket_count(state)
-    scope = INC.buckets_of(affected, "_aid", nb)
-    old = store.read_bucketed(entry, ENRICHED_SCHEMA, scope)
-    on = F.col("id").eqNullSafe(F.col("_aid"))
-    fresh = E.enriched_opens(receipts, opens.join(affected, on, "left_semi"))
-    kept = old.join(affected, F.col("open_id").eqNullSafe(F.col("_aid")), "left_anti")
-    written = store.write_bucketed(kept.unionByName(fresh), "enriched", "open_id", nb)
-    return {"enriched": _replace_buckets(entry, scope, written)}
+                   "email_domain STRING, matched BOOLEAN, batch BIGINT")
+
+
+def enriched_changes(store: INC.StateStore, state: dict) -> None:
+    """Add the denormalised rows of opens that changed or whose receipt changed; they replace earlier ones of the same open."""
+    this_round = F.col("batch") == state["round"]
+    opens, receipts = INC.rows_of(store, state, "open"), INC.rows_of(store, state, "receipt")
+    came = receipts.where(this_round).select(F.col("id").alias("_rid")).distinct()
+    touched = opens.where(this_round).select("id").unionByName(opens.join(came, F.col("receipt_id") == F.col("_rid"), "left_semi").select("id"))
+    fresh = E.enriched_opens(INC.current_of(store, state, "receipt"), INC.of_touched(opens, touched, V.current_versions))
+    store.append(state, "enriched", fresh.withColumn("batch", F.lit(state["round"]).cast("bigint")), ENRICHED_SCHEMA)
 
 
 def enriched_of(store: INC.StateStore, state: dict) -> DataFrame:
-    return store.read_bucketed(state.get("enriched"), ENRICHED_SCHEMA)
+    newest = Window.partitionBy("open_id").orderBy(F.desc("batch"))
+    held = store.read_many(state.get("enriched", []), ENRICHED_SCHEMA)
+    return held.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place", "batch")
 
 
 # Jobs ---------------------------------------------------------------------------
 
-def stream_dedup(spark: SparkSession, family: str, folder: str, state_root: str, checkpoint: str,
-                 buckets: int | None = None) -> DataFrame:
+def stream_dedup(spark: SparkSession, family: str, folder: str, state_root: str, checkpoint: str) -> DataFrame:
     """Current table of a family maintained from a stream of raw rows (history appended per batch)."""
     stream = raw_stream(spark, folder if family == "receipt" else None, folder if family == "open" else None)
-    store = maintain(spark, stream, state_root, checkpoint, buckets=buckets)
+    store = maintain(spark, stream, state_root, checkpoint)
     _, state = store.latest()
     return INC.current_of(store, state, family)
 
 
 def stream_interactions(spark: SparkSession, key: str, receipts_folder: str, opens_folder: str,
-                        state_root: str, checkpoint: str, buckets: int | None = None) -> DataFrame:
+                        state_root: str, checkpoint: str) -> DataFrame:
     """Running opens-per-key counts (``brand_id`` or ``email_domain``) over both streams."""
     store = maintain(spark, raw_stream(spark, receipts_folder, opens_folder), state_root, checkpoint,
-                     count_keys=(key,), buckets=buckets)
+                     count_keys=(key,))
     _, state = store.latest()
     return INC.counts_of(store, state, key)
 
 
-def stream_hourly_opens(spark: SparkSession, opens_folder: str, state_root: str, checkpoint: str,
-                        buckets: int | None = None) -> DataFrame:
-    store = maintain(spark, raw_stream(spark, None, opens_folder), state_root, checkpoint, extras=(hourly_changes,),
-                     buckets=buckets)
+def stream_hourly_opens(spark: SparkSession, opens_folder: str, state_root: str, checkpoint: str) -> DataFrame:
+    store = maintain(spark, raw_stream(spark, None, opens_folder), state_root, checkpoint, extras=(hourly_changes,))
     _, state = store.latest()
     return hourly_of(store, state)
 
 
 def stream_enriched_opens(spark: SparkSession, receipts_folder: str, opens_folder: str, state_root: str,
-                          checkpoint: str, buckets: int | None = None) -> DataFrame:
+                          checkpoint: str) -> DataFrame:
     store = maintain(spark, raw_stream(spark, receipts_folder, opens_folder), state_root, checkpoint,
-                     extras=(enriched_changes,), buckets=buckets)
+                     extras=(enriched_changes,))
     _, state = store.latest()
     return enriched_of(store, state)

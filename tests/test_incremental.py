@@ -99,3 +99,14 @@ def test_stream_resumes_after_stop_with_new_files(spark, tmp_path):
     store = INC.StateStore(spark, state)
     _, s = store.latest()
     assert len(rows(INC.history_of(store, s, "receipt"))) == 1
+
+
+def part_sizes(store, state, table):
+    return [store.spark.read.parquet(part).count() for part in state[table]]
+
+
+def test_stored_receipts_are_not_written_again(spark, tmp_path):
+    store, r = INC.StateStore(spark, str(tmp_path / "s")), spark.createDataFrame(RECEIPTS, R_SCHEMA)
+    files = [r.where(F.col("src_file") == name) for name in ("r1.csv", "r2.csv")]
+    state = [INC.run_round(store, rows, None) for rows in files][-1]
+    assert part_sizes(store, state, "receipt") == [rows.count() for rows in files]
