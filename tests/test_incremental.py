@@ -110,3 +110,11 @@ def test_stored_receipts_are_not_written_again(spark, tmp_path):
     files = [r.where(F.col("src_file") == name) for name in ("r1.csv", "r2.csv")]
     state = [INC.run_round(store, rows, None) for rows in files][-1]
     assert part_sizes(store, state, "receipt") == [rows.count() for rows in files]
+
+
+def test_brand_counts_follow_from_touched_receipts_alone(spark, tmp_path):
+    store, r, o = INC.StateStore(spark, str(tmp_path / "s")), spark.createDataFrame(RECEIPTS, R_SCHEMA), spark.createDataFrame(OPENS, O_SCHEMA)
+    INC.run_round(store, r, o, count_keys=("brand_id",))
+    moved = spark.createDataFrame([(1, "2021-03-05 09:00:00", 77, "$1.00", "ann@z.example", "r9.csv", 0)], R_SCHEMA)
+    state = INC.run_round(store, moved, None, count_keys=("brand_id",))
+    assert part_sizes(store, state, "moves")[-1] == 0 and part_sizes(store, state, "receipt")[-1] == 1
