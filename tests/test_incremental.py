@@ -118,3 +118,10 @@ def test_brand_counts_follow_from_touched_receipts_alone(spark, tmp_path):
     moved = spark.createDataFrame([(1, "2021-03-05 09:00:00", 77, "$1.00", "ann@z.example", "r9.csv", 0)], R_SCHEMA)
     state = INC.run_round(store, moved, None, count_keys=("brand_id",))
     assert part_sizes(store, state, "moves")[-1] == 0 and part_sizes(store, state, "receipt")[-1] == 1
+
+
+def test_stored_opens_are_not_written_again(spark, tmp_path):
+    store, o = INC.StateStore(spark, str(tmp_path / "s")), spark.createDataFrame(OPENS, O_SCHEMA)
+    files = [o.where(F.col("src_file") == name) for name in ("o1.csv", "o2.csv")]
+    state = [INC.run_round(store, None, rows) for rows in files][-1]
+    assert part_sizes(store, state, "open") == [rows.count() for rows in files]
