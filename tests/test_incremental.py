@@ -125,3 +125,11 @@ def test_stored_opens_are_not_written_again(spark, tmp_path):
     files = [o.where(F.col("src_file") == name) for name in ("o1.csv", "o2.csv")]
     state = [INC.run_round(store, None, rows) for rows in files][-1]
     assert part_sizes(store, state, "open") == [rows.count() for rows in files]
+
+
+def test_an_open_that_moves_changes_two_hours(spark, tmp_path):
+    store, o = INC.StateStore(spark, str(tmp_path / "s")), spark.createDataFrame(OPENS, O_SCHEMA)
+    INC.run_round(store, None, o, extras=(SE.hourly_changes,))
+    later = spark.createDataFrame([(OPENS[0][0], "2031-01-01 05:10:00", 1, None, "o9.csv", 0)], O_SCHEMA)
+    state = INC.run_round(store, None, later, extras=(SE.hourly_changes,))
+    assert part_sizes(store, state, "hourly")[-1] == 2
