@@ -94,7 +94,8 @@ def links(prints: DataFrame) -> DataFrame:
     spark = prints.sparkSession
     ensure_checkpoint_dir(spark)
     # The index has 64 rows per fingerprint, so the few bytes of a fingerprint are spread over all tasks first.
-    spread = prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "print")
+    # They are dealt by a hash: rows grouped by fingerprint would count as dealt by it and stay together in a few tasks.
+    spread = prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("print"))
     crowded = variants(spread).groupBy("variant").count().where(F.col("count") > BUCKET).select("variant").checkpoint()
     # Both sides of the join read one shuffle of the index.
     calm = variants(spread).repartition("variant").join(crowded, "variant", "left_anti")
