@@ -30,8 +30,10 @@ from receiptlens.session import ensure_checkpoint_dir
 LEAST_TOKENS = 5
 LEADING_TOKENS = 2
 SIMILAR, SAME_WORDS = 0.75, 0.5
-#: Lines with the same part that the others are compared with in the first round; every round takes ``MORE`` times as many.
-LEADERS, MORE = 16, 4
+#: A part that more lines hold says little.
+LEADERS = 16
+#: In the first round lines are compared with the most frequent one that has the same part; every round takes ``MORE`` times as many.
+MORE = 4
 #: Bits that mark the lines looked into; 8 MB in all.
 MARKS = 1 << 26
 #: A character of a script that is written without blanks is a token.
@@ -106,6 +108,12 @@ def _shared_parts(lines: DataFrame) -> DataFrame:
             .unionByName(frequent.select("line", "n", "part")))
 
 
+def _meetings(keyed: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``line`` and ``template`` wherever a more frequent leader has a part of the line, and its ``uses``."""
+    above = leaders.select("part", F.col("line").alias("template"), F.col("n").alias("uses"))
+    return keyed.join(above, "part").where("struct(uses, template) > struct(n, line)").select("line", "template", "uses").distinct()
+
+
 def _further_templates(lines: DataFrame) -> DataFrame:
     """``line`` and ``template`` of the lines that belong to another one, the most frequent lines being templates first.
 
@@ -113,7 +121,7 @@ def _further_templates(lines: DataFrame) -> DataFrame:
     claim; they and the lines they gain leave.  It ends when no two lines are
     left that could be alike.
     """
-    keyed, leaders_at_once, found = _shared_parts(lines), LEADERS, []
+    keyed, leaders_at_once, found = _shared_parts(lines), 1, []
     while True:
         shared = keyed.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1").select("part")
         keyed = keyed.join(shared, "part").checkpoint()
@@ -121,9 +129,7 @@ def _further_templates(lines: DataFrame) -> DataFrame:
             break
         order = Window.partitionBy("part").orderBy(F.desc("n"), F.desc("line"))
         leaders = keyed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders_at_once)
-        above = leaders.select("part", F.col("line").alias("template"), F.col("n").alias("uses"))
-        met = keyed.join(above, "part").where("struct(uses, template) > struct(n, line)").select("line", "template", "uses").distinct()
-        pairs = (met.join(lines.select("line", "tokens"), "line")
+        pairs = (_meetings(keyed, leaders).join(lines.select("line", "tokens"), "line")
                  .join(lines.select(F.col("line").alias("template"), F.col("tokens").alias("others")), "template")
                  .where(_alike("tokens", "others")).select("line", "template", "uses").checkpoint())
         # A line that does not lead all its parts has not met every line above it.
