@@ -10,6 +10,11 @@ BPE models allow only some paths: neighbouring pieces must be a pair that the
 model's merges would leave apart.  That leaves one arc into every place, and
 makes the result equal to applying the merges one after another.  No piece runs
 across the start of a word, so words are solved on their own and remembered.
+An automaton over all pieces (Aho-Corasick) tells which arcs end at a place.
+
+The paths to the places of a word depend only on what comes before them.  New
+words are solved in alphabetical order, and each takes over the paths through
+the beginning that it shares with the one before.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ import functools
 import os
 import re
 from array import array
+from collections import deque
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +37,7 @@ from receiptlens.llm.texts import documents, per_text, with_results
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 #: Solved words, and pairs of pieces, kept per worker process.
-REMEMBERED, REMEMBERED_PAIRS = 500_000, 200_000
+REMEMBERED, REMEMBERED_PAIRS = 300_000, 200_000
 #: Letters after which words may be cut.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
@@ -107,12 +114,40 @@ class Transducer:
             self.weights = {piece: -score for piece, (_, score) in self.arcs.items() if len(piece) == 1 or self._halves(piece)[0]}
         else:
             self.weights = {piece: -score for piece, (_, score) in self.arcs.items()}
-        #: The last two characters of arcs -> their lengths, longest first.
-        self.lengths: dict[str, list[int]] = {}
-        for end, size in sorted({(piece[-2:], len(piece)) for piece in self.weights if len(piece) > 1}, reverse=True):
-            self.lengths.setdefault(end, []).append(size)
-        for sizes in self.lengths.values():
-            sizes.append(1)
+        #: Ids of the pieces, as bytes.
+        self.codes = {piece: array("i", [i]).tobytes() for piece, (i, _) in self.arcs.items()}
+        self.root = self._automaton()
+        #: The word solved last, and for each of its places the weight and the last piece of the best path and the automaton's state.
+        self.solved: tuple[str, list[float], list[str], list[list]] = "", [0.0], [""], [self.root]
+
+    def _automaton(self) -> list:
+        """The first state.  A state holds the next ones by character, the state of its longest proper ending, and the arcs that end there.
+
+        Arcs are given as length, piece and weight, longest first.
+        """
+        root: list = [{}, None, ()]
+        for piece, weight in self.weights.items():
+            state = root
+            for c in piece:
+                state = state[0].setdefault(c, [{}, root, ()])
+            state[2] = ((len(piece), piece, weight),)
+        waiting = deque(root[0].items())
+        for c, state in root[0].items():
+            state[2] = state[2] or self._spelled(c)
+        while waiting:
+            _, state = waiting.popleft()
+            for c, longer in state[0].items():
+                ending = state[1]
+                while ending is not None and c not in ending[0]:
+                    ending = ending[1]
+                longer[1] = ending[0][c] if ending else root
+                longer[2] += longer[1][2] or self._spelled(c)
+                waiting.append((c, longer))
+        return root
+
+    def _spelled(self, c: str) -> tuple[tuple[int, str, float]]:
+        """The arc of a character outside the vocabulary, which is spelled out in bytes."""
+        return ((1, c, -self.worst),)
 
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two parts that the last merge of a piece joins; for pieces that merging never makes, ("", "")."""
@@ -164,62 +199,65 @@ class Transducer:
         """The pieces on the cheapest path through a word's lattice.
 
         Every place keeps the best path that leads to it, as its weight and its last piece.
+        Those of the beginning that the word shares with the one solved before are taken over.
         """
-        weights, merges, lengths, costs, last = self.weights, self.merges, self.lengths, [0.0], [""]
-        for end in range(1, len(word) + 1):
+        merges, follows, apart, root = self.merges, self._follows, self.apart, self.root
+        before, costs, last, states = self.solved
+        shared = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            shared += 1
+        del costs[shared + 1:], last[shared + 1:], states[shared + 1:]
+        self.solved, state = (word, costs, last, states), states[shared]
+        for end, c in enumerate(word[shared:], shared + 1):
+            while c not in state[0] and state is not root:
+                state = state[1]
+            state = state[0].get(c, root)
             best, piece = float("inf"), ""
-            for size in lengths.get(word[end - 2:end], (1,)) if end > 1 else (1,):
+            for size, arc, weight in state[2] or self._spelled(c):
                 begin = end - size
-                if begin < 0:
-                    continue
-                arc = word[begin:end]
-                weight = weights.get(arc)
-                if weight is None:
-                    if size > 1:
-                        continue
-                    weight = -self.worst  # spelled out in bytes
                 if merges:
-                    if not begin or self._follows(last[begin], arc):
+                    if not begin or apart.get((last[begin], arc)) or follows(last[begin], arc):
                         best, piece = costs[begin] + weight, arc
                         break  # the merges allow no other arc to this place
                 elif costs[begin] + weight < best:
                     best, piece = costs[begin] + weight, arc
             costs.append(best)
             last.append(piece)
+            states.append(state)
         path, end = [], len(word)
         while end:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
 
-    def _ids(self, piece: str) -> list[int]:
-        if piece in self.arcs:
-            return [self.arcs[piece][0]]
-        return [self.byte[b] for b in piece.encode("utf-8", "replace")] if self.byte else [self.unknown]
-
-    def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            parts = self.cut.split(word)
-            if len(parts) > 1:
-                found = b"".join(map(self._word, parts))
-            else:
-                path = self.shortest_path(word.replace(" ", MARK))
-                found = array("i", [i for piece in path for i in self._ids(piece)]).tobytes()
-            self.words[word] = found
-        return found
+    def _code(self, piece: str) -> bytes:
+        """The ids of a piece or of a character outside the vocabulary."""
+        return self.codes.get(piece) or array("i", [self.byte[b] for b in piece.encode("utf-8", "replace")] if self.byte else [self.unknown]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Solve the words that are not remembered."""
+        new = {word for word in words if word not in self.words}
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = words
+        parts = {word: self.cut.split(word) for word in new}
+        found = {}
+        for part in sorted(set(chain.from_iterable(parts.values()))):
+            found[part] = b"".join(map(self._code, self.shortest_path(part.replace(" ", MARK))))
+        for word, cut in parts.items():
+            self.words[word] = found[word] if len(cut) == 1 else b"".join(map(found.__getitem__, cut))
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of texts that have been normalised."""
+        words = [[" " + w for w in t[1:].split(" ")] if t[:1] == " " and t[-1] != " " and "  " not in t else
+                 re.findall(r" *[^ ]+| +$", t) for t in texts]
+        self._learn(set(chain.from_iterable(words)))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) for w in words]
 
     def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text that has been normalised."""
-        if not text:
-            return np.zeros(0, np.int32)
-        if "  " in text or text[0] != " " or text[-1] == " ":
-            words = re.findall(r" *[^ ]+| +$", text)
-        else:
-            words = [" " + w for w in text[1:].split(" ")]
-        return np.frombuffer(b"".join(map(self._word, words)), np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[len(self.normalise.prefix):]
@@ -239,7 +277,7 @@ def encoder(model: bytes):
 
         def work(texts):
             shown = [machine.normalise(t) for t in texts]
-            ids = [machine.encode(t) for t in shown]
+            ids = machine.encode_all(shown)
             same = [machine.decode(i) == t[len(machine.normalise.prefix):] for i, t in zip(ids, shown)]
             return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
 

@@ -116,6 +116,20 @@ def test_pieces_of_odd_texts_equal_the_library(normaliser, texts):
         assert machine.encode(machine.normalise(text)).tolist() == want, text
 
 
+@pytest.mark.parametrize("model_type", [1, 2])
+def test_words_with_a_common_beginning_are_solved_together(model_type):
+    from sentencepiece import sentencepiece_model_pb2
+
+    spec = sentencepiece_model_pb2.ModelProto.FromString(open(MODEL, "rb").read())
+    spec.trainer_spec.model_type = model_type
+    for i, piece in enumerate(spec.pieces):
+        piece.score = -8 - (i * 7919 % 1000) / 999 if piece.type == 1 and model_type == 1 else piece.score
+    model = spec.SerializeToString()
+    machine, texts = pieces.Transducer(model), ["settle settlements, 日settle", "settlement settled", "unsettled set 日本 settle"]
+    found = machine.encode_all([machine.normalise(t) for t in texts])
+    assert [ids.tolist() for ids in found] == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+
+
 def test_token_files_hold_every_document(odd, tmp_path):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     files = token_files.write(odd, str(tmp_path / "files"), tokenizer.to_str())
