@@ -162,16 +162,21 @@ def opens_with_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
             .select("open_id", "open_date", "receipt_id", "receipt_date", "brand_id", "trans_amt", "email_address"))
 
 
-def enriched_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    """Every open with its receipt's fields and stored domain; ``matched`` tells whether one was paired."""
+def enriched_opens(receipts: DataFrame, opens: DataFrame, receipt_extra: Sequence[str] = (), open_extra: Sequence[str] = ()) -> DataFrame:
+    """Every open with its receipt's fields and stored domain; ``matched`` tells whether one was paired.
+
+    Further columns can be carried along, those of receipts under names that begin with ``receipt_``.
+    """
     r = receipts.select(F.col("id").alias("_rid"), F.col("date").alias("receipt_date"),
                         "brand_id", "trans_amt", "email_address",
-                        C.email_domain("email_address").alias("email_domain"))
-    o = opens.select(F.col("id").alias("open_id"), F.col("date").alias("open_date"), "receipt_id", "headers")
+                        C.email_domain("email_address").alias("email_domain"),
+                        *[F.col(c).alias(f"receipt_{c}") for c in receipt_extra])
+    o = opens.select(F.col("id").alias("open_id"), F.col("date").alias("open_date"), "receipt_id", "headers", *open_extra)
     return (o.join(r, o["receipt_id"] == r["_rid"], "left")
             .select("open_id", "open_date", "receipt_id", "headers", "receipt_date", "brand_id",
                     "trans_amt", "email_address", "email_domain",
-                    F.col("_rid").isNotNull().alias("matched")))
+                    F.col("_rid").isNotNull().alias("matched"),
+                    *[f"receipt_{c}" for c in receipt_extra], *open_extra))
 
 
 def opens_per_receipt(receipts: DataFrame, opens: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.functions import cleaning as C
@@ -108,23 +108,25 @@ def hourly_of(store: INC.StateStore, state: dict) -> DataFrame:
 
 ENRICHED_SCHEMA = ("open_id BIGINT, open_date TIMESTAMP_NTZ, receipt_id BIGINT, headers STRING, "
                    "receipt_date TIMESTAMP_NTZ, brand_id BIGINT, trans_amt DOUBLE, email_address STRING, "
-                   "email_domain STRING, matched BOOLEAN, batch BIGINT")
+                   "email_domain STRING, matched BOOLEAN, src_file STRING, src_row BIGINT, batch BIGINT")
 
 
 def enriched_changes(store: INC.StateStore, state: dict) -> None:
-    """Add the denormalised rows of opens that changed or whose receipt changed; they replace earlier ones of the same open."""
-    this_round = F.col("batch") == state["round"]
-    opens, receipts = INC.rows_of(store, state, "open"), INC.rows_of(store, state, "receipt")
-    came = receipts.where(this_round).select(F.col("id").alias("_rid")).distinct()
-    touched = opens.where(this_round).select("id").unionByName(opens.join(came, F.col("receipt_id") == F.col("_rid"), "left_semi").select("id"))
-    fresh = E.enriched_opens(INC.current_of(store, state, "receipt"), INC.of_touched(opens, touched, V.current_versions))
-    store.append(state, "enriched", fresh.withColumn("batch", F.lit(state["round"]).cast("bigint")), ENRICHED_SCHEMA)
+    """Add the denormalised rows of opens that arrived or whose receipt changed; they replace earlier ones of the same row.
+
+    All versions of an open are kept up to date, so that one shuffle by receipt is enough; the newest is picked on reading.
+    """
+    receipts = V.current_versions(INC.rows_of(store, state, "receipt"))
+    fresh = E.enriched_opens(receipts, INC.rows_of(store, state, "open"), receipt_extra=("batch",), open_extra=("src_file", "src_row", "batch"))
+    this_round = F.lit(state["round"]).cast("bigint")
+    fresh = fresh.where((F.col("batch") == this_round) | (F.col("receipt_batch") == this_round))
+    store.append(state, "enriched", fresh.withColumn("batch", this_round), ENRICHED_SCHEMA)
 
 
 def enriched_of(store: INC.StateStore, state: dict) -> DataFrame:
-    newest = Window.partitionBy("open_id").orderBy(F.desc("batch"))
-    held = store.read_many(state.get("enriched", []), ENRICHED_SCHEMA)
-    return held.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place", "batch")
+    held = store.read_many(state.get("enriched", []), ENRICHED_SCHEMA).withColumn("_age", -F.col("batch"))
+    newest = V.current_versions(held, "open_id", "open_date", (*V.DEFAULT_TIEBREAK, "_age"))
+    return newest.drop("src_file", "src_row", "batch", "_age")
 
 
 # Jobs ---------------------------------------------------------------------------

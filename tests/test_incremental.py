@@ -133,3 +133,17 @@ def test_an_open_that_moves_changes_two_hours(spark, tmp_path):
     later = spark.createDataFrame([(OPENS[0][0], "2031-01-01 05:10:00", 1, None, "o9.csv", 0)], O_SCHEMA)
     state = INC.run_round(store, None, later, extras=(SE.hourly_changes,))
     assert part_sizes(store, state, "hourly")[-1] == 2
+
+
+def test_enriched_opens_are_written_again_only_if_their_receipt_changed(spark, tmp_path):
+    from receiptlens.operators import engagement as E
+    from receiptlens.operators import families as FAM
+    store, r, o = INC.StateStore(spark, str(tmp_path / "s")), spark.createDataFrame(RECEIPTS, R_SCHEMA), spark.createDataFrame(OPENS, O_SCHEMA)
+    moved = [spark.createDataFrame([(1, f"{year}-03-05 09:00:00", 77, "$1.00", "ann@z.example", f"r{year}.csv", 0)], R_SCHEMA) for year in (1999, 2031)]
+    later = spark.createDataFrame([(OPENS[0][0], "2031-01-01 05:10:00", 3, None, "o9.csv", 0)], O_SCHEMA)
+    INC.run_round(store, r, o, extras=(SE.enriched_changes,))
+    sizes = [part_sizes(store, INC.run_round(store, *rows, extras=(SE.enriched_changes,)), "enriched")[-1]
+             for rows in ((moved[0], None), (None, later), (moved[1], None))]
+    assert sizes == [0, 1, o.where("receipt_id = 1").count()]
+    want = E.enriched_opens(FAM.current_receipts(r.unionByName(moved[1])), FAM.current_opens(o.unionByName(later)))
+    assert same_rows(rows(SE.enriched_of(store, store.latest()[1])), rows(want))
