@@ -46,14 +46,20 @@ def _normalise(df: DataFrame, family: str) -> DataFrame:
 
 def raw_stream(spark: SparkSession, receipts_folder: str | None = None, opens_folder: str | None = None,
                files_per_trigger: int = 8) -> DataFrame:
-    """Raw rows of one or both families as one stream of Parquet files."""
+    """Raw rows of one or both families as one stream of Parquet files.
+
+    A micro-batch takes ``files_per_trigger`` files of a folder, or half of its files if that is more: every
+    micro-batch also reads rows stored before, so their number must not grow with the folder.
+    """
+    def files(folder: str, schema: str) -> DataFrame:
+        half = -(-len(spark.read.schema(schema).parquet(folder).inputFiles()) // 2)
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files_per_trigger, half)).parquet(folder)
+
     parts = []
     if receipts_folder:
-        parts.append(_normalise(spark.readStream.schema(RAW_RECEIPT_SCHEMA)
-                                .option("maxFilesPerTrigger", files_per_trigger).parquet(receipts_folder), "receipt"))
+        parts.append(_normalise(files(receipts_folder, RAW_RECEIPT_SCHEMA), "receipt"))
     if opens_folder:
-        parts.append(_normalise(spark.readStream.schema(RAW_OPEN_SCHEMA)
-                                .option("maxFilesPerTrigger", files_per_trigger).parquet(opens_folder), "open"))
+        parts.append(_normalise(files(opens_folder, RAW_OPEN_SCHEMA), "open"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

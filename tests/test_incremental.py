@@ -135,6 +135,13 @@ def test_an_open_that_moves_changes_two_hours(spark, tmp_path):
     assert part_sizes(store, state, "hourly")[-1] == 2
 
 
+def test_number_of_micro_batches_does_not_grow_with_the_folder(spark, tmp_path):
+    r = spark.createDataFrame([(i, "2024-02-01 10:00:00", 1, "$1.00", "x@y.example", f"r{i}.csv", 0) for i in range(40)], R_SCHEMA)
+    r.repartitionByRange(40, "id").write.parquet(str(tmp_path / "in"))
+    assert SE.stream_dedup(spark, "receipt", str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")).count() == 40
+    assert INC.StateStore(spark, str(tmp_path / "state")).latest()[0] == 2
+
+
 def test_enriched_opens_are_written_again_only_if_their_receipt_changed(spark, tmp_path):
     from receiptlens.operators import engagement as E
     from receiptlens.operators import families as FAM
