@@ -9,7 +9,8 @@ path in the tropical semiring (lowest sum, best alternative) is the encoding.
 BPE models allow only some paths: neighbouring pieces must be a pair that the
 model's merges would leave apart.  That leaves one arc into every place, and
 makes the result equal to applying the merges one after another.  No piece runs
-across the start of a word, so words are solved on their own and remembered.
+across the start of a word, so words are solved on their own and remembered,
+without the punctuation after them if no piece spans the two.
 An automaton over all pieces (Aho-Corasick) tells which arcs end at a place.
 
 The paths to the places of a word depend only on what comes before them.  New
@@ -36,8 +37,8 @@ from receiptlens.llm.texts import documents, per_text, with_results
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-#: Solved words, and pairs of pieces, kept per worker process.
-REMEMBERED, REMEMBERED_PAIRS = 300_000, 200_000
+#: Solved parts of words, and pairs of pieces, kept per worker process.
+REMEMBERED, REMEMBERED_PAIRS = 600_000, 200_000
 #: Letters after which words may be cut.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
@@ -107,7 +108,9 @@ class Transducer:
         inside = set(re.findall(f"(?<=[{LETTERS}]).", "\n".join(self.arcs)))
         marks = "".join(c for c in ".,:;!?#$%&*|\n" if c not in inside)
         self.cut = re.compile(f"(?<=[{LETTERS}])(?=[{re.escape(marks)}])" if marks else "(?!)")
-        self.words: dict[str, bytes] = {}
+        #: Ids of solved parts as bytes: those met lately, and those before them, which are forgotten unless they are met again.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.halves: dict[str, tuple[str, str]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         if self.merges:  # pieces that merging never makes have no arcs
@@ -211,9 +214,11 @@ class Transducer:
         del costs[shared + 1:], last[shared + 1:], states[shared + 1:]
         self.solved, state = (word, costs, last, states), states[shared]
         for end, c in enumerate(word[shared:], shared + 1):
-            while c not in state[0] and state is not root:
+            longer = state[0].get(c)
+            while longer is None and state is not root:
                 state = state[1]
-            state = state[0].get(c, root)
+                longer = state[0].get(c)
+            state = longer or root
             best, piece = float("inf"), ""
             for size, arc, weight in state[2] or self._spelled(c):
                 begin = end - size
@@ -232,29 +237,33 @@ class Transducer:
             end -= len(last[end])
         return path[::-1]
 
-    def _code(self, piece: str) -> bytes:
-        """The ids of a piece or of a character outside the vocabulary."""
-        return self.codes.get(piece) or array("i", [self.byte[b] for b in piece.encode("utf-8", "replace")] if self.byte else [self.unknown]).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Solve the words that are not remembered."""
-        new = {word for word in words if word not in self.words}
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = words
-        parts = {word: self.cut.split(word) for word in new}
-        found = {}
-        for part in sorted(set(chain.from_iterable(parts.values()))):
-            found[part] = b"".join(map(self._code, self.shortest_path(part.replace(" ", MARK))))
-        for word, cut in parts.items():
-            self.words[word] = found[word] if len(cut) == 1 else b"".join(map(found.__getitem__, cut))
+    def _spelled_code(self, c: str) -> bytes:
+        """The ids of a character outside the vocabulary."""
+        return array("i", [self.byte[b] for b in c.encode("utf-8", "replace")] if self.byte else [self.unknown]).tobytes()
+
+    def _solve(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words, as bytes.  Parts that are not remembered are solved."""
+        if len(self.recent) > REMEMBERED // 2:
+            self.recent, self.older = {}, self.recent
+        recent, older, codes = self.recent, self.older, self.codes
+        cuts = {word: self.cut.split(word) for word in words if word not in recent and word not in older}
+        new = []
+        for part in chain(words - cuts.keys(), set(chain.from_iterable(cuts.values()))):
+            if part not in recent:
+                if part in older:
+                    recent[part] = older[part]
+                else:
+                    new.append(part)
+        for part in sorted(new):
+            recent[part] = b"".join([codes.get(piece) or self._spelled_code(piece) for piece in self.shortest_path(part.replace(" ", MARK))])
+        return {word: b"".join(map(recent.__getitem__, cuts[word])) if word in cuts else recent[word] for word in words}
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of texts that have been normalised."""
         words = [[" " + w for w in t[1:].split(" ")] if t[:1] == " " and t[-1] != " " and "  " not in t else
                  re.findall(r" *[^ ]+| +$", t) for t in texts]
-        self._learn(set(chain.from_iterable(words)))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) for w in words]
+        ids = self._solve(set(chain.from_iterable(words)))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, w)), np.int32) for w in words]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]

@@ -116,6 +116,17 @@ def test_pieces_of_odd_texts_equal_the_library(normaliser, texts):
         assert machine.encode(machine.normalise(text)).tolist() == want, text
 
 
+def test_words_in_use_are_solved_once(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 4)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    machine, solved = pieces.Transducer(open(MODEL, "rb").read()), []
+    solve = machine.shortest_path
+    monkeypatch.setattr(machine, "shortest_path", lambda word: solved.append(word) or solve(word))
+    for text in ("settlement, one", "settlement. two", "settlement three", "settlement; four", "settlement five"):
+        assert machine.encode(machine.normalise(text)).tolist() == library.encode(text)
+    assert solved.count("▁settlement") == 1 and len(machine.recent) + len(machine.older) < 10
+
+
 @pytest.mark.parametrize("model_type", [1, 2])
 def test_words_with_a_common_beginning_are_solved_together(model_type):
     from sentencepiece import sentencepiece_model_pb2
